@@ -48,3 +48,50 @@ def nearest(matrix: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nda
         d2[:, j] = np.einsum("ij,ij->i", diff, diff)
     best = np.argmin(d2, axis=1) if k else np.zeros(n, dtype=np.int64)
     return best, d2[np.arange(n), best]
+
+
+class PartialStats:
+    """Per-task running sums of a Lloyd step for several models at once.
+
+    For every model and centre it keeps the member count, the sum of member
+    signals and the sum of squared distances, so a task emits one row per
+    centre however many signals it saw.
+    """
+
+    def __init__(self, models: list[tuple[np.ndarray, np.ndarray]]):
+        self.models = models
+        self.counts = [np.zeros(len(ids), dtype=np.int64) for ids, _ in models]
+        self.sums = [np.zeros_like(m) for _, m in models]
+        self.costs = [np.zeros(len(ids)) for ids, _ in models]
+
+    def add(self, col: pa.Array) -> None:
+        for idx, (ids, matrix) in enumerate(self.models):
+            signals, ok = signal_matrix(col, matrix.shape[1])
+            best, d2 = nearest(signals, matrix)
+            good = ok & ~np.isnan(d2)
+            if not good.any():
+                continue
+            best, d2, signals = best[good], d2[good], signals[good]
+            self.counts[idx] += np.bincount(best, minlength=len(ids))
+            np.add.at(self.sums[idx], best, signals)
+            self.costs[idx] += np.bincount(best, weights=d2, minlength=len(ids))
+
+    def batch(self) -> pa.RecordBatch:
+        model_idx, cluster_id, n, sums, cost = [], [], [], [], []
+        for idx, (ids, _) in enumerate(self.models):
+            for j in np.nonzero(self.counts[idx])[0]:
+                model_idx.append(idx)
+                cluster_id.append(int(ids[j]))
+                n.append(int(self.counts[idx][j]))
+                sums.append(self.sums[idx][j].tolist())
+                cost.append(float(self.costs[idx][j]))
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(model_idx, pa.int32()),
+                pa.array(cluster_id, pa.int32()),
+                pa.array(n, pa.int64()),
+                pa.array(sums, pa.list_(pa.float64())),
+                pa.array(cost, pa.float64()),
+            ],
+            names=["model_idx", "cluster_id", "n", "sum", "cost"],
+        )
