@@ -95,3 +95,54 @@ class PartialStats:
             ],
             names=["model_idx", "cluster_id", "n", "sum", "cost"],
         )
+
+
+def online_update(
+    centres: np.ndarray,
+    weights: np.ndarray,
+    counts: np.ndarray,
+    sums: np.ndarray,
+    decay: float,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Fold one batch's per-centre counts and sums into weighted centres.
+
+    ``w' = a*w + m`` and ``c' = (a*w*c + s) / w'`` where a centre received
+    ``m > 0`` signals summing to ``s``; other centres keep their value. Then,
+    if the lightest weight is below 1e-8 of the heaviest, the heaviest centre
+    is split: both get the mean of the two weights and, per coordinate ``x``
+    of the heaviest, become ``x + p`` and ``x - p`` with
+    ``p = 1e-14 * max(|x|, 1)``.
+    """
+    old = decay * weights
+    new_w = old + counts
+    new_c = centres.copy()
+    hit = counts > 0
+    new_c[hit] = (old[hit][:, None] * centres[hit] + sums[hit]) / new_w[hit][:, None]
+    if len(new_w) > 1:
+        heavy, light = int(np.argmax(new_w)), int(np.argmin(new_w))
+        if new_w[light] < 1e-8 * new_w[heavy]:
+            mean_w = (new_w[heavy] + new_w[light]) / 2.0
+            x = new_c[heavy].copy()
+            p = 1e-14 * np.maximum(np.abs(x), 1.0)
+            new_c[heavy], new_c[light] = x + p, x - p
+            new_w[heavy] = new_w[light] = mean_w
+    return new_c, new_w
+
+
+def fold_buckets(
+    frame, ids: np.ndarray, centres: np.ndarray, weights: np.ndarray, decay: float
+):
+    """Fold time buckets in order, one online update per bucket.
+
+    ``frame`` is a pandas DataFrame with ``bucket`` and ``signal`` columns.
+    Yields ``(bucket, n_signals, centres, weights)`` after each bucket.
+    """
+    k = len(ids)
+    for bucket, rows in frame.sort_values("bucket").groupby("bucket", sort=True):
+        matrix = np.vstack(rows["signal"].to_numpy()).astype(np.float64)
+        best, _ = nearest(matrix, centres)
+        counts = np.bincount(best, minlength=k).astype(np.float64)
+        sums = np.zeros_like(centres)
+        np.add.at(sums, best, matrix)
+        centres, weights = online_update(centres, weights, counts, sums, decay)
+        yield bucket, len(rows), centres, weights
