@@ -48,6 +48,17 @@ VERSION_SCHEMA = T.StructType(
     ]
 )
 
+STAGED_SCHEMA = T.StructType(
+    [
+        T.StructField("bucket", T.LongType()),
+        T.StructField("signal", T.ArrayType(T.DoubleType())),
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
 # Largest number of signals folded together in one task.
 DEFAULT_CHUNK_ROWS = 200_000
 
@@ -141,7 +152,11 @@ class OnlineTrainer:
         version, last_bucket, model = self.latest()
         if not self._exists(self.staged_path):
             return version
-        staged = self.spark.read.parquet(self.staged_path).select("bucket", "signal")
+        staged = (
+            self.spark.read.schema(STAGED_SCHEMA)
+            .parquet(self.staged_path)
+            .select("bucket", "signal")
+        )
         if last_bucket is not None:
             staged = staged.where(F.col("bucket") > F.lit(last_bucket))
         # One row per pending bucket: scheduling metadata, not signals.
