@@ -21,17 +21,18 @@ def run_batches(
 
     By default the query processes all data available at start and stops.
     With ``stop_after_batches`` or ``duration_seconds`` it triggers every
-    ``interval_seconds`` and stops gracefully, between micro-batches, once
-    that many batches have completed in this run or the time is up. A restart
-    with the same checkpoint resumes after the last committed batch; a batch
-    cut short by a stop is run again then. Returns the number of batches this
-    run completed.
+    ``interval_seconds`` and is stopped as soon as that many batches have
+    completed in this run, or the time is up. A batch already under way then
+    is cut short without being committed; a restart with the same checkpoint
+    runs it again, so every sink must rewrite a replayed batch in place.
+    Returns the number of batches this run completed.
     """
-    done = {"n": 0}
+    done = {"n": 0, "last": -1}
 
     def counted(df: DataFrame, batch_id: int) -> None:
         process(df, batch_id)
         done["n"] += 1
+        done["last"] = batch_id
 
     writer = stream.writeStream.foreachBatch(counted).option("checkpointLocation", checkpoint)
     if stop_after_batches is None and duration_seconds is None:
@@ -54,11 +55,17 @@ def run_batches(
         if elapsed > timeout_seconds:
             break
         query.awaitTermination(0.05)
-    while query.isActive and query.status.get("isTriggerActive"):
-        if time.monotonic() - started > timeout_seconds:
-            break
-        time.sleep(0.02)
+    _await_commit(query, done["last"], started + timeout_seconds)
     query.stop()
     if query.exception() is not None:
         raise query.exception()
     return done["n"]
+
+
+def _await_commit(query, batch_id: int, deadline: float) -> None:
+    """Wait until the query reports progress for ``batch_id`` (it is committed)."""
+    while query.isActive and time.monotonic() < deadline:
+        progress = query.lastProgress
+        if batch_id < 0 or (progress is not None and progress["batchId"] >= batch_id):
+            return
+        time.sleep(0.01)
