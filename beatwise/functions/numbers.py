@@ -12,13 +12,21 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
+# Patterns are anchored with \z (end of input), since $ would also match
+# before a final line terminator.
+DECIMAL_PATTERN = rf"^{DECIMAL}\z"
 
 # Spellings of NaN and infinity: numbers, but not finite ones.
-NON_FINITE_PATTERN = r"^(?i)[+-]?(nan|inf|infinity)$"
+NON_FINITE_PATTERN = r"^(?i)[+-]?(?:nan|inf|infinity)\z"
+
 
-# A whole number written without fraction or exponent.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+def delimited_decimals_pattern(count: int, sep: str = ",") -> str:
+    """A whole line of exactly ``count`` decimals split by ``sep``, spaces allowed
+    around each field."""
+    field = f" *{DECIMAL} *"
+    return rf"^{field}(?:{sep}{field}){{{count - 1}}}\z"
 
 
 def is_decimal(text: Column) -> Column:
@@ -34,6 +42,18 @@ def is_finite(value: Column) -> Column:
     return ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
 
 
+def all_finite(values: Column) -> Column:
+    """True when an array holds no NULL, NaN or infinite element.
+
+    Uses ``array_max``/``array_min`` (NaN sorts above every number) and
+    ``array_compact`` rather than a lambda, so it stays in generated code.
+    """
+    top, bottom = F.array_max(values), F.array_min(values)
+    no_nulls = F.size(F.array_compact(values)) == F.size(values)
+    finite = ~F.isnan(top) & (top < F.lit(float("inf"))) & (bottom > F.lit(float("-inf")))
+    return no_nulls & ((F.size(values) == 0) | finite)
+
+
 def decimal_or_null(text: Column) -> Column:
     """The double a strict decimal string denotes, else NULL."""
     return F.when(is_decimal(text), text.try_cast("double"))

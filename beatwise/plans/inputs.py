@@ -38,22 +38,27 @@ def model(spark: SparkSession, tables: str, name: str = FROZEN_MODEL) -> DataFra
     return load_model(centre_sets(spark, tables), name)
 
 
-def topic_signals(spark: SparkSession, tables: str, topic: str = SCORING_TOPIC) -> DataFrame:
-    """Valid decoded signals of one topic, copies not yet removed.
+def topic_rows(spark: SparkSession, tables: str, topic: str = SCORING_TOPIC) -> DataFrame:
+    """Every record of one topic, decoded; ``signal`` is NULL where invalid.
 
-    The topic filter is pushed into the parquet scan. Copies of a record are
-    removed by the caller after scoring, when rows are narrow.
+    The topic filter is pushed into the parquet scan.
     """
     decoded = decode_messages(records(spark, tables).where(F.col("topic") == topic), DIMENSION)
-    return decoded.where(F.col("reason").isNull()).select(
+    return decoded.select(
         *RECORD_ID,
         key_text(F.col("key")).alias("key"),
         "msg_time",
         F.col("timestamp").alias("record_time"),
+        "reason",
         "signal",
     )
 
 
+def topic_signals(spark: SparkSession, tables: str, topic: str = SCORING_TOPIC) -> DataFrame:
+    """Valid decoded signals of one topic, copies not yet removed."""
+    return topic_rows(spark, tables, topic).where(F.col("reason").isNull()).drop("reason")
+
+
 def scored_topic(
     spark: SparkSession,
     tables: str,
@@ -62,11 +67,15 @@ def scored_topic(
     topic: str = SCORING_TOPIC,
     keep_signal: bool = False,
 ) -> DataFrame:
-    """Every valid record of a topic once, scored and flagged."""
-    scored = anomaly_flag(
-        nearest_center(topic_signals(spark, tables, topic), model(spark, tables, model_name)),
-        threshold,
-    )
+    """Every valid record of a topic once, scored and flagged.
+
+    Records are scored before invalid ones are dropped: the scoring step is
+    opaque to the optimizer, so the validity filter stays above it instead of
+    being pushed beneath the decoding (which would decode every message
+    twice). Copies are removed last, when rows are narrow.
+    """
+    scored = nearest_center(topic_rows(spark, tables, topic), model(spark, tables, model_name))
+    scored = anomaly_flag(scored.where(F.col("reason").isNull()).drop("reason"), threshold)
     if not keep_signal:
         scored = scored.drop("signal")
     return dedupe_records(scored)

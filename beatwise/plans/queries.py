@@ -89,8 +89,7 @@ def run_config_check(spark: SparkSession, tables: str) -> DataFrame:
 
 def nearest_center(spark: SparkSession, tables: str) -> DataFrame:
     """Nearest 'frozen_a' centre of every valid scoring-topic signal."""
-    scored = sc.nearest_center(inputs.topic_signals(spark, tables), inputs.model(spark, tables))
-    return rec.dedupe_records(scored.select(*ID, "cluster_id"))
+    return inputs.scored_topic(spark, tables).select(*ID, "cluster_id")
 
 
 def anomaly_score(spark: SparkSession, tables: str) -> DataFrame:
@@ -112,9 +111,8 @@ def anomaly_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def _matched(spark: SparkSession, tables: str) -> DataFrame:
     """Scored signals with their own array and their centre's."""
-    model = inputs.model(spark, tables)
-    scored = sc.anomaly_flag(sc.nearest_center(inputs.topic_signals(spark, tables), model), inputs.THRESHOLD)
-    return sc.center_lookup(rec.dedupe_records(scored), model)
+    scored = inputs.scored_topic(spark, tables, keep_signal=True)
+    return sc.center_lookup(scored, inputs.model(spark, tables))
 
 
 def center_lookup(spark: SparkSession, tables: str) -> DataFrame:

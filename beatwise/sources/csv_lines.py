@@ -20,7 +20,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatwise.functions.numbers import is_decimal, is_finite, is_non_finite_spelling
+from beatwise.functions.numbers import (
+    all_finite,
+    delimited_decimals_pattern,
+    is_decimal,
+    is_finite,
+    is_non_finite_spelling,
+)
 
 DIMENSION = 188
 
@@ -36,24 +42,37 @@ def parse_lines(lines: DataFrame, dim: int = DIMENSION, line_col: str = "line")
 
     ``reason`` is NULL for a valid line, whose ``values`` then holds ``dim``
     finite doubles in field order.
+
+    A regular line is recognised by one anchored pattern over the whole line
+    (exactly ``dim`` decimal fields) and then cast field by field. Only lines
+    that fail the pattern are split and checked field by field to name the
+    first failure.
     """
-    text = _strip_one_cr(F.col(line_col))
+    text = F.col("_text")
+    regular = text.rlike(delimited_decimals_pattern(dim))
     fields = F.transform(F.split(text, ",", -1), lambda f: F.trim(f))
-    values = F.transform(fields, lambda f: f.try_cast("double"))
-    bad_field = F.exists(fields, lambda f: ~(is_decimal(f) | is_non_finite_spelling(f)))
-    not_finite = F.exists(values, lambda v: ~is_finite(v))
+    fast = F.transform(F.split(text, ",", -1), lambda f: F.trim(f).cast("double"))
+    values = F.transform("_fields", lambda f: f.try_cast("double"))
+    bad_field = F.exists("_fields", lambda f: ~(is_decimal(f) | is_non_finite_spelling(f)))
     reason = (
-        F.when(F.trim(text) == "", "empty")
+        F.when(F.col("_ok"), F.lit(None).cast("string"))
+        .when(F.trim(text) == "", "empty")
         .when(bad_field, "not_a_number")
-        .when(not_finite, "not_finite")
-        .when(F.size(fields) != dim, "wrong_length")
+        .when(F.exists(values, lambda v: ~is_finite(v)), "not_finite")
+        .when(F.size("_fields") != dim, "wrong_length")
     )
     return (
-        lines.withColumn("_fields", fields)
+        lines.withColumn("_text", _strip_one_cr(F.col(line_col)))
+        .withColumn("_fast", F.when(regular, fast))
+        .withColumn("_ok", F.coalesce(all_finite(F.col("_fast")), F.lit(False)))
+        .withColumn("_fields", F.when(~F.col("_ok"), fields))
         .withColumn("reason", reason)
-        .withColumn("n_fields", F.size("_fields"))
-        .withColumn("values", F.when(F.col("reason").isNull(), values))
-        .drop("_fields")
+        .withColumn(
+            "n_fields",
+            F.when(F.col("_ok"), F.lit(dim)).otherwise(F.size("_fields")),
+        )
+        .withColumn("values", F.when(F.col("_ok"), F.col("_fast")))
+        .drop("_text", "_fast", "_ok", "_fields")
     )
 
 

@@ -24,15 +24,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatwise.functions.numbers import is_decimal, is_finite, is_non_finite_spelling
+from beatwise.functions.numbers import (
+    all_finite,
+    is_decimal,
+    is_finite,
+    is_non_finite_spelling,
+)
 
 DIMENSION = 188
 RECORD_ID = ["topic", "partition", "offset"]
 MESSAGE_TIME_FORMAT = "MM/dd/yyyy HH:mm:ss"
 
-# The message is parsed with signal_values kept as raw JSON text, so the array
-# can be inspected element by element; malformed JSON lands in _corrupt.
-_MESSAGE_SCHEMA = "timestamp string, signal_values string, _corrupt string"
+# Fast parse: numbers straight to doubles. A message with a quoted number or
+# another irregularity fails it and takes the slow parse, which keeps
+# signal_values as raw JSON text so each element can be inspected.
+_FAST_SCHEMA = "timestamp string, signal_values array<double>, _corrupt string"
+_SLOW_SCHEMA = "timestamp string, signal_values string, _corrupt string"
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "true"}
 
 
@@ -55,35 +62,60 @@ def decode_messages(records: DataFrame, dim: int = DIMENSION) -> DataFrame:
     """Add the decoded message to every record, valid or not.
 
     Added columns: ``msg_timestamp`` (the field as text), ``msg_time``,
-    ``raw_values`` (the array as JSON text), ``elements`` (array<string>),
-    ``n_values``, ``reason`` (NULL when valid) and ``signal``
-    (array<double>, set only when valid).
+    ``n_values``, ``reason`` (NULL when valid), ``signal`` (array<double>, set
+    only when valid) and ``elements`` (the array as text elements, set only
+    for messages that fail the fast parse).
+
+    Most messages are regular, so each is first parsed with numbers read
+    straight into doubles and accepted when the array has the right length
+    and only finite values. Only the others are parsed again element by
+    element, to accept quoted numbers and to name the first failure.
     """
-    msg = F.from_json(F.col("value").cast("string"), _MESSAGE_SCHEMA, _JSON_OPTIONS)
-    elements = F.from_json(F.col("raw_values"), "array<string>")
+    text = F.col("value").cast("string")
+    fast = F.col("_fast")
+    fast_values = fast["signal_values"]
+    fast_ok = (
+        fast.isNotNull()
+        & fast["_corrupt"].isNull()
+        & fast_values.isNotNull()
+        & (F.size(fast_values) == dim)
+        & all_finite(fast_values)
+    )
+    slow = F.col("_slow")
+    elements = F.col("elements")
     bad_element = F.exists(
         "elements", lambda e: e.isNull() | ~(is_decimal(e) | is_non_finite_spelling(e))
     )
     values = F.transform("elements", lambda e: e.try_cast("double"))
-    non_finite = F.exists(values, lambda v: ~is_finite(v))
     reason = (
-        F.when(F.col("value").isNull(), "null_value")
-        .when(F.col("_msg").isNull() | F.col("_msg._corrupt").isNotNull(), "bad_json")
-        .when(F.col("elements").isNull(), "no_signal")
+        F.when(F.col("_ok"), F.lit(None).cast("string"))
+        .when(F.col("value").isNull(), "null_value")
+        .when(slow.isNull() | slow["_corrupt"].isNotNull(), "bad_json")
+        .when(elements.isNull(), "no_signal")
         .when(bad_element, "not_a_number")
-        .when(non_finite, "not_finite")
-        .when(F.size("elements") != dim, "wrong_length")
+        .when(F.exists(values, lambda v: ~is_finite(v)), "not_finite")
+        .when(F.size(elements) != dim, "wrong_length")
     )
+    timestamp_text = F.when(F.col("_ok"), fast["timestamp"]).otherwise(slow["timestamp"])
     return (
-        records.withColumn("_msg", msg)
-        .withColumn("msg_timestamp", F.col("_msg.timestamp"))
-        .withColumn("msg_time", parse_message_time(F.col("_msg.timestamp")))
-        .withColumn("raw_values", F.col("_msg.signal_values"))
-        .withColumn("elements", elements)
-        .withColumn("n_values", F.when(F.col("elements").isNotNull(), F.size("elements")))
+        records.withColumn("_fast", F.from_json(text, _FAST_SCHEMA, _JSON_OPTIONS))
+        .withColumn("_ok", F.coalesce(fast_ok, F.lit(False)))
+        .withColumn("_slow", F.when(~F.col("_ok"), F.from_json(text, _SLOW_SCHEMA, _JSON_OPTIONS)))
+        .withColumn("elements", F.from_json(slow["signal_values"], "array<string>"))
+        .withColumn("msg_timestamp", timestamp_text)
+        .withColumn("msg_time", parse_message_time(F.col("msg_timestamp")))
+        .withColumn(
+            "n_values",
+            F.when(F.col("_ok"), F.size(fast_values)).when(
+                elements.isNotNull(), F.size(elements)
+            ),
+        )
         .withColumn("reason", reason)
-        .withColumn("signal", F.when(F.col("reason").isNull(), values))
-        .drop("_msg")
+        .withColumn(
+            "signal",
+            F.when(F.col("_ok"), fast_values).when(F.col("reason").isNull(), values),
+        )
+        .drop("_fast", "_slow", "_ok")
     )
 
 
@@ -111,27 +143,33 @@ def message_decode(records: DataFrame, dim: int = DIMENSION) -> DataFrame:
     """Valid records as typed signals, each record once.
 
     Columns: ``topic, partition, offset, key, msg_time, record_time, signal``.
+    Copies are removed before the validity filter: a filter directly over the
+    decoding projection would be pushed beneath it and decode every message
+    twice.
     """
-    return dedupe_records(
-        decode_messages(records, dim)
-        .where(F.col("reason").isNull())
-        .select(
-            *RECORD_ID,
-            key_text(F.col("key")).alias("key"),
-            "msg_time",
-            F.col("timestamp").alias("record_time"),
-            "signal",
-        )
+    rows = decode_messages(records, dim).select(
+        *RECORD_ID,
+        key_text(F.col("key")).alias("key"),
+        "msg_time",
+        F.col("timestamp").alias("record_time"),
+        "reason",
+        "signal",
     )
+    return dedupe_records(rows).where(F.col("reason").isNull()).drop("reason")
 
 
 def message_quarantine(records: DataFrame, dim: int = DIMENSION) -> DataFrame:
-    """Rejected records with the first reason each fails, each record once."""
-    return dedupe_records(
-        decode_messages(records, dim)
-        .where(F.col("reason").isNotNull())
-        .select(*RECORD_ID, "reason", F.col("n_values").cast("int").alias("n_values"), "value")
+    """Rejected records with the first reason each fails, each record once.
+
+    Only rejected records carry their payload into the deduplication shuffle.
+    """
+    rows = decode_messages(records, dim).select(
+        *RECORD_ID,
+        "reason",
+        F.col("n_values").cast("int").alias("n_values"),
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
     )
+    return dedupe_records(rows).where(F.col("reason").isNotNull())
 
 
 def message_decode_float32(records: DataFrame, dim: int = DIMENSION) -> DataFrame:
@@ -141,16 +179,25 @@ def message_decode_float32(records: DataFrame, dim: int = DIMENSION) -> DataFram
     parsed. Numbers written as strings are not accepted here, so a message
     with any quoted number is rejected.
     """
-    floats = F.from_json(F.col("raw_values"), "array<float>")
-    return dedupe_records(
-        decode_messages(records, dim)
-        .where(F.col("reason").isNull())
-        .withColumn("_floats", floats)
-        .where(F.col("_floats").isNotNull())
+    floats = F.from_json(
+        F.col("value").cast("string"), "signal_values array<float>", _JSON_OPTIONS
+    )["signal_values"]
+    rows = decode_messages(records, dim).select(
+        *RECORD_ID,
+        "msg_time",
+        "reason",
+        F.when(F.col("reason").isNull(), floats).alias("floats"),
+    )
+    kept = F.col("reason").isNull() & F.col("floats").isNotNull() & (
+        F.size(F.array_compact("floats")) == F.size("floats")
+    )
+    return (
+        dedupe_records(rows)
+        .where(kept)
         .select(
             *RECORD_ID,
             "msg_time",
-            F.transform("_floats", lambda v: v.cast("double")).alias("signal"),
+            F.transform("floats", lambda v: v.cast("double")).alias("signal"),
         )
     )
 
@@ -167,13 +214,13 @@ def console_rows(records: DataFrame) -> DataFrame:
     other_text = F.exists(
         "elements", lambda e: e.isNotNull() & ~(is_decimal(e) | is_non_finite_spelling(e))
     )
-    values = F.when(
+    lenient = F.when(
         F.col("elements").isNotNull() & ~other_text,
         F.transform("elements", lambda e: e.try_cast("double")),
     )
     return decoded.select(
         *RECORD_ID,
         F.col("msg_timestamp").alias("timestamp"),
-        values.alias("signal_values"),
+        F.coalesce(F.col("signal"), lenient).alias("signal_values"),
         F.col("n_values").cast("int").alias("n_values"),
     )
