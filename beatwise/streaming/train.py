@@ -11,8 +11,10 @@ State folder layout:
 - ``init``: the start model;
 - ``staged/batch_id=N``: the decoded signals of Spark micro-batch N, with
   their time bucket (a replayed micro-batch overwrites its own partition);
-- ``models/version=V``: the model after the V-th time bucket, with that
-  bucket and its signal count (a replayed fold overwrites the same version);
+- ``models/run_start=R``: model versions, one row per (version, centre):
+  version V is the model after the V-th time bucket, with that bucket and
+  its signal count. A fold writes its versions as one run named by its first
+  version, so a replayed fold overwrites the same run;
 - ``_checkpoint``: the stream's offsets and deduplication state.
 
 After each micro-batch every complete bucket is folded in time order, each
@@ -25,12 +27,11 @@ update (partial sums per task, k-row model on the driver).
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from beatwise.functions.kernels import fold_buckets
+from beatwise.functions.kernels import fold_table
 from beatwise.operators.online import online_kmeans_update
 from beatwise.sources.models import Centres, collect_model
 from beatwise.sources.records import DIMENSION, RECORD_ID, decode_messages
@@ -48,6 +49,12 @@ VERSION_SCHEMA = T.StructType(
     ]
 )
 
+# Versions are stored in runs: all versions written by one fold share the
+# partition named by the first of them.
+STORED_VERSION_SCHEMA = T.StructType(
+    VERSION_SCHEMA.fields + [T.StructField("run_start", T.LongType())]
+)
+
 STAGED_SCHEMA = T.StructType(
     [
         T.StructField("bucket", T.LongType()),
@@ -118,10 +125,14 @@ class OnlineTrainer:
         (
             versions.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version")
+            .partitionBy("run_start")
             .parquet(self.models_path)
         )
 
+    def versions(self) -> DataFrame:
+        """Every stored version, one row per (version, centre)."""
+        return self.spark.read.schema(STORED_VERSION_SCHEMA).parquet(self.models_path)
+
     def stage(self, signals: DataFrame, batch_id: int) -> None:
         """Store one micro-batch's signals; a replay overwrites the same batch."""
         (
@@ -135,7 +146,7 @@ class OnlineTrainer:
     def latest(self) -> tuple[int, int | None, Centres]:
         """The newest complete version: (version, bucket, model)."""
         if self._exists(self.models_path):
-            versions = self.spark.read.parquet(self.models_path)
+            versions = self.versions()
             top = versions.agg(F.max("version")).first()[0]
             if top is not None:
                 rows = versions.where(F.col("version") == top)
@@ -170,7 +181,11 @@ class OnlineTrainer:
             else:
                 model, n = online_kmeans_update(chunk, model, self.decay)
                 version += 1
-                self._write_versions(self._version_frame(model, version, lo, n))
+                self._write_versions(
+                    self._version_frame(model, version, lo, n).withColumn(
+                        "run_start", F.lit(version).cast("bigint")
+                    )
+                )
         return version
 
     def _chunks(self, sizes):
@@ -209,19 +224,12 @@ class OnlineTrainer:
             self.decay,
             version,
         )
+        schema = STORED_VERSION_SCHEMA
 
-        def fold(frame: pd.DataFrame) -> pd.DataFrame:
-            out = []
-            v = base
-            for bucket, n, centres, w in fold_buckets(frame, ids, matrix, weights, decay):
-                v += 1
-                for j, cid in enumerate(ids):
-                    out.append((v, int(bucket), int(cid), centres[j].tolist(), float(w[j]), int(n)))
-            return pd.DataFrame(out, columns=VERSION_SCHEMA.fieldNames())
-
-        versions = chunk.groupBy(F.lit(0).alias("_run")).applyInPandas(
-            lambda key, frame: fold(frame), VERSION_SCHEMA
-        )
+        def fold(table):
+            return fold_table(table, ids, matrix, weights, decay, base)
+
+        versions = chunk.groupBy(F.lit(0).alias("_run")).applyInArrow(fold, schema)
         self._write_versions(versions)
         latest_version, _, latest_model = self.latest()
         return latest_version, latest_model
@@ -294,7 +302,7 @@ def final_model(trainer: OnlineTrainer) -> DataFrame:
 
 def model_history(trainer: OnlineTrainer) -> DataFrame:
     """Every model version, one row per (version, centre)."""
-    return trainer.spark.read.parquet(trainer.models_path).select(
+    return trainer.versions().select(
         F.col("version").cast("bigint").alias("batch_id"),
         "cluster_id",
         "center",
