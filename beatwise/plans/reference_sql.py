@@ -1,21 +1,438 @@
-"""Reference SQL for queries whose result plain SQL can state.
+"""Reference SQL for the queries whose result plain SQL can state.
 
-Each query's SQL is a ``.sql`` file in ``plans/sql`` named after the query.
-It runs in DuckDB over the same tables registered as views under their table
-names, and is used by the tests to check the Spark jobs.
+Each statement runs in DuckDB over the stored tables registered as views under
+their table names (``ekg_records``, ``beat_lines``, ``centre_sets``,
+``run_configs``), with the session time zone set to UTC. The tests compare the
+Spark jobs with these statements; they are restatements of the rules, not an
+execution path.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+# A decimal number: optional sign, digits with an optional fraction (or a bare
+# fraction), optional exponent.
+DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+# Every record once, its message parsed and classified; valid rows carry the
+# signal.
+DECODED_MESSAGES = rf"""
+WITH recs AS (
+    SELECT DISTINCT ON (topic, "partition", "offset")
+        topic, "partition", "offset", decode("key") AS "key", "value",
+        "timestamp"::TIMESTAMP AS record_time
+    FROM ekg_records
+),
+parsed AS (
+    SELECT *,
+        CASE WHEN "value" IS NOT NULL AND json_valid(decode("value"))
+             THEN decode("value")::JSON END AS m
+    FROM recs
+),
+typed AS (
+    SELECT *,
+        CASE WHEN json_type(m) = 'OBJECT' AND json_type(m, '$.signal_values') = 'ARRAY'
+             THEN json_extract(m, '$.signal_values[*]') END AS els
+    FROM parsed
+),
+classified AS (
+    SELECT *,
+        CASE
+            WHEN "value" IS NULL THEN 'null_value'
+            WHEN m IS NULL OR json_type(m) <> 'OBJECT' THEN 'bad_json'
+            WHEN els IS NULL THEN 'no_signal'
+            WHEN NOT list_bool_and(list_transform(els, lambda e:
+                json_type(e) IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                OR (json_type(e) = 'VARCHAR'
+                    AND regexp_full_match(json_extract_string(e, '$'), '{DECIMAL}'))))
+                THEN 'not_a_number'
+            WHEN NOT list_bool_and(list_transform(els, lambda e:
+                isfinite(TRY_CAST(json_extract_string(e, '$') AS DOUBLE))))
+                THEN 'not_finite'
+            WHEN len(els) <> 188 THEN 'wrong_length'
+        END AS reason,
+        CASE WHEN json_type(m, '$.timestamp') = 'VARCHAR'
+             THEN try_strptime(json_extract_string(m, '$.timestamp'), '%m/%d/%Y %H:%M:%S')
+        END AS msg_time
+    FROM typed
+),
+valid AS (
+    SELECT topic, "partition", "offset", "key", msg_time, record_time,
+        list_transform(els, lambda e: TRY_CAST(json_extract_string(e, '$') AS DOUBLE)) AS signal
+    FROM classified
+    WHERE reason IS NULL
+)
+"""
+
+# The scoring topic's valid signals against 'frozen_a': nearest centre by
+# Euclidean distance, ties to the lowest cluster_id, flagged above 2.0.
+SCORED_TOPIC = DECODED_MESSAGES + r""",
+model AS (
+    SELECT cluster_id, center FROM centre_sets
+    WHERE model_name = 'frozen_a' AND center IS NOT NULL
+),
+ranked AS (
+    SELECT v.*, m.cluster_id, m.center, list_distance(v.signal, m.center) AS distance,
+        row_number() OVER (
+            PARTITION BY v.topic, v."partition", v."offset"
+            ORDER BY list_distance(v.signal, m.center), m.cluster_id) AS rn
+    FROM valid v CROSS JOIN model m
+    WHERE v.topic = 'ekg-stream'
+),
+scored AS (
+    SELECT * EXCLUDE (rn), distance > 2.0 AS is_anomaly FROM ranked WHERE rn = 1
+)
+"""
+
+# Every CSV line classified; valid lines carry their values.
+PARSED_LINES = rf"""
+WITH t AS (
+    SELECT line_id, file_name, line_no, line,
+        CASE WHEN ends_with(line, chr(13)) THEN substr(line, 1, length(line) - 1)
+             ELSE line END AS text
+    FROM beat_lines
+),
+f AS (
+    SELECT *, list_transform(string_split(text, ','), lambda x: trim(x, ' ')) AS fields FROM t
+),
+classified AS (
+    SELECT *, len(fields) AS n_fields,
+        CASE
+            WHEN trim(text, ' ') = '' THEN 'empty'
+            WHEN NOT list_bool_and(list_transform(fields, lambda x:
+                regexp_full_match(x, '{DECIMAL}')
+                OR regexp_full_match(lower(x), '[+-]?(nan|inf|infinity)')))
+                THEN 'not_a_number'
+            WHEN NOT list_bool_and(list_transform(fields, lambda x:
+                isfinite(TRY_CAST(x AS DOUBLE)))) THEN 'not_finite'
+            WHEN len(fields) <> 188 THEN 'wrong_length'
+        END AS reason
+    FROM f
+),
+signals AS (
+    SELECT line_id AS signal_id, file_name, line_no,
+        list_transform(fields, lambda x: TRY_CAST(x AS DOUBLE)) AS signal
+    FROM classified WHERE reason IS NULL
+)
+"""
+
+CSV_SIGNAL_SCAN_SQL = PARSED_LINES + """
+SELECT signal_id, file_name, line_no, signal FROM signals
+"""
+
+CSV_LINE_QUARANTINE_SQL = PARSED_LINES + """
+SELECT line_id, file_name, line_no, reason, n_fields, line
+FROM classified WHERE reason IS NOT NULL
+"""
+
+CSV_LABEL_SPLIT_SQL = PARSED_LINES + """
+SELECT signal_id, file_name, signal[1:187] AS signal,
+    CASE WHEN signal[188] = floor(signal[188]) THEN CAST(signal[188] AS INTEGER) END AS label
+FROM signals
+"""
+
+DETECT_CSV_BATCH_SQL = PARSED_LINES + """,
+model AS (
+    SELECT cluster_id, center FROM centre_sets
+    WHERE model_name = 'frozen_a' AND center IS NOT NULL
+),
+ranked AS (
+    SELECT s.signal_id, s.file_name, s.line_no, m.cluster_id,
+        list_distance(s.signal, m.center) AS distance,
+        row_number() OVER (PARTITION BY s.signal_id
+            ORDER BY list_distance(s.signal, m.center), m.cluster_id) AS rn
+    FROM signals s CROSS JOIN model m
+    WHERE s.file_name LIKE 'abnormal/%'
+)
+SELECT signal_id AS line_id, file_name, line_no, cluster_id, distance, distance > 2.0 AS is_anomaly
+FROM ranked WHERE rn = 1
+"""
+
+DUPLICATE_SIGNALS_SQL = PARSED_LINES + """
+SELECT min(signal_id) AS first_signal_id, count(*) AS n_lines,
+    count(DISTINCT file_name) AS n_files
+FROM signals GROUP BY signal HAVING count(*) >= 2
+"""
+
+DISTINCT_SIGNAL_COUNT_SQL = PARSED_LINES + """
+SELECT count(*) AS n_signals, count(DISTINCT signal) AS n_distinct,
+    count(DISTINCT file_name) AS n_files
+FROM signals WHERE file_name LIKE 'normal/%'
+"""
+
+SIGNAL_SERIES_SQL = PARSED_LINES + """
+SELECT signal_id, CAST(generate_subscripts(signal, 1) - 1 AS INTEGER) AS pos, unnest(signal) AS value
+FROM signals
+"""
+
+KMEANS_COST_SQL = PARSED_LINES + """,
+models AS (
+    SELECT model_name, cluster_id, center FROM centre_sets WHERE center IS NOT NULL
+),
+sizes AS (
+    SELECT model_name, count(*) AS n_centres, max(len(center)) AS dim
+    FROM models GROUP BY model_name
+),
+best AS (
+    SELECT m.model_name, s.signal_id,
+        min(list_sum(list_transform(list_zip(s.signal, m.center), lambda p: (p[1] - p[2]) ^ 2))) AS d2
+    FROM signals s CROSS JOIN models m
+    WHERE len(m.center) = len(s.signal)
+    GROUP BY m.model_name, s.signal_id
+)
+SELECT z.model_name, CASE WHEN z.dim = 188 THEN sum(b.d2) END AS cost,
+    (SELECT count(*) FROM signals) AS n_signals, CAST(z.n_centres AS INTEGER) AS n_centres
+FROM sizes z LEFT JOIN best b USING (model_name)
+GROUP BY z.model_name, z.dim, z.n_centres
+"""
+
+DETECTION_CONFUSION_SQL = PARSED_LINES + """,
+model AS (
+    SELECT cluster_id, center FROM centre_sets
+    WHERE model_name = 'frozen_a' AND center IS NOT NULL
+),
+best AS (
+    SELECT s.signal_id, min(list_distance(s.signal, m.center)) AS distance,
+        any_value(CASE WHEN s.signal[188] = floor(s.signal[188])
+                       THEN CAST(s.signal[188] AS INTEGER) END) AS label
+    FROM signals s CROSS JOIN model m GROUP BY s.signal_id
+)
+SELECT label, distance > 2.0 AS is_anomaly, count(*) AS n FROM best GROUP BY ALL
+"""
+
+MESSAGE_DECODE_SQL = DECODED_MESSAGES + """
+SELECT topic, "partition", "offset", "key", msg_time, record_time, signal FROM valid
+"""
+
+MESSAGE_QUARANTINE_SQL = DECODED_MESSAGES + """
+SELECT topic, "partition", "offset", reason,
+    CAST(CASE WHEN els IS NOT NULL THEN len(els) END AS INTEGER) AS n_values, "value"
+FROM classified WHERE reason IS NOT NULL
+"""
+
+RECORD_DEDUPE_SQL = """
+SELECT topic, "partition", "offset", any_value("key") AS "key", any_value("value") AS "value",
+    any_value("timestamp")::TIMESTAMP AS "timestamp", count(*) AS n_copies
+FROM ekg_records GROUP BY topic, "partition", "offset"
+"""
+
+RECORDS_PER_KEY_SQL = """
+WITH recs AS (
+    SELECT DISTINCT topic, "partition", "offset", decode("key") AS "key",
+        "timestamp"::TIMESTAMP AS t
+    FROM ekg_records
+)
+SELECT topic, "key", count(*) AS n_records, min(t) AS first_time, max(t) AS last_time,
+    count(DISTINCT "partition") AS n_partitions
+FROM recs GROUP BY topic, "key"
+"""
+
+LATE_RECORDS_SQL = DECODED_MESSAGES + """
+SELECT topic, "partition", "offset", "key", msg_time, record_time,
+    (epoch_us(record_time) - epoch_us(msg_time)) / 1e6 AS lag_seconds
+FROM valid
+WHERE msg_time IS NOT NULL AND (epoch_us(record_time) - epoch_us(msg_time)) / 1e6 > 300
+"""
+
+NEAREST_CENTER_SQL = SCORED_TOPIC + """
+SELECT topic, "partition", "offset", cluster_id FROM scored
+"""
+
+ANOMALY_SCORE_SQL = SCORED_TOPIC + """
+SELECT topic, "partition", "offset", cluster_id, distance FROM scored
+"""
+
+ANOMALY_FLAG_SQL = SCORED_TOPIC + """
+SELECT topic, "partition", "offset", cluster_id, distance, is_anomaly FROM scored
+"""
+
+ANOMALY_REPORT_SQL = SCORED_TOPIC + """
+SELECT topic, "partition", "offset",
+    'Euclidean distance between closest cluster center and signal: ' || printf('%.6f', distance)
+    || chr(10) || CASE WHEN is_anomaly THEN 'ANOMALY DETECTED!' ELSE 'Heartbeat is in normal range ' END
+    || chr(10) || 'Signal saved to: verdicts/' || CASE WHEN is_anomaly THEN 'anomalies' ELSE 'normal' END
+    || '/' || topic || '-' || "partition" || '-' || "offset" AS report
+FROM scored
+"""
+
+CENTER_LOOKUP_SQL = SCORED_TOPIC + """
+SELECT topic, "partition", "offset", cluster_id, signal, center FROM scored
+"""
+
+RESIDUAL_SQL = SCORED_TOPIC + """
+SELECT topic, "partition", "offset", cluster_id,
+    list_transform(list_zip(center, signal), lambda p: p[1] - p[2]) AS residual
+FROM scored
+"""
+
+MEAN_RESIDUAL_SQL = SCORED_TOPIC + """
+SELECT topic, "partition", "offset", cluster_id,
+    list_avg(list_transform(list_zip(center, signal), lambda p: p[1] - p[2])) AS mean_residual
+FROM scored
+"""
+
+CLUSTER_STATS_SQL = SCORED_TOPIC + """
+SELECT m.cluster_id, count(s.cluster_id) AS n_signals,
+    count(*) FILTER (WHERE s.is_anomaly) AS n_anomalies,
+    avg(s.distance) AS mean_distance, max(s.distance) AS max_distance,
+    coalesce(sum(s.distance * s.distance), 0.0) AS cost
+FROM model m LEFT JOIN scored s ON s.cluster_id = m.cluster_id
+GROUP BY m.cluster_id
+"""
+
+TOP_ANOMALIES_SQL = SCORED_TOPIC + """
+SELECT CAST(row_number() OVER (ORDER BY distance DESC, topic, "partition", "offset") AS INTEGER) AS rank,
+    topic, "partition", "offset", "key", cluster_id, distance
+FROM scored
+ORDER BY distance DESC, topic, "partition", "offset"
+LIMIT 100
+"""
+
+THRESHOLD_SWEEP_SQL = SCORED_TOPIC + """,
+thresholds AS (SELECT 0.25 * i AS threshold FROM range(1, 13) r(i))
+SELECT t.threshold, (SELECT count(*) FROM scored) AS n_scored,
+    count(s.distance) AS n_anomalies,
+    count(s.distance) / (SELECT count(*) FROM scored) AS share
+FROM thresholds t LEFT JOIN scored s ON s.distance > t.threshold
+GROUP BY t.threshold
+"""
+
+DISTANCE_HISTOGRAM_SQL = SCORED_TOPIC + """
+SELECT floor(distance * 10) / 10 AS bin_start, is_anomaly, count(*) AS n
+FROM scored GROUP BY ALL
+"""
+
+ANOMALY_RATE_PER_KEY_SQL = SCORED_TOPIC + """
+SELECT "key", count(*) AS n_scored, count(*) FILTER (WHERE is_anomaly) AS n_anomalies,
+    (count(*) FILTER (WHERE is_anomaly)) / count(*) AS rate
+FROM scored GROUP BY "key"
+"""
+
+FIRST_ANOMALY_PER_KEY_SQL = SCORED_TOPIC + """
+SELECT "key",
+    arg_min("partition", (record_time, "partition", "offset")) AS "partition",
+    arg_min("offset", (record_time, "partition", "offset")) AS "offset",
+    min(record_time) AS record_time,
+    arg_min(distance, (record_time, "partition", "offset")) AS distance
+FROM scored WHERE is_anomaly AND "key" IS NOT NULL GROUP BY "key"
+"""
+
+CENTER_PROFILES_SQL = """
+WITH kept AS (SELECT * FROM centre_sets WHERE center IS NOT NULL),
+counts AS (
+    SELECT model_name, CAST(count(*) AS INTEGER) AS n_clusters FROM kept GROUP BY model_name
+)
+SELECT k.model_name, c.n_clusters, k.cluster_id,
+    CAST(generate_subscripts(k.center, 1) - 1 AS INTEGER) AS pos, unnest(k.center) AS value
+FROM kept k JOIN counts c USING (model_name)
+"""
+
+MODEL_DRIFT_SQL = """
+WITH a AS (SELECT cluster_id, center FROM centre_sets WHERE model_name = 'frozen_a' AND center IS NOT NULL),
+b AS (SELECT cluster_id, center FROM centre_sets WHERE model_name = 'frozen_b' AND center IS NOT NULL),
+ranked AS (
+    SELECT b.cluster_id AS from_cluster_id, a.cluster_id AS to_cluster_id,
+        sqrt(list_sum(list_transform(list_zip(b.center, a.center), lambda p: (p[1] - p[2]) ^ 2))) AS distance,
+        row_number() OVER (PARTITION BY b.cluster_id
+            ORDER BY sqrt(list_sum(list_transform(list_zip(b.center, a.center), lambda p: (p[1] - p[2]) ^ 2))), a.cluster_id) AS rn
+    FROM b CROSS JOIN a
+)
+SELECT from_cluster_id, to_cluster_id, distance,
+    count(*) OVER (PARTITION BY to_cluster_id) AS to_matches
+FROM ranked WHERE rn = 1
+"""
+
+# Settings: whole numbers for counts and durations, finite decimals for the
+# boundary and threshold, defaults for NULLs, the first error by precedence.
+RUN_CONFIG_CHECK_SQL = rf"""
+WITH p AS (
+    SELECT run_id, clustering_mode AS mode, normal_path,
+        min_num_of_clusters AS a, max_num_of_clusters AS b, boundary_ratio AS r,
+        threshold AS t, batch_duration AS bd, training_duration AS td
+    FROM run_configs
+),
+v AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(trim(a, ' '), '{DECIMAL}')
+             AND CAST(trim(a, ' ') AS DOUBLE) = floor(CAST(trim(a, ' ') AS DOUBLE))
+             THEN CAST(CAST(trim(a, ' ') AS DOUBLE) AS INTEGER) END AS a_v,
+        CASE WHEN regexp_full_match(trim(b, ' '), '{DECIMAL}')
+             AND CAST(trim(b, ' ') AS DOUBLE) = floor(CAST(trim(b, ' ') AS DOUBLE))
+             THEN CAST(CAST(trim(b, ' ') AS DOUBLE) AS INTEGER) END AS b_v,
+        CASE WHEN regexp_full_match(trim(bd, ' '), '{DECIMAL}')
+             AND CAST(trim(bd, ' ') AS DOUBLE) = floor(CAST(trim(bd, ' ') AS DOUBLE))
+             THEN CAST(CAST(trim(bd, ' ') AS DOUBLE) AS INTEGER) END AS bd_v,
+        CASE WHEN regexp_full_match(trim(td, ' '), '{DECIMAL}')
+             AND CAST(trim(td, ' ') AS DOUBLE) = floor(CAST(trim(td, ' ') AS DOUBLE))
+             THEN CAST(CAST(trim(td, ' ') AS DOUBLE) AS INTEGER) END AS td_v,
+        CASE WHEN regexp_full_match(trim(r, ' '), '{DECIMAL}')
+             AND isfinite(CAST(trim(r, ' ') AS DOUBLE)) THEN CAST(trim(r, ' ') AS DOUBLE) END AS r_v,
+        CASE WHEN regexp_full_match(trim(t, ' '), '{DECIMAL}')
+             AND isfinite(CAST(trim(t, ' ') AS DOUBLE)) THEN CAST(trim(t, ' ') AS DOUBLE) END AS t_v
+    FROM p
+),
+typed AS (
+    SELECT run_id, mode, normal_path,
+        CASE WHEN a IS NULL THEN 5 ELSE a_v END AS min_k,
+        CASE WHEN b IS NULL THEN 20 ELSE b_v END AS max_k,
+        CASE WHEN r IS NULL THEN 0.8 ELSE r_v END AS boundary_ratio,
+        CASE WHEN t IS NULL THEN 2.0 ELSE t_v END AS threshold,
+        CASE WHEN bd IS NULL THEN 1 ELSE bd_v END AS batch_duration,
+        CASE WHEN td IS NULL THEN 20 ELSE td_v END AS training_duration,
+        (a IS NOT NULL AND a_v IS NULL) OR (b IS NOT NULL AND b_v IS NULL)
+            OR (bd IS NOT NULL AND bd_v IS NULL) OR (td IS NOT NULL AND td_v IS NULL)
+            OR (r IS NOT NULL AND r_v IS NULL) OR (t IS NOT NULL AND t_v IS NULL) AS bad
+    FROM v
+),
+checked AS (
+    SELECT *,
+        CASE
+            WHEN mode IS NULL OR mode NOT IN ('basic', 'streaming') THEN 'unknown_mode'
+            WHEN bad THEN 'bad_number'
+            WHEN batch_duration < 1 OR training_duration < 1 THEN 'bad_duration'
+            WHEN mode = 'basic' AND normal_path IS NULL THEN 'no_training_path'
+        END AS error
+    FROM typed
+)
+SELECT run_id, mode, CAST(min_k AS INTEGER) AS min_k, CAST(max_k AS INTEGER) AS max_k,
+    CAST(boundary_ratio AS DOUBLE) AS boundary_ratio, CAST(threshold AS DOUBLE) AS threshold,
+    CAST(batch_duration AS INTEGER) AS batch_duration,
+    CAST(training_duration AS INTEGER) AS training_duration,
+    error IS NULL AS is_valid, error
+FROM checked
+"""
 
 
 def reference_sql() -> dict[str, str]:
-    folder = resources.files("beatwise.plans") / "sql"
-    if not folder.is_dir():
-        return {}
+    """Reference SQL keyed by query name."""
     return {
-        entry.name.removesuffix(".sql"): entry.read_text()
-        for entry in folder.iterdir()
-        if entry.name.endswith(".sql")
+        "csv_signal_scan": CSV_SIGNAL_SCAN_SQL,
+        "csv_line_quarantine": CSV_LINE_QUARANTINE_SQL,
+        "csv_label_split": CSV_LABEL_SPLIT_SQL,
+        "detect_csv_batch": DETECT_CSV_BATCH_SQL,
+        "duplicate_signals": DUPLICATE_SIGNALS_SQL,
+        "distinct_signal_count": DISTINCT_SIGNAL_COUNT_SQL,
+        "signal_series": SIGNAL_SERIES_SQL,
+        "kmeans_cost": KMEANS_COST_SQL,
+        "detection_confusion": DETECTION_CONFUSION_SQL,
+        "message_decode": MESSAGE_DECODE_SQL,
+        "message_quarantine": MESSAGE_QUARANTINE_SQL,
+        "record_dedupe": RECORD_DEDUPE_SQL,
+        "records_per_key": RECORDS_PER_KEY_SQL,
+        "late_records": LATE_RECORDS_SQL,
+        "nearest_center": NEAREST_CENTER_SQL,
+        "anomaly_score": ANOMALY_SCORE_SQL,
+        "anomaly_flag": ANOMALY_FLAG_SQL,
+        "anomaly_report": ANOMALY_REPORT_SQL,
+        "center_lookup": CENTER_LOOKUP_SQL,
+        "residual": RESIDUAL_SQL,
+        "mean_residual": MEAN_RESIDUAL_SQL,
+        "cluster_stats": CLUSTER_STATS_SQL,
+        "top_anomalies": TOP_ANOMALIES_SQL,
+        "threshold_sweep": THRESHOLD_SWEEP_SQL,
+        "distance_histogram": DISTANCE_HISTOGRAM_SQL,
+        "anomaly_rate_per_key": ANOMALY_RATE_PER_KEY_SQL,
+        "first_anomaly_per_key": FIRST_ANOMALY_PER_KEY_SQL,
+        "center_profiles": CENTER_PROFILES_SQL,
+        "model_drift": MODEL_DRIFT_SQL,
+        "run_config_check": RUN_CONFIG_CHECK_SQL,
     }
