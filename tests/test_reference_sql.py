@@ -36,18 +36,29 @@ def norm(value):
     return value
 
 
-@pytest.fixture(scope="module")
-def duck(tables):
+def connect(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_dir):
+    return f"{data_dir}/{request.param}"
+
+
+@pytest.fixture(scope="module")
+def duck(folder):
+    con = connect(folder)
     yield con
     con.close()
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_job_matches_reference_sql(spark, tables, duck, name):
+def test_job_matches_reference_sql(spark, folder, duck, name):
+    tables = folder
     cursor = duck.execute(reference_sql()[name])
     columns = [d[0] for d in cursor.description]
     expected = Counter(tuple(norm(v) for v in row) for row in cursor.fetchall())
