@@ -220,24 +220,24 @@ def fit_rows(spark: SparkSession, model: Centres, stats: ClusterStats) -> DataFr
     )
 
 
-def kmeans_cost(signals: DataFrame, models: dict[str, DataFrame]) -> list[tuple]:
-    """Cost of several models over the same signals in one pass.
+def kmeans_cost(signals: DataFrame, models: dict[str, DataFrame], dim: int) -> list[tuple]:
+    """Cost of several models over the same ``dim``-long signals in one pass.
 
     Returns ``(name, cost, n_signals, n_centres)`` per model. A model whose
-    centres differ in length from the signals cannot score them: its cost is
-    NULL.
+    centres are not ``dim`` long cannot score the signals: its cost is NULL.
     """
     names = list(models)
     centres = [collect_model(models[n]) for n in names]
-    dims = signals.select(F.size("signal").alias("d")).distinct().limit(2).collect()
-    dim = dims[0]["d"] if len(dims) == 1 else None
-    stats = cluster_stats(signals, centres)
-    n_signals = signals.count()
-    out = []
-    for name, c, s in zip(names, centres, stats):
-        cost = s.cost if c.dim == dim else None
-        out.append((name, cost, n_signals, c.k))
-    return out
+    signals = signals.select("signal").persist()
+    try:
+        n_signals = signals.count()
+        stats = cluster_stats(signals, centres)
+    finally:
+        signals.unpersist()
+    return [
+        (name, s.cost if c.dim == dim else None, n_signals, c.k)
+        for name, c, s in zip(names, centres, stats)
+    ]
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ each as ``<name>.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise.operators.scoring import anomaly_flag, nearest_center
@@ -66,16 +66,21 @@ def scored_topic(
     threshold: float = THRESHOLD,
     topic: str = SCORING_TOPIC,
     keep_signal: bool = False,
+    where: Column | None = None,
 ) -> DataFrame:
     """Every valid record of a topic once, scored and flagged.
 
     Records are scored before invalid ones are dropped: the scoring step is
     opaque to the optimizer, so the validity filter stays above it instead of
     being pushed beneath the decoding (which would decode every message
-    twice). Copies are removed last, when rows are narrow.
+    twice). Copies are removed last, when rows are narrow; a ``where``
+    condition on the scored rows is applied before that, so only the rows a
+    caller needs are shuffled (copies are identical, so this is exact).
     """
     scored = nearest_center(topic_rows(spark, tables, topic), model(spark, tables, model_name))
     scored = anomaly_flag(scored.where(F.col("reason").isNull()).drop("reason"), threshold)
+    if where is not None:
+        scored = scored.where(where)
     if not keep_signal:
         scored = scored.drop("signal")
     return dedupe_records(scored)

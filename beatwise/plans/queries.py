@@ -20,6 +20,11 @@ from beatwise.sources.tables import read_table
 ID = RECORD_ID
 
 
+def _anomalous_with_key():
+    """Only anomalous records of a known monitor feed the per-monitor anomaly jobs."""
+    return F.col("is_anomaly") & F.col("key").isNotNull()
+
+
 # ---- sources -------------------------------------------------------------
 
 
@@ -244,12 +249,12 @@ def anomaly_rate_per_key(spark: SparkSession, tables: str) -> DataFrame:
 
 def first_anomaly_per_key(spark: SparkSession, tables: str) -> DataFrame:
     """Each monitor's earliest anomalous beat."""
-    return diag.first_anomaly_per_key(inputs.scored_topic(spark, tables))
+    return diag.first_anomaly_per_key(inputs.scored_topic(spark, tables, where=_anomalous_with_key()))
 
 
 def anomaly_episodes(spark: SparkSession, tables: str) -> DataFrame:
     """Each monitor's anomalous beats grouped into episodes split by 60 s gaps."""
-    return diag.anomaly_episodes(inputs.scored_topic(spark, tables), 60)
+    return diag.anomaly_episodes(inputs.scored_topic(spark, tables, where=_anomalous_with_key()), 60)
 
 
 def duplicate_signals(spark: SparkSession, tables: str) -> DataFrame:

@@ -43,7 +43,7 @@ def kmeans_cost(spark: SparkSession, tables: str) -> DataFrame:
     sets = inputs.centre_sets(spark, tables)
     names = [r[0] for r in sets.select("model_name").distinct().collect()]
     models = {n: inputs.model(spark, tables, n) for n in sorted(names)}
-    rows = tr.kmeans_cost(inputs.csv_signals(spark, tables), models)
+    rows = tr.kmeans_cost(inputs.csv_signals(spark, tables), models, csv_lines.DIMENSION)
     return spark.createDataFrame(
         rows, "model_name string, cost double, n_signals bigint, n_centres int"
     )

@@ -113,7 +113,7 @@ def test_sweep_costs_are_exact_for_each_k(spark, tables):
 def test_cost_of_a_model_with_other_length_is_null(spark, tables):
     signals = inputs.csv_signals(spark, tables)
     models = {n: inputs.model(spark, tables, n) for n in ["frozen_a", "legacy_187"]}
-    rows = {r[0]: r for r in tr.kmeans_cost(signals, models)}
+    rows = {r[0]: r for r in tr.kmeans_cost(signals, models, 188)}
     assert rows["legacy_187"][1] is None
     assert rows["frozen_a"][1] > 0
     assert rows["frozen_a"][2] == signals.count()
