@@ -269,6 +269,9 @@ def train_stream(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # Batches that only advance the watermark carry no signals.
+        if batch.isEmpty():
+            return
         trainer.stage(batch.select("bucket", "signal", *RECORD_ID), batch_id)
         trainer.fold_pending(finished=False)
 
