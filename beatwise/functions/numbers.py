@@ -22,11 +22,10 @@ DECIMAL_PATTERN = rf"^{DECIMAL}\z"
 NON_FINITE_PATTERN = r"^(?i)[+-]?(?:nan|inf|infinity)\z"
 
 
-def delimited_decimals_pattern(count: int, sep: str = ",") -> str:
-    """A whole line of exactly ``count`` decimals split by ``sep``, spaces allowed
-    around each field."""
-    field = f" *{DECIMAL} *"
-    return rf"^{field}(?:{sep}{field}){{{count - 1}}}\z"
+# The characters a comma-separated line of decimals can hold. Within this
+# set, a field that casts to a double is exactly a decimal number: no suffix
+# letters, spelled-out values or hexadecimal can appear.
+DECIMAL_LINE_CHARS = r"^[0-9eE.+\- ,]*\z"
 
 
 def is_decimal(text: Column) -> Column:

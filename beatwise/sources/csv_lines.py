@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from beatwise.functions.numbers import (
     all_finite,
-    delimited_decimals_pattern,
+    DECIMAL_LINE_CHARS,
     is_decimal,
     is_finite,
     is_non_finite_spelling,
@@ -43,15 +43,15 @@ def parse_lines(lines: DataFrame, dim: int = DIMENSION, line_col: str = "line")
     ``reason`` is NULL for a valid line, whose ``values`` then holds ``dim``
     finite doubles in field order.
 
-    A regular line is recognised by one anchored pattern over the whole line
-    (exactly ``dim`` decimal fields) and then cast field by field. Only lines
-    that fail the pattern are split and checked field by field to name the
+    A regular line holds only the characters of decimals, spaces and commas;
+    it is split and cast as a whole array, and accepted when it has ``dim``
+    finite values. Only other lines are checked field by field to name the
     first failure.
     """
     text = F.col("_text")
-    regular = text.rlike(delimited_decimals_pattern(dim))
+    regular = text.rlike(DECIMAL_LINE_CHARS)
     fields = F.transform(F.split(text, ",", -1), lambda f: F.trim(f))
-    fast = F.transform(F.split(text, ",", -1), lambda f: F.trim(f).cast("double"))
+    fast = F.split(text, ",", -1).try_cast("array<double>")
     values = F.transform("_fields", lambda f: f.try_cast("double"))
     bad_field = F.exists("_fields", lambda f: ~(is_decimal(f) | is_non_finite_spelling(f)))
     reason = (
@@ -64,7 +64,12 @@ def parse_lines(lines: DataFrame, dim: int = DIMENSION, line_col: str = "line")
     return (
         lines.withColumn("_text", _strip_one_cr(F.col(line_col)))
         .withColumn("_fast", F.when(regular, fast))
-        .withColumn("_ok", F.coalesce(all_finite(F.col("_fast")), F.lit(False)))
+        .withColumn(
+            "_ok",
+            F.coalesce(
+                (F.size("_fast") == dim) & all_finite(F.col("_fast")), F.lit(False)
+            ),
+        )
         .withColumn("_fields", F.when(~F.col("_ok"), fields))
         .withColumn("reason", reason)
         .withColumn(
