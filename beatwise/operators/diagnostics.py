@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwise.operators.scoring import nearest_center
+from beatwise.sources.models import bounded_model
 
 
 def signal_series(signals: DataFrame, id_col: str = "signal_id") -> DataFrame:
@@ -39,12 +40,13 @@ def center_profiles(centre_sets: DataFrame) -> DataFrame:
     )
 
 
-def cluster_stats(flagged: DataFrame, cluster_ids: DataFrame) -> DataFrame:
+def cluster_stats(flagged: DataFrame, model: DataFrame) -> DataFrame:
     """Members, anomalies, mean and largest distance and cost per centre.
 
-    ``cluster_ids`` lists the model's centres so that centres without members
-    get a row too (mean and largest distance NULL, cost 0).
+    Every centre of ``model`` gets a row, members or not (mean and largest
+    distance NULL, cost 0). The model is size-checked before it is broadcast.
     """
+    cluster_ids = bounded_model(model)
     stats = flagged.groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("n_signals"),
         F.count_if(F.col("is_anomaly")).alias("n_anomalies"),

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from beatwise.functions.kernels import nearest, signal_matrix
 from beatwise.functions.vectors import correlation_distance, residual, squared_distance
-from beatwise.sources.models import Centres, collect_model
+from beatwise.sources.models import Centres, bounded_model, collect_model
 
 DEFAULT_THRESHOLD = 2.0
 
@@ -136,13 +136,13 @@ def anomaly_report(
     return flagged.select(*id_cols, F.concat_ws("\n", first, second, third).alias("report"))
 
 
-def center_lookup(assigned: DataFrame, model: DataFrame) -> DataFrame:
+def center_lookup(assigned: DataFrame, model: DataFrame | Centres) -> DataFrame:
     """Attach the assigned centre's values as ``center``.
 
-    The model is small and bounded (checked when it was collected for
-    assignment), so it is broadcast and the signals are not shuffled.
+    The model is rebuilt from its size-checked driver copy and broadcast, so
+    the signals are not shuffled.
     """
-    centres = model.select("cluster_id", "center")
+    centres = bounded_model(model, assigned.sparkSession).select("cluster_id", "center")
     return assigned.join(F.broadcast(centres), "cluster_id", "left")
 
 

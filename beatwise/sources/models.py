@@ -92,3 +92,15 @@ def model_frame(spark: SparkSession, centres: Centres) -> DataFrame:
         for i, c, w in zip(centres.ids, centres.matrix, centres.weights)
     ]
     return spark.createDataFrame(rows, MODEL_SCHEMA)
+
+
+def bounded_model(model: DataFrame | Centres, spark: SparkSession | None = None) -> DataFrame:
+    """A model table rebuilt from its size-checked driver copy.
+
+    Its size is proven (see ``collect_model``), so it is safe to broadcast.
+    """
+    if isinstance(model, Centres):
+        if spark is None:
+            raise ValueError("centres on the driver need a session to become a table")
+        return model_frame(spark, model)
+    return model_frame(model.sparkSession, collect_model(model))
