@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwise.operators.scoring import nearest_center
-from beatwise.sources.models import bounded_model
+from beatwise.sources.models import bounded_model, collect_model
 
 
 def signal_series(signals: DataFrame, id_col: str = "signal_id") -> DataFrame:
@@ -280,3 +280,37 @@ def distinct_signal_count(signals: DataFrame) -> DataFrame:
         F.countDistinct("signal").alias("n_distinct"),
         F.countDistinct("file_name").alias("n_files"),
     )
+
+
+def model_separation(
+    signals: DataFrame, models: dict[str, DataFrame], threshold: float, group_col: str
+) -> DataFrame:
+    """How well each model separates groups of beats, from one pass over them.
+
+    Every beat is scored against every model (one scoring step per model,
+    chained in the same stage); a model with shorter centres scores the
+    beat's leading samples. Rows per (model, group): ``n``, mean and median
+    distance, and the share of beats above ``threshold``.
+    """
+    names = sorted(models)
+    scored = signals.select(group_col, "signal")
+    for i, name in enumerate(names):
+        centres = collect_model(models[name])
+        cut = scored.withColumn("_cut", F.slice("signal", 1, centres.dim))
+        scored = (
+            nearest_center(cut, centres, signal_col="_cut")
+            .drop("_cut", "cluster_id")
+            .withColumnRenamed("distance", f"_d{i}")
+        )
+    pairs = F.array(
+        *[F.struct(F.lit(n).alias("model_name"), F.col(f"_d{i}").alias("d")) for i, n in enumerate(names)]
+    )
+    long = scored.select(group_col, F.explode(pairs).alias("p")).select(
+        "p.model_name", group_col, F.col("p.d").alias("distance")
+    )
+    return long.groupBy("model_name", group_col).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("distance").alias("mean_distance"),
+        F.percentile_approx("distance", 0.5, 100_000).alias("median_distance"),
+        F.avg((F.col("distance") > F.lit(float(threshold))).cast("double")).alias("share_above"),
+    )

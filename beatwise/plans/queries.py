@@ -267,3 +267,19 @@ def distinct_signal_count(spark: SparkSession, tables: str) -> DataFrame:
     return diag.distinct_signal_count(inputs.training_signals(spark, tables))
 
 
+def model_separation(spark: SparkSession, tables: str) -> DataFrame:
+    """Distances of normal-file and abnormal-file beats under every stored model.
+
+    A model that separates the two well gives normal beats small distances
+    and abnormal beats large ones; ``share_above`` is the share flagged at
+    the 2.0 threshold. Models with 187-long centres score beats without
+    their trailing class field.
+    """
+    signals = inputs.csv_signals(spark, tables).withColumn(
+        "file_class", F.regexp_extract("file_name", r"^([^/]*)/", 1)
+    )
+    sets = inputs.centre_sets(spark, tables)
+    names = [r[0] for r in sets.select("model_name").distinct().collect()]
+    models = {n: inputs.model(spark, tables, n) for n in names}
+    return diag.model_separation(signals, models, inputs.THRESHOLD, "file_class")
+

@@ -148,3 +148,22 @@ def test_model_drift_and_centre_profiles(spark, tables):
     sizes = {r["model_name"]: r["n_clusters"] for r in profiles.select("model_name", "n_clusters").distinct().collect()}
     assert sizes == {"frozen_a": 6, "frozen_b": 9, "warm_start": 20, "legacy_187": 5}
     assert profiles.where(F.col("model_name") == "legacy_187").agg(F.max("pos")).first()[0] == 186
+
+
+def test_model_separation_equals_plain_scoring(spark, tables):
+    import numpy as np
+
+    rows = {(r["model_name"], r["file_class"]): r for r in queries.model_separation(spark, tables).collect()}
+    signals = inputs.csv_signals(spark, tables).collect()
+    for name in ["frozen_a", "legacy_187"]:
+        centres = np.array([r["center"] for r in inputs.model(spark, tables, name).orderBy("cluster_id").collect()])
+        for group in ["normal", "abnormal"]:
+            x = np.array([r["signal"][: centres.shape[1]] for r in signals if r["file_name"].startswith(group + "/")])
+            d = np.sqrt(((x[:, None, :] - centres[None]) ** 2).sum(axis=2).min(axis=1))
+            got = rows[(name, group)]
+            assert got["n"] == len(d)
+            assert got["mean_distance"] == pytest.approx(d.mean(), rel=1e-9)
+            assert got["share_above"] == pytest.approx((d > 2.0).mean())
+            rank = (d <= got["median_distance"]).sum()
+            assert abs(rank - 0.5 * len(d)) <= 0.001 * len(d) + 1
+    assert rows[("frozen_a", "abnormal")]["mean_distance"] > rows[("frozen_a", "normal")]["mean_distance"]
