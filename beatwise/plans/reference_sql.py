@@ -270,6 +270,30 @@ SELECT topic, "partition", "offset", cluster_id,
 FROM scored
 """
 
+SIGNAL_OVERLAY_SQL = SCORED_TOPIC + """
+SELECT topic, "partition", "offset", CAST(i - 1 AS INTEGER) AS pos, signal[i] AS value,
+    center[i] AS center_value, distance, is_anomaly
+FROM scored, range(1, 189) r(i)
+"""
+
+# One minus the Pearson correlation of each signal with its centre, over
+# positions; NULL when either is constant.
+CORRELATION_SCORE_SQL = SCORED_TOPIC + """,
+pairs AS (
+    SELECT topic, "partition", "offset", cluster_id, signal[i] AS s, center[i] AS c
+    FROM scored, range(1, 189) r(i)
+),
+moments AS (
+    SELECT topic, "partition", "offset", cluster_id,
+        covar_pop(s, c) AS cov, var_pop(s) AS vs, var_pop(c) AS vc
+    FROM pairs GROUP BY ALL
+)
+SELECT topic, "partition", "offset", cluster_id,
+    CASE WHEN vs > 0 AND vc > 0
+         THEN 1 - greatest(least(cov / sqrt(vs * vc), 1.0), -1.0) END AS corr_distance
+FROM moments
+"""
+
 CLUSTER_STATS_SQL = SCORED_TOPIC + """
 SELECT m.cluster_id, count(s.cluster_id) AS n_signals,
     count(*) FILTER (WHERE s.is_anomaly) AS n_anomalies,
@@ -427,6 +451,8 @@ def reference_sql() -> dict[str, str]:
         "residual": RESIDUAL_SQL,
         "mean_residual": MEAN_RESIDUAL_SQL,
         "cluster_stats": CLUSTER_STATS_SQL,
+        "signal_overlay": SIGNAL_OVERLAY_SQL,
+        "correlation_score": CORRELATION_SCORE_SQL,
         "top_anomalies": TOP_ANOMALIES_SQL,
         "threshold_sweep": THRESHOLD_SWEEP_SQL,
         "distance_histogram": DISTANCE_HISTOGRAM_SQL,

@@ -151,3 +151,70 @@ def training_lines(lines: DataFrame, prefix: str = "normal/") -> DataFrame:
     pushed into the parquet scan as a string-prefix filter.
     """
     return lines.where(F.col("file_name").startswith(prefix))
+
+
+def ingest_beat_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw lines of the headerless CSV beat files below ``path``.
+
+    Returns ``line_id, file_name, line_no, line`` with ``file_name`` relative
+    to ``path`` and 1-based line numbers within each file. Each file is read
+    whole (a beat file holds one recording session) and split into lines, so
+    line numbers are exact however the files are spread over tasks; a final
+    newline ends the last line, and carriage returns are kept for the scan.
+    ``line_id`` is a hash of (file name, line number), stable across reruns;
+    store the result so later jobs keep the same ids.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = fs.makeQualified(root).toString().rstrip("/") + "/"
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"), "value"
+    )
+    parts = F.split(F.col("value"), "\n", -1)
+    lines = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(
+        parts
+    )
+    file_name = F.when(
+        F.col("path").startswith(prefix), F.expr(f"substring(path, {len(prefix) + 1})")
+    ).otherwise(F.col("path"))
+    exploded = files.select(file_name.alias("file_name"), F.posexplode(lines).alias("pos", "line"))
+    return exploded.select(
+        F.xxhash64("file_name", "pos").alias("line_id"),
+        "file_name",
+        (F.col("pos") + 1).cast("bigint").alias("line_no"),
+        "line",
+    )
+
+
+def scan_signals(
+    lines: DataFrame, dim: int = DIMENSION, label_last: bool = False, on_error: str = "drop"
+) -> DataFrame:
+    """CSV lines as signals, with a choice of what to do with bad lines.
+
+    ``on_error``: ``drop`` leaves bad lines out (see ``csv_line_quarantine``
+    for them), ``fail`` raises on the first bad line found, ``keep`` keeps
+    every line with its ``reason`` (NULL signal where invalid). With
+    ``label_last`` the last field becomes an integer ``label`` and the signal
+    keeps the first ``dim - 1`` values.
+    """
+    if on_error not in ("drop", "fail", "keep"):
+        raise ValueError(f"unknown on_error {on_error!r}; use 'drop', 'fail' or 'keep'")
+    parsed = parse_lines(lines, dim)
+    if on_error == "fail":
+        bad = parsed.where(F.col("reason").isNotNull()).select("line_id", "reason").limit(1).collect()
+        if bad:
+            raise ValueError(f"line {bad[0]['line_id']} is invalid: {bad[0]['reason']}")
+    if on_error != "keep":
+        parsed = parsed.where(F.col("reason").isNull())
+    cols = [F.col("line_id").alias("signal_id"), "file_name", "line_no"]
+    if label_last:
+        cols += [
+            F.slice("values", 1, dim - 1).alias("signal"),
+            whole_label(F.element_at("values", -1)).alias("label"),
+        ]
+    else:
+        cols.append(F.col("values").alias("signal"))
+    if on_error == "keep":
+        cols.append("reason")
+    return parsed.select(*cols)

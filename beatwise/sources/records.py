@@ -158,6 +158,37 @@ def message_decode(records: DataFrame, dim: int = DIMENSION) -> DataFrame:
     return dedupe_records(rows).where(F.col("reason").isNull()).drop("reason")
 
 
+def message_signals(records: DataFrame, dim: int = DIMENSION, on_error: str = "drop") -> DataFrame:
+    """Decoded signals with a choice of what to do with bad records.
+
+    ``on_error``: ``drop`` leaves bad records out (see ``message_quarantine``),
+    ``fail`` raises on the first bad record found, ``keep`` keeps every record
+    with its ``reason`` (NULL signal where invalid). Each record once.
+    """
+    if on_error not in ("drop", "fail", "keep"):
+        raise ValueError(f"unknown on_error {on_error!r}; use 'drop', 'fail' or 'keep'")
+    rows = dedupe_records(
+        decode_messages(records, dim).select(
+            *RECORD_ID,
+            key_text(F.col("key")).alias("key"),
+            "msg_time",
+            F.col("timestamp").alias("record_time"),
+            "reason",
+            "signal",
+        )
+    )
+    if on_error == "fail":
+        bad = rows.where(F.col("reason").isNotNull()).limit(1).collect()
+        if bad:
+            r = bad[0]
+            raise ValueError(
+                f"record {r['topic']}/{r['partition']}/{r['offset']} is invalid: {r['reason']}"
+            )
+    if on_error == "keep":
+        return rows
+    return rows.where(F.col("reason").isNull()).drop("reason")
+
+
 def message_quarantine(records: DataFrame, dim: int = DIMENSION) -> DataFrame:
     """Rejected records with the first reason each fails, each record once.
 

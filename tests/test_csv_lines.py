@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from beatwise.sources import csv_lines
@@ -63,3 +64,28 @@ def test_odd_lines_are_each_valid_or_rejected_once(spark, odd_tables):
     bad = csv_lines.csv_line_quarantine(lines).select("line_id")
     both = valid.unionByName(bad)
     assert both.count() == lines.count() == both.distinct().count()
+
+
+def test_ingest_files_then_scan(spark, tmp_path):
+    # Beat files made up for the test: a CR line ending, an empty line, a bad field.
+    (tmp_path / "normal").mkdir()
+    (tmp_path / "normal" / "s1.csv").write_bytes(b"1,2\r\n\n3,x\n")
+    (tmp_path / "abnormal").mkdir()
+    (tmp_path / "abnormal" / "s2.csv").write_bytes(b"5, 6e0")
+    lines = csv_lines.ingest_beat_files(spark, str(tmp_path))
+    got = {(r["file_name"], r["line_no"]): r["line"] for r in lines.collect()}
+    assert got == {
+        ("normal/s1.csv", 1): "1,2\r",
+        ("normal/s1.csv", 2): "",
+        ("normal/s1.csv", 3): "3,x",
+        ("abnormal/s2.csv", 1): "5, 6e0",
+    }
+    assert lines.select("line_id").distinct().count() == 4
+    signals = {r["file_name"]: r["signal"] for r in csv_lines.scan_signals(lines, dim=2).collect()}
+    assert signals == {"normal/s1.csv": [1.0, 2.0], "abnormal/s2.csv": [5.0, 6.0]}
+    kept = csv_lines.scan_signals(lines, dim=2, on_error="keep")
+    assert sorted(r["reason"] or "" for r in kept.collect()) == ["", "", "empty", "not_a_number"]
+    with pytest.raises(ValueError):
+        csv_lines.scan_signals(lines, dim=2, on_error="fail")
+    labelled = csv_lines.scan_signals(lines, dim=2, label_last=True).collect()
+    assert sorted((r["signal"], r["label"]) for r in labelled) == [([1.0], 2), ([5.0], 6)]

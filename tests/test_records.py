@@ -142,3 +142,14 @@ def test_encode_then_decode_is_the_identity(spark):
     back = {r["offset"]: r["signal"] for r in rec.decode_messages(as_records, dim=5).collect()}
     original = {r["signal_id"]: r["signal"] for r in signals.collect()}
     assert back == original
+
+
+def test_message_signals_error_modes(spark):
+    import pytest
+
+    frame = records_frame(spark, ['{"signal_values": [1, 2]}', "{bad", '{"signal_values": [1, 2]}'])
+    assert rec.message_signals(frame, dim=2).count() == 2
+    kept = {r["offset"]: r["reason"] for r in rec.message_signals(frame, dim=2, on_error="keep").collect()}
+    assert kept == {0: None, 1: "bad_json", 2: None}
+    with pytest.raises(ValueError):
+        rec.message_signals(frame, dim=2, on_error="fail")
