@@ -1,0 +1 @@
+"""Scoring, batch and online k-means, diagnostic tables and settings checks."""

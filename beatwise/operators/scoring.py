@@ -27,7 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from beatwise.functions.kernels import nearest, signal_matrix
-from beatwise.functions.vectors import correlation_distance, residual, squared_distance
+from beatwise.functions.vectors import (
+    array_mean,
+    correlation_distance,
+    residual,
+    squared_distance,
+)
 from beatwise.sources.models import Centres, bounded_model, collect_model
 
 DEFAULT_THRESHOLD = 2.0
@@ -160,9 +165,8 @@ def residual_score(matched: DataFrame) -> DataFrame:
 
 def mean_residual(matched: DataFrame) -> DataFrame:
     """``mean_residual``: the signed mean of centre minus signal."""
-    r = residual(F.col("center"), F.col("signal"))
     return matched.withColumn(
-        "mean_residual", F.aggregate(r, F.lit(0.0), lambda a, v: a + v) / F.size(r)
+        "mean_residual", array_mean(residual(F.col("center"), F.col("signal")))
     )
 
 

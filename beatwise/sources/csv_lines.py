@@ -140,10 +140,6 @@ def csv_label_split(lines: DataFrame, dim: int = DIMENSION) -> DataFrame:
     )
 
 
-def read_beat_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def training_lines(lines: DataFrame, prefix: str = "normal/") -> DataFrame:
     """Lines of the files whose name starts with ``prefix``.
 

@@ -1,0 +1 @@
+"""Structured Streaming jobs: detection, aggregates, verdict upserts, online training."""
