@@ -190,10 +190,12 @@ def anomaly_episodes(
     length joins). Normal records do not break an episode.
 
     Built in two phases so that a key holding a large share of the records is
-    spread over many tasks: episodes are first formed inside each
-    (key, time slice of ``split_seconds``), then adjacent partial episodes of
-    a key are merged with the same gap rule. The second phase sees one row per
-    partial episode, not per record.
+    spread over many tasks. Episodes are first formed inside each (key, time
+    slice of ``split_seconds``). An episode strictly inside its slice is
+    already final: the slice's first and last episodes lie between it and
+    any other slice. Only those first and last episodes can join across a
+    slice boundary, so the second phase merges two rows per slice, and its
+    work per key is bounded by the time the key spans, not by its records.
     """
     gap_us = gap_seconds * 1_000_000
     rows = flagged.where(F.col("is_anomaly") & F.col("key").isNotNull()).select(
@@ -203,10 +205,22 @@ def anomaly_episodes(
     )
     rows = rows.withColumn("slice", F.floor(F.col("t") / F.lit(split_seconds * 1_000_000)))
     part = _episodes(rows, ["key", "slice"], gap_us, "t", "t", "distance", 1)
+    in_slice = Window.partitionBy("key", "slice")
+    part = part.withColumn(
+        "_edge",
+        (F.col("start") == F.min("start").over(in_slice)) | (F.col("end") == F.max("end").over(in_slice)),
+    )
+    interior = part.where(~F.col("_edge")).drop("_edge", "slice")
     merged = _episodes(
-        part, ["key"], gap_us, "start", "end", "max_distance", "n_anomalies"
+        part.where(F.col("_edge")).drop("_edge"),
+        ["key"],
+        gap_us,
+        "start",
+        "end",
+        "max_distance",
+        "n_anomalies",
     )
-    return merged.select(
+    return merged.unionByName(interior).select(
         "key",
         F.timestamp_micros("start").alias("episode_start"),
         F.timestamp_micros("end").alias("episode_end"),
