@@ -102,26 +102,26 @@ def structured_stream_console(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_verdict_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Running counts of rejected, normal and anomalous scoring-topic records."""
-    table = aggregates.run_aggregate(
+    return aggregates.run_aggregate(
         spark,
         _topic_path(tables),
         inputs.model(spark, tables),
         job_dir(spark, "verdict-counts"),
         aggregates.verdict_counts,
+        ["outcome"],
     )
-    return spark.read.parquet(table)
 
 
 def anomalies_per_minute(spark: SparkSession, tables: str) -> DataFrame:
     """Scored beats and anomalies per minute of send time, late ones included."""
-    table = aggregates.run_aggregate(
+    return aggregates.run_aggregate(
         spark,
         _topic_path(tables),
         inputs.model(spark, tables),
         job_dir(spark, "per-minute"),
         aggregates.per_minute,
+        ["window_start"],
     )
-    return spark.read.parquet(table)
 
 
 def verdict_merge(spark: SparkSession, tables: str) -> DataFrame:

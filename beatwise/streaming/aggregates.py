@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from beatwise.operators.scoring import DEFAULT_THRESHOLD
 from beatwise.sources.models import Centres, collect_model
@@ -13,10 +14,6 @@ from beatwise.streaming.runner import run_batches
 from beatwise.streaming.source import dedupe_stream, stream_source
 
 
-def _replace_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
-
-
 def verdict_counts(scored: DataFrame) -> DataFrame:
     """Running counts per outcome (``rejected``, ``normal``, ``anomalies``)."""
     return scored.groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
@@ -41,31 +38,52 @@ def run_aggregate(
     model: DataFrame | Centres,
     out_dir: str,
     aggregate,
+    keys: list[str],
     topic: str = "ekg-stream",
     threshold: float = DEFAULT_THRESHOLD,
     max_files_per_trigger: int | None = None,
     stop_after_batches: int | None = None,
-) -> str:
-    """Run a streaming aggregate to the end of the data; returns its table path.
-
-    The aggregate's state lives in the query checkpoint. After each
-    micro-batch the complete result replaces the table, so the table always
-    holds the counts over everything processed so far.
+) -> DataFrame:
+    """Run a streaming aggregate over a topic; returns its current result.
+
+    The aggregate's state lives in the query checkpoint. The stream runs in
+    update mode: each micro-batch writes only the groups it changed, with
+    their new totals, to a change log partitioned by ``batch_id`` (a replayed
+    batch rewrites its own partition). The result is each group's row from
+    its latest batch, so writing costs what changed, not the whole table.
     """
     centres = model if isinstance(model, Centres) else collect_model(model)
     records = stream_source(spark, topic, source, max_files_per_trigger=max_files_per_trigger)
     counted = aggregate(dedupe_scored(score_records(records, centres, threshold)))
-    table = f"{out_dir}/result"
-    writer = (
-        counted.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, _: _replace_table(df, table))
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
+    log = f"{out_dir}/changes"
+    schema = T.StructType(counted.schema.fields + [T.StructField("batch_id", T.LongType())])
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        (
+            df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(log)
+        )
+
+    run_batches(
+        counted,
+        write,
+        f"{out_dir}/_checkpoint",
+        stop_after_batches=stop_after_batches,
+        output_mode="update",
+    )
+    return latest_per_key(spark.read.schema(schema).parquet(log), keys)
+
+
+def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """Each group's values from the latest batch that changed it."""
+    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
+    latest = F.max_by(F.struct(*values), F.col("batch_id"))
+    return changes.groupBy(*keys).agg(latest.alias("v")).select(
+        *keys, *[F.col(f"v.{c}").alias(c) for c in values]
     )
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return table
 
 
 def console_stream(

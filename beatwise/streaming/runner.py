@@ -16,6 +16,7 @@ def run_batches(
     duration_seconds: float | None = None,
     interval_seconds: float = 1.0,
     timeout_seconds: float = 3600.0,
+    output_mode: str = "append",
 ) -> int:
     """Run ``process`` on every micro-batch, with offsets kept in ``checkpoint``.
 
@@ -25,7 +26,8 @@ def run_batches(
     completed in this run, or the time is up. A batch already under way then
     is cut short without being committed; a restart with the same checkpoint
     runs it again, so every sink must rewrite a replayed batch in place.
-    Returns the number of batches this run completed.
+    ``output_mode`` is the stream's output mode (``update`` for running
+    aggregates). Returns the number of batches this run completed.
     """
     done = {"n": 0, "last": -1}
 
@@ -34,7 +36,11 @@ def run_batches(
         done["n"] += 1
         done["last"] = batch_id
 
-    writer = stream.writeStream.foreachBatch(counted).option("checkpointLocation", checkpoint)
+    writer = (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(counted)
+        .option("checkpointLocation", checkpoint)
+    )
     if stop_after_batches is None and duration_seconds is None:
         query = writer.trigger(availableNow=True).start()
         if not query.awaitTermination(timeout_seconds):

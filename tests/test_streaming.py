@@ -91,18 +91,20 @@ def test_merge_leaves_one_row_per_record(spark, tables, batch_verdicts):
 def test_streaming_counts_equal_batch_counts(spark, tables):
     model = inputs.model(spark, tables)
     source = f"{tables}/ekg_records.parquet"
-    table = aggregates.run_aggregate(
-        spark, source, model, scratch(spark, "counts"), aggregates.verdict_counts
+    result = aggregates.run_aggregate(
+        spark, source, model, scratch(spark, "counts"), aggregates.verdict_counts, ["outcome"]
     )
-    counts = {r["outcome"]: r["n"] for r in spark.read.parquet(table).collect()}
+    counts = {r["outcome"]: r["n"] for r in result.collect()}
     scored = inputs.scored_topic(spark, tables)
     distinct = inputs.records(spark, tables).where(F.col("topic") == "ekg-stream").select(*RECORD_ID).distinct().count()
     assert sum(counts.values()) == distinct
     assert counts["anomalies"] == scored.where("is_anomaly").count()
     assert counts["normal"] == scored.where("NOT is_anomaly").count()
 
-    table = aggregates.run_aggregate(spark, source, model, scratch(spark, "minute"), aggregates.per_minute)
-    stream = {(r["window_start"], r["n_scored"], r["n_anomalies"]) for r in spark.read.parquet(table).collect()}
+    result = aggregates.run_aggregate(
+        spark, source, model, scratch(spark, "minute"), aggregates.per_minute, ["window_start"]
+    )
+    stream = {(r["window_start"], r["n_scored"], r["n_anomalies"]) for r in result.collect()}
     batch = {
         (r["m"], r["n"], r["a"])
         for r in scored.where(F.col("msg_time").isNotNull())
@@ -113,6 +115,29 @@ def test_streaming_counts_equal_batch_counts(spark, tables):
     assert stream == batch
 
 
+def test_running_counts_survive_a_stop_and_restart(spark, tables):
+    source = sliced_topic(spark, tables)
+    model = inputs.model(spark, tables)
+    out = scratch(spark, "counts-resume")
+    first = aggregates.run_aggregate(
+        spark, source, model, out, aggregates.per_minute, ["window_start"],
+        max_files_per_trigger=1, stop_after_batches=1,
+    ).count()
+    full = aggregates.run_aggregate(
+        spark, source, model, out, aggregates.per_minute, ["window_start"],
+        max_files_per_trigger=1,
+    )
+    batch = (
+        inputs.scored_topic(spark, tables)
+        .where(F.col("msg_time").isNotNull())
+        .groupBy(F.date_trunc("minute", "msg_time").alias("window_start"))
+        .agg(F.count(F.lit(1)).alias("n_scored"), F.count_if("is_anomaly").alias("n_anomalies"))
+    )
+    assert 0 < first < full.count()
+    assert full.exceptAll(batch.select(*full.columns)).count() == 0
+    assert batch.count() == full.count()
+
+
 def test_console_rows_equal_batch_parse(spark, tables):
     table = aggregates.console_stream(
         spark, f"{tables}/ekg_records.parquet", scratch(spark, "console")
