@@ -11,6 +11,8 @@ State folder layout:
 - ``init``: the start model;
 - ``staged/batch_id=N``: the decoded signals of Spark micro-batch N, with
   their time bucket (a replayed micro-batch overwrites its own partition);
+- ``staged_ranges/batch_id=N``: the latest bucket of micro-batch N, so a fold
+  reads only the batches that hold buckets not yet folded;
 - ``models/run_start=R``: model versions, one row per (version, centre):
   version V is the model after the V-th time bucket, with that bucket and
   its signal count. A fold writes its versions as one run named by its first
@@ -109,10 +111,27 @@ class OnlineTrainer:
     def models_path(self) -> str:
         return f"{self.state}/models"
 
-    def _exists(self, path: str) -> bool:
+    @property
+    def ranges_path(self) -> str:
+        return f"{self.state}/staged_ranges"
+
+    def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+        return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _exists(self, path: str) -> bool:
+        hpath, fs = self._fs(path)
+        return fs.exists(hpath)
+
+    def _partition_values(self, path: str, column: str) -> list[int]:
+        """Values of a partition column, from one folder listing."""
+        hpath, fs = self._fs(path)
+        if not fs.exists(hpath):
+            return []
+        prefix = f"{column}="
+        names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+        return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
 
     def _write_model(self, model: Centres, version: int, bucket, n: int, path: str) -> None:
         rows = [
@@ -134,22 +153,51 @@ class OnlineTrainer:
         return self.spark.read.schema(STORED_VERSION_SCHEMA).parquet(self.models_path)
 
     def stage(self, signals: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch's signals; a replay overwrites the same batch."""
+        """Store one micro-batch's signals; a replay overwrites the same batch.
+
+        The batch's range of buckets is stored beside it (one row), so a later
+        fold reads only the batches that can hold buckets not yet folded.
+        """
+        tagged = signals.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
         (
-            signals.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-            .write.mode("overwrite")
+            tagged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(self.staged_path)
         )
+        written = self.spark.read.schema(STAGED_SCHEMA).parquet(
+            f"{self.staged_path}/batch_id={int(batch_id)}"
+        )
+        (
+            written.agg(F.max("bucket").alias("max_bucket"))
+            .withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(self.ranges_path)
+        )
+
+    def _pending_batches(self, last_bucket: int | None) -> list[int]:
+        """Staged batches holding a bucket after ``last_bucket``."""
+        if not self._exists(self.ranges_path):
+            return []
+        ranges = self.spark.read.schema("max_bucket bigint, batch_id bigint").parquet(
+            self.ranges_path
+        )
+        if last_bucket is not None:
+            ranges = ranges.where(F.col("max_bucket") > F.lit(last_bucket))
+        return sorted(r[0] for r in ranges.select("batch_id").collect())
 
     def latest(self) -> tuple[int, int | None, Centres]:
         """The newest complete version: (version, bucket, model)."""
-        if self._exists(self.models_path):
-            versions = self.versions()
-            top = versions.agg(F.max("version")).first()[0]
+        runs = self._partition_values(self.models_path, "run_start")
+        if runs:
+            newest = self.spark.read.schema(STORED_VERSION_SCHEMA).parquet(
+                f"{self.models_path}/run_start={runs[-1]}"
+            )
+            top = newest.agg(F.max("version")).first()[0]
             if top is not None:
-                rows = versions.where(F.col("version") == top)
+                rows = newest.where(F.col("version") == top)
                 bucket = rows.agg(F.max("bucket")).first()[0]
                 return int(top), int(bucket), collect_model(rows)
         return 0, None, collect_model(self.spark.read.parquet(self.init_path))
@@ -161,11 +209,13 @@ class OnlineTrainer:
         will arrive for it.
         """
         version, last_bucket, model = self.latest()
-        if not self._exists(self.staged_path):
+        batches = self._pending_batches(last_bucket)
+        if not batches:
             return version
         staged = (
             self.spark.read.schema(STAGED_SCHEMA)
-            .parquet(self.staged_path)
+            .option("basePath", self.staged_path)
+            .parquet(*[f"{self.staged_path}/batch_id={b}" for b in batches])
             .select("bucket", "signal")
         )
         if last_bucket is not None:
