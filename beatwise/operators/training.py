@@ -164,7 +164,7 @@ def kmeans_fits(
     max_iter: int = 100,
     tol: float = 1e-4,
     seed: int = 0,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> dict[int, Centres]:
     """Fit one k-means model per k with ``pyspark.ml`` (k-means|| start).
 

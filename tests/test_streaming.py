@@ -148,3 +148,19 @@ def test_console_rows_equal_batch_parse(spark, tables):
     )
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
+
+
+def test_file_topic_has_the_columns_of_a_topic_read(spark, tables):
+    from beatwise.streaming.source import RECORD_SCHEMA, stream_source
+
+    assert RECORD_SCHEMA.fieldNames() == [
+        "key", "value", "topic", "partition", "offset", "timestamp", "timestamp_type"
+    ]
+    stream = stream_source(spark, "ekg-stream", f"{tables}/ekg_records.parquet")
+    assert stream.isStreaming and stream.columns == RECORD_SCHEMA.fieldNames()
+    # The Kafka connector is not on this classpath: the reader is built with
+    # the subscription options and fails only when the source is resolved.
+    with pytest.raises(Exception, match="(?i)kafka"):
+        stream_source(spark, "ekg-stream", fmt="kafka", **{"kafka.bootstrap.servers": "localhost:9092"})
+    with pytest.raises(ValueError):
+        stream_source(spark, "ekg-stream", fmt="socket")
