@@ -169,17 +169,28 @@ def detect_stream(
     max_files_per_trigger: int | None = None,
     stop_after_batches: int | None = None,
     horizon: str = DEFAULT_DEDUPE_HORIZON,
+    batch_seconds: float = 1.0,
+    run_seconds: float | None = None,
+    **source_options: str,
 ) -> DetectionOutput:
-    """Score a topic against a frozen model until the available data is done.
+    """Score a topic against a frozen model.
 
-    ``source`` is a file topic path (or Kafka options via ``fmt='kafka'``).
+    ``source`` is a file topic path, or ignored with ``fmt='kafka'`` (pass the
+    Kafka options, e.g. ``kafka.bootstrap.servers``, as keywords). By default
+    the job scores the data available now and stops; with ``run_seconds`` it
+    runs live, triggering every ``batch_seconds``, and stops after that time.
     Results land below ``out_dir``; a second call with the same ``out_dir``
     resumes from the checkpoint.
     """
     centres = model if isinstance(model, Centres) else collect_model(model)
     out = DetectionOutput(out_dir)
     records = stream_source(
-        spark, topic, source, fmt=fmt, max_files_per_trigger=max_files_per_trigger
+        spark,
+        topic,
+        source,
+        fmt=fmt,
+        max_files_per_trigger=max_files_per_trigger,
+        **source_options,
     )
     scored = dedupe_scored(score_records(records, centres, threshold), horizon)
     run_batches(
@@ -187,6 +198,8 @@ def detect_stream(
         lambda df, batch_id: write_detection_batch(df, batch_id, out, preview_rows),
         out.checkpoint,
         stop_after_batches=stop_after_batches,
+        duration_seconds=run_seconds,
+        interval_seconds=batch_seconds,
     )
     return out
 

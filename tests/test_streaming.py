@@ -164,3 +164,12 @@ def test_file_topic_has_the_columns_of_a_topic_read(spark, tables):
         stream_source(spark, "ekg-stream", fmt="kafka", **{"kafka.bootstrap.servers": "localhost:9092"})
     with pytest.raises(ValueError):
         stream_source(spark, "ekg-stream", fmt="socket")
+
+
+def test_live_detection_runs_for_a_while_then_resumes(spark, tables, batch_verdicts):
+    root = scratch(spark, "live")
+    model = inputs.model(spark, tables)
+    source = f"{tables}/ekg_records.parquet"
+    detect.detect_stream(spark, source, model, root, batch_seconds=0.5, run_seconds=3)
+    out = detect.detect_stream(spark, source, model, root)
+    assert verdict_set(detect.read_verdicts(spark, out)) == batch_verdicts
