@@ -83,6 +83,9 @@ scored AS (
 )
 """
 
+# The same scoring against 'frozen_b'.
+SCORED_TOPIC_FROZEN_B = SCORED_TOPIC.replace("'frozen_a'", "'frozen_b'")
+
 # Every CSV line classified; valid lines carry their values.
 PARSED_LINES = rf"""
 WITH t AS (
@@ -426,6 +429,64 @@ FROM checked
 """
 
 
+STREAM_SOURCE_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset")
+    topic, "partition", "offset", decode("key") AS "key", "value", "timestamp"::TIMESTAMP AS "timestamp"
+FROM ekg_records WHERE topic = 'ekg-stream'
+"""
+
+DETECT_STREAM_SQL = SCORED_TOPIC + """
+SELECT topic, "partition", "offset", msg_time, cluster_id, distance, is_anomaly,
+    CASE WHEN is_anomaly THEN 'anomalies' ELSE 'normal' END AS verdict
+FROM scored
+"""
+
+STREAM_DETECT_SQL = SCORED_TOPIC_FROZEN_B + """
+SELECT topic, "partition", "offset", "key", record_time, cluster_id, distance, is_anomaly
+FROM scored
+"""
+
+VERDICT_SINK_SQL = SCORED_TOPIC + """
+SELECT topic, "partition", "offset", CASE WHEN is_anomaly THEN 'anomalies' ELSE 'normal' END AS verdict,
+    cluster_id, distance, is_anomaly, signal, center
+FROM scored
+"""
+
+STREAM_VERDICT_COUNTS_SQL = SCORED_TOPIC + """
+SELECT outcome, count(*) AS n FROM (
+    SELECT CASE WHEN is_anomaly THEN 'anomalies' ELSE 'normal' END AS outcome FROM scored
+    UNION ALL
+    SELECT 'rejected' FROM classified WHERE topic = 'ekg-stream' AND reason IS NOT NULL
+) GROUP BY outcome
+"""
+
+ANOMALIES_PER_MINUTE_SQL = SCORED_TOPIC + """
+SELECT date_trunc('minute', msg_time) AS window_start, count(*) AS n_scored,
+    count(*) FILTER (WHERE is_anomaly) AS n_anomalies
+FROM scored WHERE msg_time IS NOT NULL GROUP BY ALL
+"""
+
+SIGNAL_LENGTHS_SQL = DECODED_MESSAGES + """
+SELECT topic, CAST(len(els) AS INTEGER) AS n_values, count(*) AS n FROM classified GROUP BY ALL
+"""
+
+# Lenient parse: numbers (quoted or not) read, null elements kept, NaN and
+# Infinity tokens read as such; NULL when any element is other text.
+STRUCTURED_STREAM_CONSOLE_SQL = DECODED_MESSAGES + rf"""
+SELECT topic, "partition", "offset",
+    CASE WHEN json_type(m, '$.timestamp') = 'VARCHAR' THEN json_extract_string(m, '$.timestamp') END
+        AS "timestamp",
+    CASE WHEN list_bool_and(list_transform(els, lambda e:
+            json_type(e) IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'NULL')
+            OR (json_type(e) = 'VARCHAR'
+                AND regexp_full_match(json_extract_string(e, '$'), '{DECIMAL}'))))
+         THEN list_transform(els, lambda e: TRY_CAST(json_extract_string(e, '$') AS DOUBLE))
+    END AS signal_values,
+    CAST(len(els) AS INTEGER) AS n_values
+FROM classified WHERE topic = 'ekg-stream'
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL keyed by query name."""
     return {
@@ -461,4 +522,13 @@ def reference_sql() -> dict[str, str]:
         "center_profiles": CENTER_PROFILES_SQL,
         "model_drift": MODEL_DRIFT_SQL,
         "run_config_check": RUN_CONFIG_CHECK_SQL,
+        "stream_source": STREAM_SOURCE_SQL,
+        "detect_stream": DETECT_STREAM_SQL,
+        "stream_detect": STREAM_DETECT_SQL,
+        "verdict_merge": ANOMALY_FLAG_SQL,
+        "verdict_sink": VERDICT_SINK_SQL,
+        "stream_verdict_counts": STREAM_VERDICT_COUNTS_SQL,
+        "anomalies_per_minute": ANOMALIES_PER_MINUTE_SQL,
+        "signal_lengths": SIGNAL_LENGTHS_SQL,
+        "structured_stream_console": STRUCTURED_STREAM_CONSOLE_SQL,
     }

@@ -16,6 +16,8 @@ MODULES = [queries, training_jobs, publishing, streaming_jobs]
 
 
 def job(name):
+    if name == "stream_source":
+        return streaming_jobs.stream_source_rows
     for module in MODULES:
         if hasattr(module, name):
             return getattr(module, name)
