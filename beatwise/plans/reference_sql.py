@@ -202,6 +202,66 @@ best AS (
 SELECT label, distance > 2.0 AS is_anomaly, count(*) AS n FROM best GROUP BY ALL
 """
 
+LABEL_LEAK_EFFECT_SQL = PARSED_LINES + """,
+model AS (
+    SELECT cluster_id, center FROM centre_sets
+    WHERE model_name = 'frozen_a' AND center IS NOT NULL
+),
+best AS (
+    SELECT s.signal_id,
+        any_value(CASE WHEN s.signal[188] = floor(s.signal[188])
+                       THEN CAST(s.signal[188] AS INTEGER) END) AS label,
+        min(list_distance(s.signal, m.center)) AS d_with,
+        min(list_distance(s.signal[1:187], m.center[1:187])) AS d_without
+    FROM signals s CROSS JOIN model m GROUP BY s.signal_id
+)
+SELECT label, count(*) AS n,
+    count(*) FILTER (WHERE d_with > 2.0) AS n_anomalies_with,
+    count(*) FILTER (WHERE d_without > 2.0) AS n_anomalies_without,
+    avg(d_with) AS mean_distance_with, avg(d_without) AS mean_distance_without
+FROM best GROUP BY label
+"""
+
+# One Lloyd step from centres c{i} to c{i+1}: every training beat goes to its
+# nearest centre (ties to the lowest id); a centre becomes the mean of its
+# members, position by position, or keeps its value without members.
+_LLOYD_STEP = """,
+a{i} AS (
+    SELECT t.signal_id, t.signal, arg_min(c.cluster_id, (list_distance(t.signal, c.center), c.cluster_id)) AS cluster_id
+    FROM train t CROSS JOIN c{i} c GROUP BY t.signal_id, t.signal
+),
+m{i} AS (
+    SELECT cluster_id, p, avg(v) AS v FROM (
+        SELECT cluster_id, generate_subscripts(signal, 1) AS p, unnest(signal) AS v FROM a{i}
+    ) GROUP BY cluster_id, p
+),
+c{j} AS (
+    SELECT c.cluster_id,
+        coalesce((SELECT list(v ORDER BY p) FROM m{i} WHERE m{i}.cluster_id = c.cluster_id), c.center) AS center
+    FROM c{i} c
+)"""
+
+KMEANS_FIT_FROM_CENTRES_SQL = (
+    PARSED_LINES
+    + """,
+train AS (SELECT signal_id, signal FROM signals WHERE file_name LIKE 'normal/%'),
+c0 AS (
+    SELECT cluster_id, center FROM centre_sets
+    WHERE model_name = 'frozen_a' AND center IS NOT NULL
+)"""
+    + "".join(_LLOYD_STEP.format(i=i, j=i + 1) for i in range(3))
+    + """,
+final AS (
+    SELECT t.signal_id, min(list_distance(t.signal, c.center)) AS d
+    FROM train t CROSS JOIN c3 c GROUP BY t.signal_id
+)
+SELECT c.cluster_id, c.center,
+    (SELECT count(*) FROM a2 WHERE a2.cluster_id = c.cluster_id) AS size,
+    (SELECT sum(d * d) FROM final) AS cost
+FROM c3 c
+"""
+)
+
 MESSAGE_DECODE_SQL = DECODED_MESSAGES + """
 SELECT topic, "partition", "offset", "key", msg_time, record_time, signal FROM valid
 """
@@ -499,6 +559,8 @@ def reference_sql() -> dict[str, str]:
         "signal_series": SIGNAL_SERIES_SQL,
         "kmeans_cost": KMEANS_COST_SQL,
         "detection_confusion": DETECTION_CONFUSION_SQL,
+        "label_leak_effect": LABEL_LEAK_EFFECT_SQL,
+        "kmeans_fit_from_centres": KMEANS_FIT_FROM_CENTRES_SQL,
         "message_decode": MESSAGE_DECODE_SQL,
         "message_quarantine": MESSAGE_QUARANTINE_SQL,
         "record_dedupe": RECORD_DEDUPE_SQL,

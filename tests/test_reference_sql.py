@@ -3,7 +3,6 @@
 import datetime as dt
 import decimal
 import math
-from collections import Counter
 
 import duckdb
 import pytest
@@ -28,7 +27,7 @@ def norm(value):
     if isinstance(value, decimal.Decimal):
         value = float(value)
     if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6) + 0.0
+        return None if math.isnan(value) else value + 0.0
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
@@ -63,10 +62,33 @@ def test_job_matches_reference_sql(spark, folder, duck, name):
     tables = folder
     cursor = duck.execute(reference_sql()[name])
     columns = [d[0] for d in cursor.description]
-    expected = Counter(tuple(norm(v) for v in row) for row in cursor.fetchall())
+    expected = sorted((tuple(norm(v) for v in row) for row in cursor.fetchall()), key=sort_key)
     df = job(name)(spark, tables)
     assert df.columns == columns
-    got = Counter(tuple(norm(r[c]) for c in columns) for r in df.collect())
-    assert sum(expected.values()) > 0
-    missing, extra = expected - got, got - expected
-    assert not missing and not extra, (list(missing)[:3], list(extra)[:3])
+    got = sorted((tuple(norm(r[c]) for c in columns) for r in df.collect()), key=sort_key)
+    assert expected
+    assert len(got) == len(expected)
+    for g, e in zip(got, expected):
+        assert close(g, e), (g, e)
+
+
+def sort_key(row):
+    """Order rows by their values, floats coarsened so tiny differences keep the order."""
+    return tuple(coarse(v) for v in row)
+
+
+def coarse(value):
+    if isinstance(value, float):
+        return (1, round(value, 4))
+    if isinstance(value, tuple):
+        return (2, tuple(coarse(v) for v in value))
+    return (0, "") if value is None else (1, value) if isinstance(value, (int, bool)) else (3, str(value))
+
+
+def close(a, b):
+    """Equal, with doubles allowed to differ in the last digits of summation order."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
