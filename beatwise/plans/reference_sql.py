@@ -262,6 +262,105 @@ FROM c3 c
 """
 )
 
+# The same step for several start models at once, keyed by k.
+_LLOYD_STEP_BY_K = """,
+a{i} AS (
+    SELECT c.k, t.signal_id, t.signal,
+        arg_min(c.cluster_id, (list_distance(t.signal, c.center), c.cluster_id)) AS cluster_id
+    FROM train t CROSS JOIN c{i} c GROUP BY c.k, t.signal_id, t.signal
+),
+m{i} AS (
+    SELECT k, cluster_id, p, avg(v) AS v FROM (
+        SELECT k, cluster_id, generate_subscripts(signal, 1) AS p, unnest(signal) AS v FROM a{i}
+    ) GROUP BY k, cluster_id, p
+),
+c{j} AS (
+    SELECT c.k, c.cluster_id,
+        coalesce((SELECT list(v ORDER BY p) FROM m{i}
+                  WHERE m{i}.k = c.k AND m{i}.cluster_id = c.cluster_id), c.center) AS center
+    FROM c{i} c
+)"""
+
+# k from 5 to 9, each started at the first k training beats by id.
+K_SWEEP_FIXED_INIT_SQL = (
+    PARSED_LINES
+    + """,
+train AS (SELECT signal_id, signal FROM signals WHERE file_name LIKE 'normal/%'),
+firsts AS (
+    SELECT signal, CAST(row_number() OVER (ORDER BY signal_id) - 1 AS INTEGER) AS cluster_id
+    FROM train QUALIFY cluster_id < 9
+),
+c0 AS (
+    SELECT k, cluster_id, signal AS center
+    FROM range(5, 10) r(k) JOIN firsts ON firsts.cluster_id < r.k
+)"""
+    + "".join(_LLOYD_STEP_BY_K.format(i=i, j=i + 1) for i in range(3))
+    + """,
+costs AS (
+    SELECT k, sum(d * d) AS cost FROM (
+        SELECT c.k, t.signal_id, min(list_distance(t.signal, c.center)) AS d
+        FROM train t CROSS JOIN c3 c GROUP BY c.k, t.signal_id
+    ) GROUP BY k
+)
+SELECT CAST(k AS INTEGER) AS k, cost,
+    CASE WHEN lag(cost) OVER (ORDER BY k) IS NULL THEN 0.0
+         WHEN lag(cost) OVER (ORDER BY k) = 0 THEN NULL
+         ELSE cost / lag(cost) OVER (ORDER BY k) END AS cost_ratio
+FROM costs
+"""
+)
+
+# One batch (every valid normal-topic beat) folded into 'warm_start' with
+# decay 1, then the split of the heaviest centre if the lightest weight fell
+# below 1e-8 of it.
+ONLINE_KMEANS_UPDATE_SQL = DECODED_MESSAGES + """,
+model AS (
+    SELECT cluster_id, center, weight FROM centre_sets
+    WHERE model_name = 'warm_start' AND center IS NOT NULL
+),
+assigned AS (
+    SELECT v.topic, v."partition", v."offset", v.signal,
+        arg_min(m.cluster_id, (list_distance(v.signal, m.center), m.cluster_id)) AS cluster_id
+    FROM valid v CROSS JOIN model m
+    WHERE v.topic = 'normal-ekg-stream'
+    GROUP BY v.topic, v."partition", v."offset", v.signal
+),
+counts AS (SELECT cluster_id, count(*) AS m FROM assigned GROUP BY cluster_id),
+position_sums AS (
+    SELECT cluster_id, p, sum(v) AS s FROM (
+        SELECT cluster_id, generate_subscripts(signal, 1) AS p, unnest(signal) AS v FROM assigned
+    ) GROUP BY cluster_id, p
+),
+sums AS (
+    SELECT c.cluster_id, c.m,
+        (SELECT list(ps.s ORDER BY ps.p) FROM position_sums ps WHERE ps.cluster_id = c.cluster_id) AS total
+    FROM counts c
+),
+updated AS (
+    SELECT o.cluster_id, 1.0 * o.weight + coalesce(s.m, 0) AS w,
+        CASE WHEN s.m > 0
+             THEN list_transform(list_zip(o.center, s.total),
+                  lambda q: (1.0 * o.weight * q[1] + q[2]) / (1.0 * o.weight + s.m))
+             ELSE o.center END AS c
+    FROM model o LEFT JOIN sums s USING (cluster_id)
+),
+ends AS (
+    SELECT arg_max(cluster_id, (w, -cluster_id)) AS heavy, arg_min(cluster_id, (w, cluster_id)) AS light,
+        max(w) AS w_max, min(w) AS w_min
+    FROM updated
+),
+heavy AS (SELECT u.c AS hc FROM updated u, ends e WHERE u.cluster_id = e.heavy)
+SELECT u.cluster_id,
+    CASE WHEN e.w_min < 1e-8 * e.w_max AND u.cluster_id = e.heavy
+              THEN list_transform(h.hc, lambda x: x + 1e-14 * greatest(abs(x), 1.0))
+         WHEN e.w_min < 1e-8 * e.w_max AND u.cluster_id = e.light
+              THEN list_transform(h.hc, lambda x: x - 1e-14 * greatest(abs(x), 1.0))
+         ELSE u.c END AS center,
+    CASE WHEN e.w_min < 1e-8 * e.w_max AND u.cluster_id IN (e.heavy, e.light)
+              THEN (e.w_max + e.w_min) / 2 ELSE u.w END AS weight
+FROM updated u, ends e, heavy h
+"""
+
 MESSAGE_DECODE_SQL = DECODED_MESSAGES + """
 SELECT topic, "partition", "offset", "key", msg_time, record_time, signal FROM valid
 """
@@ -561,6 +660,8 @@ def reference_sql() -> dict[str, str]:
         "detection_confusion": DETECTION_CONFUSION_SQL,
         "label_leak_effect": LABEL_LEAK_EFFECT_SQL,
         "kmeans_fit_from_centres": KMEANS_FIT_FROM_CENTRES_SQL,
+        "k_sweep_fixed_init": K_SWEEP_FIXED_INIT_SQL,
+        "online_kmeans_update": ONLINE_KMEANS_UPDATE_SQL,
         "message_decode": MESSAGE_DECODE_SQL,
         "message_quarantine": MESSAGE_QUARANTINE_SQL,
         "record_dedupe": RECORD_DEDUPE_SQL,
