@@ -116,8 +116,12 @@ def batch_train_model(
     """
     out_dir = out_dir or job_dir(spark, "batch-train")
     lines = csv_lines.training_lines(inputs.beat_lines(spark, tables), "normal/")
-    csv_lines.csv_line_quarantine(lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    signals = csv_lines.csv_signal_scan(lines).persist()
+    # Lines are parsed once; the quarantine and the training set both read the cache.
+    parsed = csv_lines.parse_lines(lines).persist()
+    csv_lines.rejected_lines(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    signals = csv_lines.valid_signals(parsed).persist()
+    signals.count()
+    parsed.unpersist()
     try:
         sweep = tr.k_sweep(signals, k_min, k_max, **{**FIT, "seed": seed})
         curve = tr.elbow_curve(sweep.frame(spark))

@@ -81,38 +81,40 @@ def parse_lines(lines: DataFrame, dim: int = DIMENSION, line_col: str = "line")
     )
 
 
+def valid_signals(parsed: DataFrame) -> DataFrame:
+    """The valid rows of ``parse_lines`` output as signals."""
+    return parsed.where(F.col("reason").isNull()).select(
+        F.col("line_id").alias("signal_id"),
+        "file_name",
+        "line_no",
+        F.col("values").alias("signal"),
+    )
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The rejected rows of ``parse_lines`` output with their reason."""
+    return parsed.where(F.col("reason").isNotNull()).select(
+        "line_id",
+        "file_name",
+        "line_no",
+        "reason",
+        F.col("n_fields").cast("int").alias("n_fields"),
+        "line",
+    )
+
+
 def csv_signal_scan(lines: DataFrame, dim: int = DIMENSION) -> DataFrame:
     """Valid lines as signals: ``signal_id, file_name, line_no, signal``.
 
     Every field is a sample, the last included. Copies of a line are separate
     lines and each gives a row.
     """
-    return (
-        parse_lines(lines, dim)
-        .where(F.col("reason").isNull())
-        .select(
-            F.col("line_id").alias("signal_id"),
-            "file_name",
-            "line_no",
-            F.col("values").alias("signal"),
-        )
-    )
+    return valid_signals(parse_lines(lines, dim))
 
 
 def csv_line_quarantine(lines: DataFrame, dim: int = DIMENSION) -> DataFrame:
     """Rejected lines with the first reason each fails."""
-    return (
-        parse_lines(lines, dim)
-        .where(F.col("reason").isNotNull())
-        .select(
-            "line_id",
-            "file_name",
-            "line_no",
-            "reason",
-            F.col("n_fields").cast("int").alias("n_fields"),
-            "line",
-        )
-    )
+    return rejected_lines(parse_lines(lines, dim))
 
 
 def whole_label(value: Column) -> Column:
