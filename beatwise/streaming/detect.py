@@ -220,3 +220,35 @@ def verdict_sink(flagged: DataFrame, path: str) -> None:
         .partitionBy("verdict")
         .parquet(path)
     )
+
+
+def compact_verdicts(
+    spark: SparkSession,
+    out: DetectionOutput,
+    target: str,
+    first_batch: int = 0,
+    last_batch: int | None = None,
+    rows_per_file: int = 5_000_000,
+) -> None:
+    """Rewrite the verdicts of a range of micro-batches into fewer, larger files.
+
+    A long-running detection writes small files per micro-batch. This copies
+    the verdicts of batches ``first_batch`` to ``last_batch`` (default: all)
+    to ``target``, partitioned by verdict and by the range's first batch, so
+    compacting the next range later leaves earlier ranges untouched and a
+    rerun of one range replaces only that range. Rows are clustered by their
+    record id into files of at most ``rows_per_file`` rows.
+    """
+    verdicts = read_verdicts(spark, out).where(F.col("batch_id") >= F.lit(int(first_batch)))
+    if last_batch is not None:
+        verdicts = verdicts.where(F.col("batch_id") <= F.lit(int(last_batch)))
+    (
+        verdicts.withColumn("range_start", F.lit(int(first_batch)).cast("bigint"))
+        .repartition("verdict", *RECORD_ID)
+        .sortWithinPartitions(*RECORD_ID)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", int(rows_per_file))
+        .partitionBy("verdict", "range_start")
+        .parquet(target)
+    )

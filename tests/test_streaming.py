@@ -173,3 +173,17 @@ def test_live_detection_runs_for_a_while_then_resumes(spark, tables, batch_verdi
     detect.detect_stream(spark, source, model, root, batch_seconds=0.5, run_seconds=3)
     out = detect.detect_stream(spark, source, model, root)
     assert verdict_set(detect.read_verdicts(spark, out)) == batch_verdicts
+
+
+def test_compacted_verdicts_keep_every_row(spark, tables, batch_verdicts):
+    source = sliced_topic(spark, tables)
+    out = detect.detect_stream(
+        spark, source, inputs.model(spark, tables), scratch(spark, "compact"), max_files_per_trigger=1
+    )
+    target = scratch(spark, "compacted")
+    detect.compact_verdicts(spark, out, target, 0, 1)
+    detect.compact_verdicts(spark, out, target, 2)
+    detect.compact_verdicts(spark, out, target, 2)
+    compacted = spark.read.parquet(target)
+    assert compacted.count() == len(batch_verdicts)
+    assert verdict_set(compacted) == batch_verdicts
