@@ -33,21 +33,46 @@ def signal_matrix(col: pa.Array, dim: int) -> tuple[np.ndarray, np.ndarray]:
     return matrix, ok
 
 
+# From this many centres on, candidates are found with one matrix product.
+BLAS_CENTRES = 64
+
+
 def nearest(matrix: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of the nearest centre per row and the squared distance to it.
 
-    Rows are compared with one centre at a time, so memory stays at one
-    n x dim difference matrix however many centres there are. ``argmin``
-    returns the first of equal minima, which is the lowest id when centres are
-    in ascending id order.
+    Distances are sums of squared differences, so results do not depend on
+    how rows are batched. ``argmin`` returns the first of equal minima, which
+    is the lowest id when centres are in ascending id order.
+
+    With few centres, rows are compared with one centre at a time (memory
+    stays at one n x dim difference matrix). With many, a matrix product
+    (``|x|^2 - 2 x.c + |c|^2``) finds every centre within rounding distance
+    of the minimum, and only those are compared exactly, so the answer is
+    the same as the direct comparison.
     """
     n, k = matrix.shape[0], centres.shape[0]
-    d2 = np.empty((n, k))
-    for j in range(k):
-        diff = matrix - centres[j]
-        d2[:, j] = np.einsum("ij,ij->i", diff, diff)
-    best = np.argmin(d2, axis=1) if k else np.zeros(n, dtype=np.int64)
-    return best, d2[np.arange(n), best]
+    if k == 0:
+        return np.zeros(n, dtype=np.int64), np.full(n, np.nan)
+    if k < BLAS_CENTRES:
+        d2 = np.empty((n, k))
+        for j in range(k):
+            diff = matrix - centres[j]
+            d2[:, j] = np.einsum("ij,ij->i", diff, diff)
+        best = np.argmin(d2, axis=1)
+        return best, d2[np.arange(n), best]
+    x2 = np.einsum("ij,ij->i", matrix, matrix)
+    c2 = np.einsum("ij,ij->i", centres, centres)
+    approx = x2[:, None] - 2.0 * (matrix @ centres.T) + c2[None, :]
+    low = approx.min(axis=1)
+    slack = 1e-9 * (x2 + c2.max()) + 1e-12
+    rows, cols = np.nonzero(approx <= (low + slack)[:, None])
+    diff = matrix[rows] - centres[cols]
+    exact = np.full((n, k), np.inf)
+    exact[rows, cols] = np.einsum("ij,ij->i", diff, diff)
+    nan_rows = np.isnan(low)
+    exact[nan_rows] = np.nan
+    best = np.argmin(exact, axis=1)
+    return best, exact[np.arange(n), best]
 
 
 class PartialStats:

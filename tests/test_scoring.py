@@ -108,3 +108,28 @@ def test_scores_do_not_depend_on_partitioning(spark, tables):
     a = sc.nearest_center(signals.repartition(1), model).select("offset", "partition", "cluster_id", "distance")
     b = sc.nearest_center(signals.repartition(13), model).select("offset", "partition", "cluster_id", "distance")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_many_centres_give_the_exact_nearest(spark):
+    import numpy as np
+
+    from beatwise.functions.kernels import BLAS_CENTRES, nearest
+
+    rng = np.random.RandomState(3)
+    centres = rng.rand(BLAS_CENTRES + 36, 188)
+    centres[7] = centres[70]  # a repeated centre: ties must go to the lower id
+    signals = np.vstack([rng.rand(500, 188), centres[[70, 3, 99]]])
+    best, d2 = nearest(signals, centres)
+    direct = ((signals[:, None, :] - centres[None]) ** 2).sum(axis=2)
+    assert best.tolist() == direct.argmin(axis=1).tolist()
+    assert d2 == pytest.approx(direct.min(axis=1), rel=1e-12, abs=1e-12)
+    assert best[500] == 7 and d2[500] == 0.0
+    frame = spark.createDataFrame(
+        [(i, s.tolist()) for i, s in enumerate(signals)], "signal_id bigint, signal array<double>"
+    )
+    model = spark.createDataFrame(
+        [(i, c.tolist(), 1.0) for i, c in enumerate(centres)], MODEL_SCHEMA
+    )
+    a = {r["signal_id"]: r["cluster_id"] for r in sc.nearest_center(frame, model).collect()}
+    b = {r["signal_id"]: r["cluster_id"] for r in sc.nearest_center(frame, model, method="sql").collect()}
+    assert a == b
