@@ -187,12 +187,15 @@ def online_train_model(
     seed: int = 0,
     batch_seconds: int = 1,
     state_dir: str | None = None,
+    training_seconds: float | None = None,
 ) -> DataFrame:
     """k-means trained online from seeded random centres on the normal topic.
 
     Model state is versioned below ``state_dir`` after every batch; the final
-    model is written there as a table and returned. Fails if training saw no
-    valid signal.
+    model is written there as a table and returned. By default training takes
+    every record available; with ``training_seconds`` it runs live and stops
+    after that time, folding what has arrived. Fails if training saw no valid
+    signal.
     """
     state_dir = state_dir or job_dir(spark, "online-train")
     trainer = train.train_stream(
@@ -203,6 +206,7 @@ def online_train_model(
         decay=decay,
         bucket_seconds=batch_seconds,
         topic=inputs.TRAINING_TOPIC,
+        duration_seconds=training_seconds,
     )
     model = train.final_model(trainer)
     model.write.mode("overwrite").parquet(f"{state_dir}/final_model")
