@@ -328,3 +328,26 @@ def model_separation(
         F.percentile_approx("distance", 0.5, 100_000).alias("median_distance"),
         F.avg((F.col("distance") > F.lit(float(threshold))).cast("double")).alias("share_above"),
     )
+
+
+def calibrated_threshold(
+    normal_scored: DataFrame, q: float, accuracy: int = 100_000
+) -> float | None:
+    """The ``q`` quantile of normal beats' distances (rank error 1/accuracy).
+
+    One pass with a mergeable sketch per task; only the quantile, a single
+    number, reaches the driver.
+    """
+    row = normal_scored.where(F.col("distance").isNotNull()).agg(
+        F.percentile_approx("distance", float(q), accuracy).alias("t")
+    ).first()
+    return None if row is None else row["t"]
+
+
+def flag_summary(scored: DataFrame, threshold: float) -> DataFrame:
+    """Scored signals and those strictly above ``threshold``, with the share."""
+    return scored.agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        F.count_if(F.col("distance") > F.lit(float(threshold))).alias("n_anomalies"),
+    ).withColumn("share", F.try_divide(F.col("n_anomalies"), F.col("n_scored")).cast("double"))
+

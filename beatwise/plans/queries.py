@@ -283,3 +283,27 @@ def model_separation(spark: SparkSession, tables: str) -> DataFrame:
     models = {n: inputs.model(spark, tables, n) for n in names}
     return diag.model_separation(signals, models, inputs.THRESHOLD, "file_class")
 
+
+def threshold_from_quantile(spark: SparkSession, tables: str, q: float = 0.99) -> DataFrame:
+    """A threshold set at a quantile of normal beats' distances, and what it flags.
+
+    The ``q`` quantile of the distances of valid normal-file CSV beats to
+    'frozen_a' becomes the threshold; the scoring topic's signals are counted
+    above it. One row: the quantile level, the threshold, the normal beats
+    used, and the scored signals, anomalies and share at that threshold.
+    """
+    model = inputs.model(spark, tables)
+    normal = sc.nearest_center(inputs.training_signals(spark, tables), model)
+    threshold = diag.calibrated_threshold(normal, q)
+    n_normal = normal.count()
+    scored = inputs.scored_topic(spark, tables)
+    summary = diag.flag_summary(scored, threshold if threshold is not None else float("inf"))
+    return summary.select(
+        F.lit(float(q)).alias("q"),
+        F.lit(threshold).cast("double").alias("threshold"),
+        F.lit(n_normal).cast("bigint").alias("n_normal"),
+        "n_scored",
+        "n_anomalies",
+        "share",
+    )
+

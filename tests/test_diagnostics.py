@@ -167,3 +167,16 @@ def test_model_separation_equals_plain_scoring(spark, tables):
             rank = (d <= got["median_distance"]).sum()
             assert abs(rank - 0.5 * len(d)) <= 0.001 * len(d) + 1
     assert rows[("frozen_a", "abnormal")]["mean_distance"] > rows[("frozen_a", "normal")]["mean_distance"]
+
+
+def test_threshold_from_quantile(spark, tables, flagged_rows):
+    row = queries.threshold_from_quantile(spark, tables, 0.99).first()
+    scored = nearest_center(inputs.training_signals(spark, tables), inputs.model(spark, tables))
+    distances = sorted(r["distance"] for r in scored.collect())
+    n = len(distances)
+    assert row["n_normal"] == n
+    rank = sum(1 for d in distances if d <= row["threshold"])
+    assert abs(rank - 0.99 * n) <= 0.001 * n + 1
+    assert row["n_scored"] == len(flagged_rows)
+    assert row["n_anomalies"] == sum(1 for f in flagged_rows if f["distance"] > row["threshold"])
+    assert row["share"] == pytest.approx(row["n_anomalies"] / row["n_scored"])
