@@ -124,6 +124,19 @@ def anomalies_per_minute(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def anomaly_rate_window(spark: SparkSession, tables: str) -> DataFrame:
+    """Per monitor, the anomaly share in 10-minute windows sliding by 5 minutes."""
+    return aggregates.run_aggregate(
+        spark,
+        _topic_path(tables),
+        inputs.model(spark, tables),
+        job_dir(spark, "rate-window"),
+        aggregates.rate_windows,
+        ["key", "window_start"],
+        dedupe=False,
+    ).select("key", "window_start", "window_end", "n_scored", "n_anomalies", "rate")
+
+
 def verdict_merge(spark: SparkSession, tables: str) -> DataFrame:
     """Verdicts upserted by record key, so redeliveries leave one row each."""
     target = merge.merge_stream(

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from beatwise.operators.scoring import DEFAULT_THRESHOLD
 from beatwise.sources.models import Centres, collect_model
-from beatwise.sources.records import console_rows
+from beatwise.sources.records import RECORD_ID, console_rows
 from beatwise.streaming.detect import dedupe_scored, score_records
 from beatwise.streaming.runner import run_batches
 from beatwise.streaming.source import dedupe_stream, stream_source
@@ -32,6 +32,39 @@ def per_minute(scored: DataFrame) -> DataFrame:
     ).select(F.col("w.start").alias("window_start"), "n_scored", "n_anomalies")
 
 
+def rate_windows(
+    scored: DataFrame,
+    length: str = "10 minutes",
+    slide: str = "5 minutes",
+    lateness: str = "7 hours",
+) -> DataFrame:
+    """Per monitor, beats, anomalies and the anomaly share in sliding windows.
+
+    Takes scored records with copies still present. Windows are on message
+    time, and one watermark on message time bounds both the deduplication of
+    copies (which share their message time) and the window state: a message
+    more than ``lateness`` behind the newest message time is not counted.
+    """
+    valid = (
+        scored.where(
+            F.col("reason").isNull() & F.col("msg_time").isNotNull() & F.col("key").isNotNull()
+        )
+        .withWatermark("msg_time", lateness)
+        .dropDuplicatesWithinWatermark(RECORD_ID)
+    )
+    return valid.groupBy("key", F.window("msg_time", length, slide).alias("w")).agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        F.count_if(F.col("is_anomaly")).alias("n_anomalies"),
+    ).select(
+        "key",
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        "n_scored",
+        "n_anomalies",
+        (F.col("n_anomalies") / F.col("n_scored")).alias("rate"),
+    )
+
+
 def run_aggregate(
     spark: SparkSession,
     source: str,
@@ -43,9 +76,13 @@ def run_aggregate(
     threshold: float = DEFAULT_THRESHOLD,
     max_files_per_trigger: int | None = None,
     stop_after_batches: int | None = None,
+    dedupe: bool = True,
 ) -> DataFrame:
     """Run a streaming aggregate over a topic; returns its current result.
 
+    Copies of a record are removed before ``aggregate`` unless ``dedupe`` is
+    false, for aggregates that remove them under their own watermark.
+
     The aggregate's state lives in the query checkpoint. The stream runs in
     update mode: each micro-batch writes only the groups it changed, with
     their new totals, to a change log partitioned by ``batch_id`` (a replayed
@@ -54,7 +91,8 @@ def run_aggregate(
     """
     centres = model if isinstance(model, Centres) else collect_model(model)
     records = stream_source(spark, topic, source, max_files_per_trigger=max_files_per_trigger)
-    counted = aggregate(dedupe_scored(score_records(records, centres, threshold)))
+    scored = score_records(records, centres, threshold)
+    counted = aggregate(dedupe_scored(scored) if dedupe else scored)
     log = f"{out_dir}/changes"
     schema = T.StructType(counted.schema.fields + [T.StructField("batch_id", T.LongType())])
 

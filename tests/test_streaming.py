@@ -187,3 +187,18 @@ def test_compacted_verdicts_keep_every_row(spark, tables, batch_verdicts):
     compacted = spark.read.parquet(target)
     assert compacted.count() == len(batch_verdicts)
     assert verdict_set(compacted) == batch_verdicts
+
+
+def test_sliding_rate_windows_equal_batch_windows(spark, tables):
+    from beatwise.plans import streaming_jobs
+
+    streamed = streaming_jobs.anomaly_rate_window(spark, tables)
+    scored = inputs.scored_topic(spark, tables).where(
+        F.col("msg_time").isNotNull() & F.col("key").isNotNull()
+    )
+    batch = scored.groupBy("key", F.window("msg_time", "10 minutes", "5 minutes").alias("w")).agg(
+        F.count(F.lit(1)).alias("n_scored"), F.count_if("is_anomaly").alias("n_anomalies")
+    ).select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+             "n_scored", "n_anomalies", (F.col("n_anomalies") / F.col("n_scored")).alias("rate"))
+    assert streamed.count() == batch.count() > 0
+    assert streamed.exceptAll(batch).count() == 0
