@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from beatwise.llm import contamination, neighbours, packing, secrets, toxicity, urls
+from beatwise.llm import contamination, katz, neighbours, packing, secrets, toxicity, urls
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +73,10 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return neighbours.search(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, by a model that never saw the documents held out."""
+    held_out = fold(F.col("doc_id"), 7) == 2
+    docs = table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"), (~held_out).alias("learn"))
+    return katz.score(docs, "learn")

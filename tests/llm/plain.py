@@ -88,3 +88,52 @@ def without_repeats(texts, size):
                 gone[i : i + size] = b"\1" * size
         out.append((len(d), bytes(b for b, g in zip(d, gone) if not g), len(re.findall(b"\1+", bytes(gone)))))
     return out
+
+
+def backoff_scores(texts, learn, check_sums=True):
+    """Per text: tokens, known tokens, base score, and log10 probability by a Katz model of word pairs.
+
+    Also returns the largest distance from 1 of any distribution's sum.
+    """
+    import math
+    from collections import Counter
+
+    tokens = [re.findall(r"[^\x20\x09-\x0D]+", lower(t)) + ["\n"] for t in texts]
+    pairs = lambda ws: list(zip(["\t", *ws], ws))
+    one = Counter(w for ws, use in zip(tokens, learn) if use for w in ws)
+    two = Counter(p for ws, use in zip(tokens, learn) if use for p in pairs(ws))
+
+    def discount(counter):
+        n = Counter(counter.values())
+        spare = n[1] / (n[1] + 2 * n[2]) if n[1] and n[2] else 0.5
+        large = 6 * n[6] / n[1] if n[1] else 1
+        off = {}
+        for r in range(1, 6):
+            kept = ((r + 1) * n[r + 1] / n[r] / r - large) / (1 - large) if n[r] and large < 1 else 0
+            off[r] = r * (1 - kept) if 0 < kept < 1 else spare
+        return lambda c: off.get(c, spare)
+
+    off_one, off_two = discount(one), discount(two)
+    total = sum(one.values())
+    single = {w: (c - off_one(c)) / total for w, c in one.items()}
+    unknown = sum(map(off_one, one.values())) / total
+    after = {}
+    for (h, w), c in two.items():
+        after.setdefault(h, {})[w] = c
+    weight, worst = {}, abs(sum(single.values()) + unknown - 1)
+    for h, follow in after.items():
+        n = sum(follow.values())
+        weight[h] = sum(map(off_two, follow.values())) / n / (1 - sum(single[w] for w in follow))
+        if not check_sums:
+            continue
+        sum_ = sum((c - off_two(c)) / n for c in follow.values()) + weight[h] * (unknown + sum(p for w, p in single.items() if w not in follow))
+        worst = max(worst, abs(sum_ - 1))
+    out = []
+    for ws in tokens:
+        score = 0
+        for h, w in pairs(ws):
+            follow = after.get(h, {})
+            p = (follow[w] - off_two(follow[w])) / sum(follow.values()) if w in follow else weight.get(h, 1) * single.get(w, unknown)
+            score += math.log10(p)
+        out.append((len(ws), sum(w in one for w in ws), sum(math.log10((one[w] + 1) / (total + len(one) + 1)) for w in ws), score))
+    return out, worst
