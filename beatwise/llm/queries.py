@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from beatwise.llm import contamination, katz, neighbours, packing, secrets, toxicity, urls
+from beatwise.llm import contamination, katz, neighbours, packing, repeats, secrets, toxicity, urls
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +80,16 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 7) == 2
     docs = table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"), (~held_out).alias("learn"))
     return katz.score(docs, "learn")
+
+
+def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur again."""
+    found = repeats.remove(table(spark, folder, "documents").select("doc_id", "text"))
+    runs = F.aggregate(F.transform("removed", lambda x, i: F.when(i % 2 == 0, -x).otherwise(x)), F.lit(0).cast("long"), lambda a, x: a + x)
+    return found.select(
+        "doc_id",
+        (F.octet_length("kept") + runs).alias("n_bytes"),
+        runs.alias("n_removed"),
+        (F.size("removed") / 2).cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
