@@ -24,6 +24,8 @@ ASKED = "bucket int, block long, data binary"
 #: Text in a block, and keys in a bucket, about.
 BLOCK_BYTES = 16 << 20
 BUCKET_KEYS = 1_000_000
+#: Blocks of a task, and rows of a block, are told apart by so many bits.
+BITS_IN_TASK = BITS_IN_BLOCK = 20
 
 
 def dump(value: Any) -> bytes:
@@ -60,7 +62,7 @@ def blocks(docs: DataFrame, text: str, summarise: Callable[[list[pa.RecordBatch]
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, held, size = TaskContext.get().partitionId() << 32, [], 0
+        number, held, size = TaskContext.get().partitionId() << BITS_IN_TASK, [], 0
 
         def close() -> pa.RecordBatch:
             count, data = summarise(held)
@@ -69,7 +71,7 @@ def blocks(docs: DataFrame, text: str, summarise: Callable[[list[pa.RecordBatch]
         for batch in batches:
             for part in tx.chunks(batch, text):
                 bytes_ = len(tx.flatten(part.column(text))[0])
-                if held and size + bytes_ > BLOCK_BYTES:
+                if held and (size + bytes_ > BLOCK_BYTES or len(held) >= 1 << BITS_IN_BLOCK >> 14):
                     yield close()
                     number, held, size = number + 1, [], 0
                 held.append(part)
@@ -80,6 +82,23 @@ def blocks(docs: DataFrame, text: str, summarise: Callable[[list[pa.RecordBatch]
     return stored(docs.mapInArrow(run, "block long, size long, data binary"), name)
 
 
+def whole_texts(text: str, kept: list[str]) -> Callable[[list[pa.RecordBatch]], tuple[int, bytes]]:
+    """A summary for :func:`blocks` that keeps texts and other columns; the size is the texts' bytes."""
+
+    def summarise(parts: list[pa.RecordBatch]) -> tuple[int, bytes]:
+        flat = [tx.flatten(p.column(text)) for p in parts]
+        table = pa.Table.from_batches([p.select(kept) for p in parts])
+        return sum(len(d) for d, _ in flat), dump((table, [(d.tobytes(), o) for d, o in flat]))
+
+    return summarise
+
+
+def texts_of(data: pa.Scalar) -> tuple[pa.Table, list[tuple[np.ndarray, np.ndarray]]]:
+    """The other columns of such a block, and the bytes and offsets of each chunk of its texts."""
+    table, flat = load(data)
+    return table, [(np.frombuffer(d, np.uint8), o) for d, o in flat]
+
+
 def bucket_bits(keys: int) -> int:
     """So many leading bits of a key name its bucket."""
     return max(6, (keys // BUCKET_KEYS).bit_length())

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from beatwise.llm import contamination, katz, neighbours, packing, repeats, secrets, toxicity, urls
+from beatwise.llm import contamination, jaccard, katz, neighbours, packing, repeats, secrets, toxicity, urls
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -93,3 +93,9 @@ def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:
         (F.size("removed") / 2).cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of every document among those that have nine tenths of their word triples in common."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return jaccard.classes(docs, size=3, percent=90, keep_text=False).select("doc_id", "n_shingles", "component_id")

@@ -60,20 +60,6 @@ class Parse:
         self.around = tx.mixed(self.rolling.of(self.first, self.last + size) + (begin - self.first).astype(np.uint64))
 
 
-def _summary(text: str, kept: list[str]):
-    def summarise(parts: list[pa.RecordBatch]) -> tuple[int, bytes]:
-        flat = [tx.flatten(p.column(text)) for p in parts]
-        table = pa.Table.from_batches([p.select(kept) for p in parts])
-        return sum(len(d) for d, _ in flat), ex.dump((table, [(d.tobytes(), o) for d, o in flat]))
-
-    return summarise
-
-
-def _chunks(data: pa.Scalar) -> tuple[pa.Table, list[tuple[np.ndarray, np.ndarray]]]:
-    table, flat = ex.load(data)
-    return table, [(np.frombuffer(d, np.uint8), o) for d, o in flat]
-
-
 def _parsed(flat: list[tuple[np.ndarray, np.ndarray]], size: int) -> tuple[list[np.ndarray], list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
     found = []
     for data, offsets in flat:
@@ -126,18 +112,18 @@ def remove(docs: DataFrame, text: str = "text", size: int = 200) -> DataFrame:
     new = [T.StructField("kept", T.BinaryType()), T.StructField("removed", T.ArrayType(T.IntegerType()))]
     schema = T.StructType([*source.schema.fields[:-1], *new])
 
-    blocks = ex.blocks(source, "text to search", _summary("text to search", kept), "repeat-blocks")
+    blocks = ex.blocks(source, "text to search", ex.whole_texts("text to search", kept), "repeat-blocks")
     bits = ex.bucket_bits((blocks.agg(F.sum("size")).first()[0] or 0) // 50)
 
     def ask_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, data in zip(batch.column("block").to_pylist(), batch.column("data"), strict=True):
-                _, _, phrase, around = _parsed(_chunks(data)[1], size)
+                _, _, phrase, around = _parsed(ex.texts_of(data)[1], size)
                 yield _ask(number, bits, np.concatenate(phrase), PHRASES)
                 yield _ask(number, bits, np.concatenate(around), SURROUNDINGS)
 
     def ask_strings(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        number, (_, flat) = rows.column("block")[0].as_py(), _chunks(rows.column("data")[0])
+        number, (_, flat) = rows.column("block")[0].as_py(), ex.texts_of(rows.column("data")[0])
         first, last, phrase, around = _parsed(flat, size)
         ends = np.cumsum([len(f) for f in first])[:-1]
         same, leads = _answers(np.concatenate(around), answers, SURROUNDINGS)
@@ -157,7 +143,7 @@ def remove(docs: DataFrame, text: str = "text", size: int = 200) -> DataFrame:
         return pa.Table.from_batches([own, ask])
 
     def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        table, flat = _chunks(rows.column("data")[0])
+        table, flat = ex.texts_of(rows.column("data")[0])
         own = answers.column("bucket").to_pylist().index(-1)
         sure, open_, which = ex.load(answers.column("data")[own])
         found = ex.joined(answers.filter(pa.array(b >= 0 for b in answers.column("bucket").to_pylist())))

@@ -42,12 +42,13 @@ def flatten(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def chunks(batch: pa.RecordBatch, column: str, most: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows of about ``most`` bytes of text (one row at least)."""
+    """Cut a batch into runs of at most 16,384 rows and about ``most`` bytes of text (one row at least)."""
     ends = flatten(batch.column(column))[1][1:] if batch.num_rows else np.empty(0)
     at = 0
     while at < batch.num_rows:
         begun = ends[at - 1] if at else 0
         to = max(at + 1, int(np.searchsorted(ends, begun + most, "right")))
+        to = min(to, at + (1 << 14))
         yield batch.slice(at, to - at)
         at = to
 
