@@ -5,8 +5,12 @@ differ in at most k n-grams. If the domain of all n-grams is cut into more
 than k parts, they agree on some parts entirely, so a set's signatures are
 what it has in each part. There are some parts more than k + 1, and every set
 leaves out as many, those where it has least; with the same order for all
-sets, two similar ones still share a signature. Sets that share one are then
-compared exactly.
+sets, two similar ones still share a signature.
+
+Sets that share one are compared exactly, but not all with all: each list of
+sets is compared with its pivot. Two others of the list can only be similar if
+they differ from the pivot in much the same way, so these differences give the
+next lists, which are far shorter.
 """
 
 from __future__ import annotations
@@ -99,13 +103,44 @@ def signatures(s: Shingles, which: np.ndarray, percent: int) -> tuple[np.ndarray
     return np.concatenate(found), np.concatenate(rows)
 
 
-def similar(a: Shingles, b: Shingles, percent: int) -> np.ndarray:
-    """For each row whether the two sets have enough in common."""
-    salt = np.uint64(0xD1342543DE82EF95)
-    one = tx.mixed(a.names + a.row.astype(np.uint64) * salt)
-    two = tx.mixed(b.names + b.row.astype(np.uint64) * salt)
-    common = np.bincount(a.row[np.isin(one, two)], minlength=len(a.sizes))
-    return 100 * common >= percent * (a.sizes + b.sizes - common)
+class Comparison:
+    """Rows of two sets each, a pivot's and another one, and whether they are similar."""
+
+    def __init__(self, one: Shingles, two: Shingles, percent: int) -> None:
+        self.one, self.two, self.percent = one, two, percent
+        salt = np.uint64(0xD1342543DE82EF95)
+        first, second = (tx.mixed(s.names + s.row.astype(np.uint64) * salt) for s in (one, two))
+        self.only_one, self.only_two = ~np.isin(first, second), ~np.isin(second, first)
+        self.differ = np.bincount(one.row[self.only_one], minlength=len(one.sizes)) + np.bincount(two.row[self.only_two], minlength=len(one.sizes))
+        total = one.sizes + two.sizes
+        common = (total - self.differ) // 2
+        self.similar = (100 * common >= percent * (total - common)) & (common > 0)
+
+    def differences(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """N-grams by which sets can be found that are similar to the second one: (name, row, rank from the last).
+
+        Let x and y differ from the pivot in X and Y, and let similar sets of
+        their sizes differ in at most k n-grams. Then X and Y have at least
+        (|X| + |Y| - k) / 2 n-grams in common, so that many, less one, can be
+        left out of each; in one order for all, the rest still meet. Pairs of
+        which both are similar to the pivot are linked already and not looked
+        for. If X and Y needn't have anything in common, both get the name 0.
+        """
+        percent, x = self.percent, self.differ
+        most = self.two.sizes * (100 - percent) // percent
+        apart = (100 - percent) * (100 * self.one.sizes + percent * self.two.sizes) // (100 * (100 + percent)) + 1
+        other = np.maximum(x - most, np.where(self.similar, apart, 0))
+        common = (x + other - most + 1) // 2
+        names = np.concatenate([self.two.names[self.only_two], self.one.names[self.only_one]])
+        row = np.concatenate([self.two.row[self.only_two], self.one.row[self.only_one]])
+        order = np.lexsort((names, np.arange(len(row)) >= self.only_two.sum(), row))  # what the pivot lacks is rarer
+        begin = np.cumsum(x) - x
+        rank = np.arange(len(order)) - begin[row[order]]
+        use = rank < (x - np.maximum(common, 1) + 1)[row[order]]
+        order, rank = order[use], rank[use]
+        free = np.flatnonzero((common <= 0) & (x > 0))
+        left = np.append(x[row[order]] - rank, np.zeros(len(free), np.int64))
+        return np.append(names[order], np.zeros(len(free), np.uint64)), np.append(row[order], free), left
 
 
 def classes(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = 5, percent: int = 80, keep_text: bool = True) -> DataFrame:
@@ -134,23 +169,20 @@ def classes(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int
     asked = ex.stored(blocks.mapInArrow(_ask(size, percent, bits, key), ex.ASKED), "jaccard-signatures")
     rows = asked.where("bucket < 0").mapInArrow(_rows, T.StructType([T.StructField("node", T.LongType()), T.StructField("same", T.LongType()), T.StructField("n", T.LongType()), T.StructField("id", docs.schema[key].dataType)]))
     rows = ex.stored(rows, "jaccard-rows")
-    shared = ex.stored(asked.where("bucket >= 0").groupBy("bucket").applyInArrow(_shared, "list long, pivot long, node long").distinct(), "jaccard-shared")
-    ex.forget(spark, asked)
-
+    shared = _lists(asked)
     needed = shared.select("node").distinct().select(F.shiftright("node", ex.BITS_IN_BLOCK).alias("block"), "node")
     texts = ex.stored(blocks.select("block", "data").groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(_texts, "node long, body binary"), "jaccard-texts")
-    verify = lambda pairs: pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "two"), "b").mapInArrow(_verify(size, percent), "a long, b long")
-    # First every set is compared with one of those it shares a signature with, which links most copies.
-    pairs = shared.where("pivot != node").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    links = ex.stored(verify(pairs).unionAll(rows.where("same != node").select("same", "node")), "jaccard-links")
+    ex.forget(spark, asked)
+
+    links = rows.where("same != node").select(F.col("same").alias("a"), F.col("node").alias("b"))
+    compare = lambda pairs, go_on: ex.stored(
+        pairs.distinct().join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "two"), "b").mapInArrow(_compare(size, percent, bits, go_on), ex.ASKED), "jaccard-compared"
+    )
+    similar = lambda compared: compared.where("bucket < 0").mapInArrow(_links, "a long, b long")
+    compared = compare(_with_pivots(shared), True)
+    links = ex.stored(links.unionAll(similar(compared)), "jaccard-links")
     roots = components(links)
-    # Then those that share a signature but are still apart.
-    rest = shared.where("pivot != node").join(roots, "node", "left").select("list", "node", F.coalesce("root", "node").alias("root"))
-    apart = rest.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("list")
-    rest = rest.join(apart, "list")
-    other = rest.toDF("list", "b", "other")
-    pairs = rest.join(other, "list").where("root < other").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
-    more = ex.stored(verify(pairs), "jaccard-links")
+    more = ex.stored(similar(compare(_alike(compared, roots, percent), False)), "jaccard-links")
     if more.limit(1).count():
         roots = components(links.unionAll(more))
 
@@ -165,6 +197,46 @@ def classes(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int
     return blocks.select("block", "data").groupBy("block").cogroup(result.groupBy("block")).applyInArrow(_append(text, schema), schema)
 
 
+def _lists(asked: DataFrame) -> DataFrame:
+    """Lists of documents that share a signature: (list, node), equal lists once."""
+    return ex.stored(asked.where("bucket >= 0").groupBy("bucket").applyInArrow(_shared, "list long, node long").distinct(), "jaccard-lists")
+
+
+def _with_pivots(shared: DataFrame) -> DataFrame:
+    """Pairs of each list's pivot, the document that is in most lists, with the others."""
+    weights = shared.groupBy("node").agg(F.count("*").alias("weight"))
+    order = F.struct("weight", -F.col("node"))
+    pivots = shared.join(weights, "node").groupBy("list").agg(F.max_by("node", order).alias("a"))
+    return shared.join(pivots, "list").where("a != node").select("a", F.col("node").alias("b"))
+
+
+def _alike(compared: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs that links don't hold together yet and that may differ from their pivot in the same way: (a, b).
+
+    Seen from the first n-gram that two differences have in common, they can't
+    have more in common than what follows it in either.
+    """
+    rows = compared.where("bucket >= 0").groupBy("bucket").applyInArrow(_meeting, "list long, node long, left long, differ long, n long")
+    rows = rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    apart = rows.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("list")
+    rows = ex.stored(rows.join(apart, "list"), "jaccard-apart")
+    other = rows.select("list", *[F.col(c).alias(f"other_{c}") for c in ("node", "left", "differ", "n", "root")])
+    most = F.floor((100 - percent) * (F.col("n") + F.col("other_n")) / (100 + percent))
+    enough = 2 * F.least("left", "other_left") >= F.col("differ") + F.col("other_differ") - most
+    return rows.join(other, "list").where((F.col("root") < F.col("other_root")) & enough).select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+
+
+def _meeting(rows: pa.Table) -> pa.Table:
+    """The documents of each of a bucket's names that more than one has, with what is known of them."""
+    columns = [np.concatenate(c) for c in zip(*(ex.load(x) for x in rows.column("data")), strict=True)]
+    order = np.argsort(columns[0], kind="stable")
+    names, *columns = (c[order] for c in columns)
+    begin = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
+    size = np.diff(np.append(begin, len(names)))
+    use = np.repeat(size > 1, size)
+    return pa.table({n: pa.array(c[use].astype(np.int64)) for n, c in zip(("list", "node", "left", "differ", "n"), (names.view(np.int64), *columns), strict=True)})
+
+
 def _ask(size: int, percent: int, bits: int, key: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,7 +275,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared(rows: pa.Table) -> pa.Table:
-    """The lists of documents that share a signature, each list once: (list, its first document, document)."""
+    """The lists of documents that share one of a bucket's names, each list once."""
     names, nodes = [], []
     for number, data in zip(rows.column("block").to_pylist(), rows.column("data"), strict=True):
         name, row = ex.load(data)
@@ -212,6 +284,8 @@ def _shared(rows: pa.Table) -> pa.Table:
     names, nodes = np.concatenate(names), np.concatenate(nodes)
     order = np.lexsort((nodes, names))
     names, nodes = names[order], nodes[order]
+    new = np.concatenate([[True], (names[1:] != names[:-1]) | (nodes[1:] != nodes[:-1])])
+    names, nodes = names[new], nodes[new]
     begin = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
     size = np.diff(np.append(begin, len(names)))
     lists = tx.mixed(np.add.reduceat(tx.mixed(nodes.astype(np.uint64)), begin))
@@ -219,7 +293,7 @@ def _shared(rows: pa.Table) -> pa.Table:
     first = first[size[first] > 1]
     which = np.repeat(first, size[first])
     at = begin[which] + np.arange(len(which)) - np.repeat(np.cumsum(size[first]) - size[first], size[first])
-    return pa.table({"list": lists[which].view(np.int64), "pivot": nodes[begin[which]], "node": nodes[at]})
+    return pa.table({"list": lists[which].view(np.int64), "node": nodes[at]})
 
 
 def _texts(rows: pa.Table, needed: pa.Table) -> pa.Table:
@@ -229,16 +303,32 @@ def _texts(rows: pa.Table, needed: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "body": pa.array([bodies[i] for i in (nodes & ((1 << ex.BITS_IN_BLOCK) - 1)).tolist()], pa.binary())})
 
 
-def _verify(size: int, percent: int):
+def _compare(size: int, percent: int, bits: int, go_on: bool):
+    """Compare pairs: the similar ones in rows of bucket -1; if it goes on, differences from the pivot in the others."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in tx.chunks(batch, "one"):
-                one, two = (Shingles(*tx.flatten(part.column(c)), size) for c in ("one", "two"))
-                yield part.select(["a", "b"]).filter(pa.array(similar(one, two, percent)))
+                c = Comparison(*(Shingles(*tx.flatten(part.column(n)), size) for n in ("one", "two")), percent)
+                a, b = (np.asarray(part.column(n)) for n in ("a", "b"))
+                names = ["bucket", "block", "data"]
+                yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([-1]), pa.array([ex.dump((a[c.similar], b[c.similar]))], pa.binary())], names)
+                if go_on:
+                    name, row, left = c.differences()
+                    name = tx.mixed(name + tx.mixed(a.astype(np.uint64))[row])
+                    order = np.argsort(name)
+                    row = row[order]
+                    yield ex.questions(-1, bits, name[order], b[row], left[order], c.differ[row], c.two.sizes[row])
 
     return run
 
 
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for data in batch.column("data"):
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in ex.load(data)], ["a", "b"])
+
+
 def _append(text: str, schema: T.StructType):
     def run(rows: pa.Table, found: pa.Table) -> pa.Table:
         table, flat = ex.texts_of(rows.column("data")[0])

@@ -56,7 +56,7 @@ class Parse:
         new = np.flatnonzero(np.concatenate([[True], begin[1:] != begin[:-1]]))
         self.first, self.last = at[new], at[np.append(new[1:], len(at)) - 1]
         begin = begin[new]
-        self.phrase = names[begin]
+        self.phrase = tx.mixed(names[begin])  # these are all low; mixed, they spread over the buckets
         self.around = tx.mixed(self.rolling.of(self.first, self.last + size) + (begin - self.first).astype(np.uint64))
 
 
