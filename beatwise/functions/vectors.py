@@ -36,6 +36,11 @@ def array_mean(values: Column) -> Column:
     return array_sum(values) / F.size(values)
 
 
+def _varies(values: Column) -> Column:
+    """Not all values are equal; a computed variance can miss that by rounding."""
+    return F.array_min(values) < F.array_max(values)
+
+
 def correlation_distance(signal: Column, center: Column) -> Column:
     """One minus the Pearson correlation of two equally long arrays.
 
@@ -54,5 +59,5 @@ def correlation_distance(signal: Column, center: Column) -> Column:
     # Rounding can push |corr| a hair above 1; keep the distance in [0, 2].
     corr = F.greatest(F.least(corr, F.lit(1.0)), F.lit(-1.0))
     return F.when(
-        (n == F.size(center)) & (var_s > 0) & (var_c > 0), F.lit(1.0) - corr
+        (n == F.size(center)) & _varies(signal) & _varies(center), F.lit(1.0) - corr
     )

@@ -49,7 +49,7 @@ def publish_signal_file(spark: SparkSession, tables: str) -> DataFrame:
     lines = csv_lines.training_lines(inputs.beat_lines(spark, tables), "abnormal/")
     csv_lines.csv_line_quarantine(lines).write.mode("overwrite").parquet(f"{out}/rejected")
     signals = csv_lines.csv_signal_scan(lines).withColumnRenamed("signal_id", "line_id")
-    sent_at = F.current_timestamp().cast("timestamp_ntz")
+    sent_at = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.current_timestamp().cast("timestamp_ntz"))
     messages = topics.message_encode(signals, F.lit("ekg124"), sent_at, id_col="line_id")
     topics.publish(topics.as_records(messages, "ekg-stream", "ekg124", 0), f"{out}/topic")
     return spark.read.parquet(f"{out}/topic").select(

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from beatwise.operators.scoring import DEFAULT_THRESHOLD
 from beatwise.sources.models import Centres, collect_model
 from beatwise.sources.records import RECORD_ID, console_rows
-from beatwise.streaming.detect import dedupe_scored, score_records
+from beatwise.streaming.detect import score_records
 from beatwise.streaming.runner import run_batches
 from beatwise.streaming.source import dedupe_stream, stream_source
 
@@ -92,7 +92,7 @@ def run_aggregate(
     centres = model if isinstance(model, Centres) else collect_model(model)
     records = stream_source(spark, topic, source, max_files_per_trigger=max_files_per_trigger)
     scored = score_records(records, centres, threshold)
-    counted = aggregate(dedupe_scored(scored) if dedupe else scored)
+    counted = aggregate(dedupe_stream(scored) if dedupe else scored)
     log = f"{out_dir}/changes"
     schema = T.StructType(counted.schema.fields + [T.StructField("batch_id", T.LongType())])
 

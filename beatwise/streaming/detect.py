@@ -27,7 +27,7 @@ from beatwise.operators.scoring import DEFAULT_THRESHOLD, nearest_center, verdic
 from beatwise.sources.models import Centres, collect_model
 from beatwise.sources.records import DIMENSION, RECORD_ID, decode_messages, key_text
 from beatwise.streaming.runner import run_batches
-from beatwise.streaming.source import DEFAULT_DEDUPE_HORIZON, stream_source
+from beatwise.streaming.source import dedupe_stream, stream_source
 
 PREVIEW_COLUMNS = [*RECORD_ID, "msg_time", "n_values"]
 
@@ -63,15 +63,6 @@ def score_records(
     )
 
 
-def dedupe_scored(scored: DataFrame, horizon: str = DEFAULT_DEDUPE_HORIZON) -> DataFrame:
-    """Each record once across micro-batches, keyed on its id.
-
-    Copies share their broker time, so the watermark on ``record_time``
-    bounds the state kept for deduplication.
-    """
-    return scored.withWatermark("record_time", horizon).dropDuplicatesWithinWatermark(RECORD_ID)
-
-
 def _overwrite_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
     (
         df.write.mode("overwrite")
@@ -168,7 +159,6 @@ def detect_stream(
     fmt: str = "files",
     max_files_per_trigger: int | None = None,
     stop_after_batches: int | None = None,
-    horizon: str = DEFAULT_DEDUPE_HORIZON,
     batch_seconds: float = 1.0,
     run_seconds: float | None = None,
     **source_options: str,
@@ -192,7 +182,7 @@ def detect_stream(
         max_files_per_trigger=max_files_per_trigger,
         **source_options,
     )
-    scored = dedupe_scored(score_records(records, centres, threshold), horizon)
+    scored = dedupe_stream(score_records(records, centres, threshold))
     run_batches(
         scored,
         lambda df, batch_id: write_detection_batch(df, batch_id, out, preview_rows),

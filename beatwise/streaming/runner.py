@@ -15,7 +15,6 @@ def run_batches(
     stop_after_batches: int | None = None,
     duration_seconds: float | None = None,
     interval_seconds: float = 1.0,
-    timeout_seconds: float = 3600.0,
     output_mode: str = "append",
 ) -> int:
     """Run ``process`` on every micro-batch, with offsets kept in ``checkpoint``.
@@ -43,9 +42,7 @@ def run_batches(
     )
     if stop_after_batches is None and duration_seconds is None:
         query = writer.trigger(availableNow=True).start()
-        if not query.awaitTermination(timeout_seconds):
-            query.stop()
-            raise TimeoutError(f"stream did not finish within {timeout_seconds} s")
+        query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
         return done["n"]
@@ -58,19 +55,17 @@ def run_batches(
             break
         if duration_seconds is not None and elapsed >= duration_seconds:
             break
-        if elapsed > timeout_seconds:
-            break
         query.awaitTermination(0.05)
-    _await_commit(query, done["last"], started + timeout_seconds)
+    _await_commit(query, done["last"])
     query.stop()
     if query.exception() is not None:
         raise query.exception()
     return done["n"]
 
 
-def _await_commit(query, batch_id: int, deadline: float) -> None:
+def _await_commit(query, batch_id: int) -> None:
     """Wait until the query reports progress for ``batch_id`` (it is committed)."""
-    while query.isActive and time.monotonic() < deadline:
+    while query.isActive:
         progress = query.lastProgress
         if batch_id < 0 or (progress is not None and progress["batchId"] >= batch_id):
             return

@@ -32,10 +32,6 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 
-# How far behind the newest broker time a first delivery may arrive and still
-# be kept; redelivered copies within this horizon are dropped.
-DEFAULT_DEDUPE_HORIZON = "6 hours"
-
 
 def stream_source(
     spark: SparkSession,
@@ -54,7 +50,7 @@ def stream_source(
             .option("startingOffsets", starting_offsets)
             .options(**options)
         )
-        return reader.load().select(*RECORD_SCHEMA.fieldNames())
+        return kafka_records(reader.load())
     if fmt != "files":
         raise ValueError(f"unknown source format {fmt!r}; use 'files' or 'kafka'")
     if path is None:
@@ -65,11 +61,16 @@ def stream_source(
     return reader.parquet(stream_glob(path)).where(F.col("topic") == topic)
 
 
-def dedupe_stream(records: DataFrame, horizon: str = DEFAULT_DEDUPE_HORIZON) -> DataFrame:
+def kafka_records(rows: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source with the columns of a topic."""
+    return rows.withColumnRenamed("timestampType", "timestamp_type").select(*RECORD_SCHEMA.fieldNames())
+
+
+def dedupe_stream(records: DataFrame) -> DataFrame:
     """Each ``(topic, partition, offset)`` once across micro-batches.
 
-    Copies of a record carry the same broker time, so deduplication keyed on
-    the record id within a watermark on that time keeps bounded state: an id
-    is forgotten once the stream's broker time has moved ``horizon`` past it.
+    No first delivery is ever too late, so the ids of all records stay in the
+    stream's state. On a cluster keep that state on disk, with the RocksDB
+    state store.
     """
-    return records.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(RECORD_ID)
+    return records.dropDuplicates(RECORD_ID)

@@ -38,7 +38,7 @@ from beatwise.operators.online import online_kmeans_update
 from beatwise.sources.models import Centres, collect_model
 from beatwise.sources.records import DIMENSION, RECORD_ID, decode_messages
 from beatwise.streaming.runner import run_batches
-from beatwise.streaming.source import DEFAULT_DEDUPE_HORIZON, stream_source
+from beatwise.streaming.source import dedupe_stream, stream_source
 
 VERSION_SCHEMA = T.StructType(
     [
@@ -299,7 +299,6 @@ def train_stream(
     duration_seconds: float | None = None,
     finished: bool = True,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    horizon: str = DEFAULT_DEDUPE_HORIZON,
 ) -> OnlineTrainer:
     """Train online from a topic; state and model versions go to ``state_dir``.
 
@@ -312,18 +311,18 @@ def train_stream(
     records = stream_source(
         spark, topic, source, fmt=fmt, max_files_per_trigger=max_files_per_trigger
     )
-    signals = (
-        training_signals(records, bucket_seconds)
-        .withWatermark("record_time", horizon)
-        .dropDuplicatesWithinWatermark(RECORD_ID)
-    )
+    signals = dedupe_stream(training_signals(records, bucket_seconds))
+
+    # A run over stored data folds at its end, so the order of its files doesn't matter.
+    live = stop_after_batches is not None or duration_seconds is not None
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # Batches that only advance the watermark carry no signals.
         if batch.isEmpty():
             return
         trainer.stage(batch.select("bucket", "signal", *RECORD_ID), batch_id)
-        trainer.fold_pending(finished=False)
+        if live:
+            trainer.fold_pending(finished=False)
 
     run_batches(
         signals,

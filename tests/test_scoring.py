@@ -133,3 +133,17 @@ def test_many_centres_give_the_exact_nearest(spark):
     a = {r["signal_id"]: r["cluster_id"] for r in sc.nearest_center(frame, model).collect()}
     b = {r["signal_id"]: r["cluster_id"] for r in sc.nearest_center(frame, model, method="sql").collect()}
     assert a == b
+
+
+def test_equal_values_have_no_correlation(spark):
+    from beatwise.functions.vectors import correlation_distance
+
+    rows = spark.createDataFrame([([v] * 188, [0.1 * (i % 5) for i in range(188)]) for v in (0.1, 0.7)], "s array<double>, c array<double>")
+    assert [r[0] for r in rows.select(correlation_distance(rows.s, rows.c)).collect()] == [None, None]
+
+
+def test_kafka_columns_become_a_topics(spark):
+    from beatwise.streaming.source import RECORD_SCHEMA, kafka_records
+
+    columns = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    assert kafka_records(spark.createDataFrame([], columns)).columns == RECORD_SCHEMA.fieldNames()

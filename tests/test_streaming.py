@@ -27,13 +27,13 @@ def batch_verdicts(spark, tables):
 
 
 def sliced_topic(spark, tables, n=3):
-    """The scoring topic copied into n files by record time, written in order."""
+    """The scoring topic copied into n files by record time, the newest first."""
     target = scratch(spark, "topic")
     records = inputs.records(spark, tables).where(F.col("topic") == "ekg-stream")
     t = F.unix_micros("timestamp")
     cuts = records.select(t.alias("t")).approxQuantile("t", [i / n for i in range(1, n)], 0.0)
     bounds = [None, *cuts, None]
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
+    for lo, hi in reversed(list(zip(bounds[:-1], bounds[1:]))):
         part = records
         if lo is not None:
             part = part.where(t > F.lit(int(lo)))
