@@ -67,7 +67,7 @@ URL_RULES = [
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page may be used, by its URL."""
-    return urls.judge(table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+    return urls.judge(table(spark, folder, "pages").select("page_id", "url"), URL_RULES).drop("url")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
