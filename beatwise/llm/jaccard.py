@@ -8,7 +8,7 @@ leaves out as many, those where it has least; with the same order for all
 sets, two similar ones still share a signature.
 
 Sets that share one are compared exactly, but not all with all: each list of
-sets is compared with its pivot. Two others of the list can only be similar if
+sets is compared with a pivot, the same one for all lists of a group. Two others of the list can only be similar if
 they differ from the pivot in much the same way, so these differences give the
 next lists, which are far shorter.
 """
@@ -203,11 +203,21 @@ def _lists(asked: DataFrame) -> DataFrame:
 
 
 def _with_pivots(shared: DataFrame) -> DataFrame:
-    """Pairs of each list's pivot, the document that is in most lists, with the others."""
+    """Pairs of each list's pivot with the others in the list: (a, b), some repeatedly.
+
+    A list proposes the document that is in most lists. Each document prefers
+    the proposal of most of its lists, and the list takes what most in it
+    prefer, which needn't be in the list itself. So a group of near copies has
+    one pivot, close to all of them, also where a list holds only few.
+    """
     weights = shared.groupBy("node").agg(F.count("*").alias("weight"))
-    order = F.struct("weight", -F.col("node"))
-    pivots = shared.join(weights, "node").groupBy("list").agg(F.max_by("node", order).alias("a"))
-    return shared.join(pivots, "list").where("a != node").select("a", F.col("node").alias("b"))
+    pivot = F.struct("weight", (-F.col("node")).alias("minus"))
+    proposed = shared.join(weights, "node").groupBy("list").agg(F.max(pivot).alias("pivot"))
+    votes = shared.join(proposed, "list").groupBy("node", "pivot").agg(F.count("*").alias("votes"))
+    preferred = votes.groupBy("node").agg(F.max(F.struct("votes", "pivot"))["pivot"].alias("pivot"))
+    votes = shared.join(preferred, "node").groupBy("list", "pivot").agg(F.count("*").alias("votes"))
+    chosen = votes.groupBy("list").agg((-F.max(F.struct("votes", "pivot"))["pivot"]["minus"]).alias("a"))
+    return shared.join(chosen, "list").where("a != node").select("a", F.col("node").alias("b"))
 
 
 def _alike(compared: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
