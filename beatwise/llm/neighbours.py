@@ -8,6 +8,7 @@ ascend together, a bit at a time, until enough candidates have come.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,8 +33,8 @@ class Forest:
         weights = np.uint64(1) << np.arange(BITS, dtype=np.uint64)[::-1]
         return np.stack([((vectors @ p) > 0).astype(np.uint64) @ weights for p in self.planes])
 
-    def candidates(self, queries: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each query at least ``least`` places in the sorted arrays, all if there are fewer: (query, row)."""
+    def candidates(self, queries: np.ndarray, least: int) -> np.ndarray:
+        """For each query, which rows stand at the ``least`` or more places reached in the sorted arrays (all if there are fewer)."""
         keys = self.strings(np.column_stack([queries, np.zeros(len(queries), np.float32)]))
         begin = np.zeros((len(keys), len(queries)), np.int64)
         end = begin.copy()
@@ -47,12 +48,11 @@ class Forest:
             open_ = open_[(end - begin)[:, open_].sum(0) < least]
             if not len(open_):
                 break
-        sizes = (end - begin).ravel()
-        place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        tree, query = np.divmod(np.repeat(np.arange(len(sizes)), sizes), len(queries))
-        rows = self.order[tree, begin.ravel()[np.repeat(np.arange(len(sizes)), sizes)] + place]
-        both = np.unique(query * self.order.shape[1] + rows)
-        return np.divmod(both, self.order.shape[1])
+        found = np.zeros((len(queries), self.order.shape[1]), bool)
+        for order, first, last in zip(self.order, begin, end):
+            for row, i, j in zip(found, first, last):
+                row[order[i:j]] = True
+        return found
 
 
 def best(query: np.ndarray, row: np.ndarray, score: np.ndarray, names: np.ndarray, k: int) -> np.ndarray:
@@ -64,7 +64,7 @@ def best(query: np.ndarray, row: np.ndarray, score: np.ndarray, names: np.ndarra
 
 def search(
     vectors: DataFrame, asked: Column, k: int = 20, vec_id: str = "vec_id", embedding: str = "embedding",
-    trees: int = 10, least: int = 800, query_rows: int = 20_000, index_rows: int = 50_000,
+    trees: int = 10, least: int = 800, per_row: float = 1.6, query_rows: int = 20_000, index_rows: int = 50_000,
 ) -> DataFrame:
     """The ``k`` nearest vectors of each vector for which ``asked`` holds, by inner product.
 
@@ -77,8 +77,11 @@ def search(
 
     Every vector is indexed, in forests of at most ``index_rows`` that lie
     where the vectors are read; queries visit them in blocks of about
-    ``query_rows``. Of equal vectors only the first ``k + 1`` ids can be
-    among the nearest, so no more are kept.
+    ``query_rows``. A query ascends until it has ``least`` places of a forest,
+    and ``per_row`` places for each row of it: in many dimensions the nearest
+    vectors are hardly nearer than the rest, and a fixed number of places would
+    lose more of them the more vectors there are. Of equal vectors only the
+    first ``k + 1`` ids can be among the nearest, so no more are kept.
     """
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
     rows = vectors.select(F.col(vec_id).alias("id"), F.col(embedding).cast("array<float>").alias("v"), asked.alias("asked")).where("id IS NOT NULL")
@@ -95,7 +98,7 @@ def search(
     blocks = queries // query_rows + 1
     for i in range(blocks):
         block = rows.where(F.col("asked") & (F.pmod(F.xxhash64("id"), F.lit(blocks)) == i)).select("id", "v").toArrow()
-        part = kept.mapInArrow(_searcher(block, longest, k, trees, least, index_rows), "query_id long, vec_id long, score double")
+        part = kept.mapInArrow(_searcher(block, longest, k, trees, least, per_row, index_rows), "query_id long, vec_id long, score double")
         found = part if found is None else found.unionAll(part)
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
@@ -106,17 +109,24 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(column.flatten()).reshape(len(column), -1)
 
 
-def _searcher(block: pa.Table, longest: float, k: int, trees: int, least: int, index_rows: int):
+def _searcher(block: pa.Table, longest: float, k: int, trees: int, least: int, per_row: float, index_rows: int):
     asked, points = block.column("id").to_numpy(), matrix(block.column("v")) if block.num_rows else np.empty((0, 1), np.float32)
 
     def visit(ids: np.ndarray, vectors: np.ndarray) -> Iterator[pa.RecordBatch]:
         forest = Forest(vectors, longest, trees)
-        for at in range(0, len(asked), 256):
-            query, row = forest.candidates(points[at : at + 256], least)
+        places = max(least, math.ceil(per_row * len(ids)))
+        exact = vectors.astype(np.float64)
+        # Sums of products taken in another order differ by no more than this.
+        margin = 2 * np.finfo(np.float64).eps * vectors.shape[1] * longest**2
+        for at in range(0, len(asked), 64):
+            part = points[at : at + 64].astype(np.float64)
+            found = forest.candidates(points[at : at + 64], places) & (asked[at : at + 64, None] != ids)
+            rough = np.where(found, part @ exact.T, -np.inf)
+            if len(ids) > k:
+                found &= rough >= np.partition(rough, -k, axis=1)[:, -k, None] - margin
+            query, row = np.nonzero(found)
+            score = np.einsum("ij,ij->i", part[query], exact[row])
             query = query + at
-            other = asked[query] != ids[row]
-            query, row = query[other], row[other]
-            score = np.einsum("ij,ij->i", points[query].astype(np.float64), vectors[row].astype(np.float64))
             top = best(query, row, score, ids, k)
             yield pa.RecordBatch.from_arrays([pa.array(asked[query[top]]), pa.array(ids[row[top]]), pa.array(score[top])], ["query_id", "vec_id", "score"])
 
