@@ -152,50 +152,3 @@ def online_update(
             new_c[heavy], new_c[light] = x + p, x - p
             new_w[heavy] = new_w[light] = mean_w
     return new_c, new_w
-
-
-def fold_table(
-    table: pa.Table,
-    ids: np.ndarray,
-    centres: np.ndarray,
-    weights: np.ndarray,
-    decay: float,
-    base_version: int,
-) -> pa.Table:
-    """Fold the time buckets of an Arrow table in order, one update per bucket.
-
-    ``table`` has ``bucket`` and ``signal`` columns. Returns one row per
-    (version, centre): version ``base_version + i`` holds the model after the
-    i-th bucket, with the bucket and its signal count.
-    """
-    k, dim = centres.shape
-    buckets = table.column("bucket").to_numpy()
-    signals, _ = signal_matrix(table.column("signal"), dim)
-    order = np.argsort(buckets, kind="stable")
-    buckets, signals = buckets[order], signals[order]
-    uniq, starts = np.unique(buckets, return_index=True)
-    ends = np.append(starts[1:], len(buckets))
-    n_buckets = len(uniq)
-    out = np.empty((n_buckets * k, dim))
-    out_w = np.empty(n_buckets * k)
-    for i, (lo, hi) in enumerate(zip(starts, ends)):
-        batch = signals[lo:hi]
-        best, _ = nearest(batch, centres)
-        counts = np.bincount(best, minlength=k).astype(np.float64)
-        sums = np.zeros_like(centres)
-        np.add.at(sums, best, batch)
-        centres, weights = online_update(centres, weights, counts, sums, decay)
-        out[i * k : (i + 1) * k] = centres
-        out_w[i * k : (i + 1) * k] = weights
-    offsets = pa.array(np.arange(0, n_buckets * k * dim + 1, dim, dtype=np.int32))
-    return pa.table(
-        {
-            "version": pa.array(np.repeat(base_version + 1 + np.arange(n_buckets), k), pa.int64()),
-            "bucket": pa.array(np.repeat(uniq, k), pa.int64()),
-            "cluster_id": pa.array(np.tile(ids, n_buckets), pa.int32()),
-            "center": pa.ListArray.from_arrays(offsets, pa.array(out.ravel(), pa.float64())),
-            "weight": pa.array(out_w, pa.float64()),
-            "n_signals": pa.array(np.repeat(ends - starts, k), pa.int64()),
-            "run_start": pa.array(np.full(n_buckets * k, base_version + 1), pa.int64()),
-        }
-    )

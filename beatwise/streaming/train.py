@@ -21,10 +21,9 @@ State folder layout:
 
 After each micro-batch every complete bucket is folded in time order, each
 into the latest version. The newest bucket is held back until the input is
-finished, since later micro-batches may still add to it. Consecutive small
-buckets are folded together in one task, up to ``chunk_rows`` signals (a
-bounded group); a bucket larger than that is folded with a distributed
-update (partial sums per task, k-row model on the driver).
+finished, since later micro-batches may still add to it. Every bucket is
+folded with a distributed update (partial sums per task, k-row model on the
+driver), so neither a bucket's signals nor all versions meet in one task.
 """
 
 from __future__ import annotations
@@ -33,7 +32,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from beatwise.functions.kernels import fold_table
 from beatwise.operators.online import online_kmeans_update
 from beatwise.sources.models import Centres, collect_model
 from beatwise.sources.records import DIMENSION, RECORD_ID, decode_messages
@@ -51,8 +49,8 @@ VERSION_SCHEMA = T.StructType(
     ]
 )
 
-# Versions are stored in runs: all versions written by one fold share the
-# partition named by the first of them.
+# Versions are stored in runs: versions written together share the partition
+# named by the first of them.
 STORED_VERSION_SCHEMA = T.StructType(
     VERSION_SCHEMA.fields + [T.StructField("run_start", T.LongType())]
 )
@@ -68,8 +66,8 @@ STAGED_SCHEMA = T.StructType(
     ]
 )
 
-# Largest number of signals folded together in one task.
-DEFAULT_CHUNK_ROWS = 200_000
+# Largest number of versions held on the driver before they are written.
+RUN_VERSIONS = 100
 
 
 def training_signals(records: DataFrame, bucket_seconds: int, dim: int = DIMENSION) -> DataFrame:
@@ -90,12 +88,10 @@ class OnlineTrainer:
         state_dir: str,
         init: Centres,
         decay: float = 1.0,
-        chunk_rows: int = DEFAULT_CHUNK_ROWS,
     ):
         self.spark = spark
         self.state = state_dir
         self.decay = float(decay)
-        self.chunk_rows = int(chunk_rows)
         if not self._exists(self.init_path):
             self._write_model(init, 0, None, 0, self.init_path)
 
@@ -133,16 +129,24 @@ class OnlineTrainer:
         names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
         return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
 
-    def _write_model(self, model: Centres, version: int, bucket, n: int, path: str) -> None:
-        rows = [
+    @staticmethod
+    def _version_rows(model: Centres, version: int, bucket: int | None, n: int) -> list[tuple]:
+        return [
             (int(version), bucket, int(i), [float(v) for v in c], float(w), int(n))
             for i, c, w in zip(model.ids, model.matrix, model.weights)
         ]
+
+    def _write_model(self, model: Centres, version: int, bucket, n: int, path: str) -> None:
+        rows = self._version_rows(model, version, bucket, n)
         self.spark.createDataFrame(rows, VERSION_SCHEMA).write.mode("overwrite").parquet(path)
 
-    def _write_versions(self, versions: DataFrame) -> None:
+    def _write_run(self, rows: list[tuple]) -> None:
+        """Store consecutive versions as one run, in one file, so that a run is never partly there."""
         (
-            versions.write.mode("overwrite")
+            self.spark.createDataFrame(rows, VERSION_SCHEMA)
+            .withColumn("run_start", F.lit(rows[0][0]).cast("bigint"))
+            .coalesce(1)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_start")
             .parquet(self.models_path)
@@ -216,74 +220,32 @@ class OnlineTrainer:
             self.spark.read.schema(STAGED_SCHEMA)
             .option("basePath", self.staged_path)
             .parquet(*[f"{self.staged_path}/batch_id={b}" for b in batches])
-            .select("bucket", "signal")
+            .select("bucket", "signal", "partition", "offset")
         )
         if last_bucket is not None:
             staged = staged.where(F.col("bucket") > F.lit(last_bucket))
-        # One row per pending bucket: scheduling metadata, not signals.
-        sizes = staged.groupBy("bucket").count().orderBy("bucket").collect()
-        if sizes and not finished:
-            sizes = sizes[:-1]
-        for lo, hi, total, small in self._chunks(sizes):
-            chunk = staged.where(F.col("bucket").between(lo, hi))
-            if small:
-                version, model = self._fold_small(chunk, model, version)
-            else:
-                model, n = online_kmeans_update(chunk, model, self.decay)
+        # A bucket's signals lie together, so that its fold skips the others; those
+        # of a large bucket are spread over several partitions.
+        order = ("bucket", "partition", "offset")
+        staged = staged.repartitionByRange(*order).sortWithinPartitions(*order).persist()
+        try:
+            # One row per pending bucket: scheduling metadata, not signals.
+            buckets = [int(r[0]) for r in staged.select("bucket").distinct().orderBy("bucket").collect()]
+            if not finished:
+                buckets = buckets[:-1]
+            rows = []
+            for i, bucket in enumerate(buckets, 1):
+                signals = staged.where(F.col("bucket") == F.lit(bucket))
+                model, n = online_kmeans_update(signals, model, self.decay)
                 version += 1
-                self._write_versions(
-                    self._version_frame(model, version, lo, n).withColumn(
-                        "run_start", F.lit(version).cast("bigint")
-                    )
-                )
+                rows += self._version_rows(model, version, bucket, n)
+                if i % RUN_VERSIONS == 0 or i == len(buckets):
+                    self._write_run(rows)
+                    rows = []
+        finally:
+            staged.unpersist()
         return version
 
-    def _chunks(self, sizes):
-        """Consecutive buckets grouped into runs of at most ``chunk_rows`` signals."""
-        run = []
-        total = 0
-        for row in sizes:
-            b, n = int(row["bucket"]), int(row["count"])
-            if n > self.chunk_rows:
-                if run:
-                    yield run[0], run[-1], total, True
-                    run, total = [], 0
-                yield b, b, n, False
-                continue
-            if total + n > self.chunk_rows and run:
-                yield run[0], run[-1], total, True
-                run, total = [], 0
-            run.append(b)
-            total += n
-        if run:
-            yield run[0], run[-1], total, True
-
-    def _version_frame(self, model: Centres, version: int, bucket: int, n: int) -> DataFrame:
-        rows = [
-            (int(version), int(bucket), int(i), [float(v) for v in c], float(w), int(n))
-            for i, c, w in zip(model.ids, model.matrix, model.weights)
-        ]
-        return self.spark.createDataFrame(rows, VERSION_SCHEMA)
-
-    def _fold_small(self, chunk: DataFrame, model: Centres, version: int) -> tuple[int, Centres]:
-        """Fold a bounded run of small buckets in one task, in time order."""
-        ids, matrix, weights, decay, base = (
-            model.ids,
-            model.matrix,
-            model.weights,
-            self.decay,
-            version,
-        )
-        schema = STORED_VERSION_SCHEMA
-
-        def fold(table):
-            return fold_table(table, ids, matrix, weights, decay, base)
-
-        versions = chunk.groupBy(F.lit(0).alias("_run")).applyInArrow(fold, schema)
-        self._write_versions(versions)
-        latest_version, _, latest_model = self.latest()
-        return latest_version, latest_model
-
 
 def train_stream(
     spark: SparkSession,
@@ -298,7 +260,6 @@ def train_stream(
     stop_after_batches: int | None = None,
     duration_seconds: float | None = None,
     finished: bool = True,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> OnlineTrainer:
     """Train online from a topic; state and model versions go to ``state_dir``.
 
@@ -307,7 +268,7 @@ def train_stream(
     batches). With ``finished`` the newest time bucket is folded at the end.
     Calling again with the same ``state_dir`` resumes.
     """
-    trainer = OnlineTrainer(spark, state_dir, init, decay, chunk_rows)
+    trainer = OnlineTrainer(spark, state_dir, init, decay)
     records = stream_source(
         spark, topic, source, fmt=fmt, max_files_per_trigger=max_files_per_trigger
     )

@@ -79,12 +79,10 @@ def state_dir(spark):
 
 
 @pytest.mark.parametrize(
-    "scale, bucket_seconds, decay, chunk_rows",
-    [("sf0.01", 60, 0.5, 200_000), ("sf0.01", 1, 1.0, 7), ("sf0.001", 60, 0.5, 0)],
+    "scale, bucket_seconds, decay",
+    [("sf0.01", 60, 0.5), ("sf0.01", 1, 1.0), ("sf0.001", 60, 0.5)],
 )
-def test_stream_training_equals_sequential_fold(
-    spark, data_dir, scale, bucket_seconds, decay, chunk_rows
-):
+def test_stream_training_equals_sequential_fold(spark, data_dir, scale, bucket_seconds, decay):
     tables = f"{data_dir}/{scale}"
     start = (
         collect_model(inputs.model(spark, tables, "warm_start"))
@@ -98,7 +96,6 @@ def test_stream_training_equals_sequential_fold(
         start,
         decay=decay,
         bucket_seconds=bucket_seconds,
-        chunk_rows=chunk_rows,
     )
     centres, weights, n_batches = expected_training(spark, tables, bucket_seconds, start, decay)
     got = train.final_model(trainer).orderBy("cluster_id").collect()
@@ -112,6 +109,22 @@ def test_stream_training_equals_sequential_fold(
         ))
 
 
+def test_many_small_buckets_never_meet_in_one_task(spark):
+    """Versions are stored a hundred at a time, and the model is that of a plain fold."""
+    signals = np.random.default_rng(5).normal(size=(130, 2)).tolist()
+    rows = [(i // 2 if i < 20 else i, x, "t", 0, i) for i, x in enumerate(signals)]
+    trainer = train.OnlineTrainer(spark, state_dir(spark), Centres(np.array([0, 1]), START, np.ones(2)))
+    trainer.stage(spark.createDataFrame(rows, "bucket long, signal array<double>, topic string, partition int, offset long"), 0)
+    assert trainer.fold_pending(finished=True) == 120
+    runs = trainer.versions().groupBy("run_start").agg(F.countDistinct("version")).collect()
+    assert sorted(map(tuple, runs)) == [(1, 100), (101, 20)]
+    buckets = [signals[i : i + 2] for i in range(0, 20, 2)] + [[x] for x in signals[20:]]
+    centres, weights = online_fold(START, np.ones(2), buckets, 1.0)
+    version, bucket, model = trainer.latest()
+    assert (version, bucket) == (120, 129)
+    assert model.matrix == pytest.approx(centres) and model.weights == pytest.approx(weights)
+
+
 def test_training_without_signals_fails(spark, tables):
     trainer = train.train_stream(
         spark,
