@@ -60,19 +60,15 @@ def render(turns: list[Turn], template: Template) -> Rendered:
     the template rewrites history, no spans are given.
     """
     before, spans, said = template([]), [], []
-    around: dict[tuple[str, bool], tuple[int, int]] = {}
     for i, (role, _) in enumerate(turns):
         now = template(turns[: i + 1])
         if not now.startswith(before):
             return Rendered(template(turns), [], [], True)
-        kind = (role, i == 0)
-        if kind not in around:  # what stands around a text depends on its role and on whether it is the first
-            a, b = (template([*turns[:i], (role, probe)]) for probe in ("x", "y"))
-            head = len(commonprefix([a, b]))
-            around[kind] = (head - len(before), len(a) - head - 1)
-        head, tail = around[kind]
+        # What stands around a text may depend on its role, its number and all turns before it.
+        a, b = (template([*turns[:i], (role, probe)]) for probe in ("x", "y"))
+        head = len(commonprefix([a, b]))
         spans.append((len(before), len(now)))
-        said.append((len(before) + head, len(now) - tail))
+        said.append((head, len(now) - (len(a) - head - 1)))
         before = now
     return Rendered(before, spans, said, False)
 
