@@ -55,8 +55,8 @@ def forget(spark: SparkSession, table: DataFrame) -> None:
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, False)
 
 
-def blocks(docs: DataFrame, text: str, summarise: Callable[[list[pa.RecordBatch]], tuple[int, bytes]], name: str) -> DataFrame:
-    """Store the documents as blocks: (block, size, data).
+def blocks(docs: DataFrame, text: str, summarise: Callable[[list[pa.RecordBatch]], tuple[int, bytes]], name: str, most: int = BLOCK_BYTES) -> DataFrame:
+    """Store the documents as blocks of about ``most`` bytes of text: (block, size, data).
 
     ``summarise`` gets a block's chunks of rows and returns a count and what is to be kept of them.
     """
@@ -71,7 +71,7 @@ def blocks(docs: DataFrame, text: str, summarise: Callable[[list[pa.RecordBatch]
         for batch in batches:
             for part in tx.chunks(batch, text):
                 bytes_ = len(tx.flatten(part.column(text))[0])
-                if held and (size + bytes_ > BLOCK_BYTES or len(held) >= 1 << BITS_IN_BLOCK >> 14):
+                if held and (size + bytes_ > most or len(held) >= 1 << BITS_IN_BLOCK >> 14):
                     yield close()
                     number, held, size = number + 1, [], 0
                 held.append(part)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from beatwise.llm import contamination, jaccard, katz, neighbours, packing, repeats, secrets, toxicity, urls
+from beatwise.llm import alignment, contamination, jaccard, katz, neighbours, packing, repeats, secrets, simhash, toxicity, urls, whitening
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -99,3 +99,35 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of every document among those that have nine tenths of their word triples in common."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return jaccard.classes(docs, size=3, percent=90, keep_text=False).select("doc_id", "n_shingles", "component_id")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the 32 directions in which all vectors vary most, with equal variance on each."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    share = F.array(*map(F.lit, model.explained.tolist()))
+    rows = whitening.apply(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        share[F.col("at")].alias("explained"),
+        F.lit(model.error).alias("identity_error"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public vocabularies correspond in every document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    found = alignment.align(table(spark, folder, "documents").select("doc_id", "text"), *files)
+    return found.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")
+
+
+def close_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document's word triples, and its class among those that differ in two bits at most."""
+    found = simhash.classes(table(spark, folder, "documents").select("doc_id", "text"), size=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -2,6 +2,9 @@
 
 import hashlib
 import re
+from collections import Counter
+
+import xxhash
 
 KINDS = [
     ("assign", re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 2, 6),
@@ -137,3 +140,58 @@ def backoff_scores(texts, learn, check_sums=True):
             score += math.log10(p)
         out.append((len(ws), sum(w in one for w in ws), sum(math.log10((one[w] + 1) / (total + len(one) + 1)) for w in ws), score))
     return out, worst
+
+
+def fingerprint(text, size):
+    """SimHash of the runs of ``size`` words, and of all words if there are fewer."""
+    words = [w for w in re.split(r"[\x20\x09-\x0D]+", lower(text)) if w]
+    runs = [" ".join(words[i : i + size]) for i in range(max(len(words) - size + 1, min(len(words), 1)))]
+    hashes = [xxhash.xxh64_intdigest(r.encode(), 42) for r in runs]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
+def linked(keys, close):
+    """The smallest key that each row reaches, where ``close`` tells whether two rows are linked."""
+    root = list(range(len(keys)))
+
+    def top(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for i in range(len(keys)):
+        for j in range(i):
+            if close(i, j):
+                root[top(i)] = top(j)
+    least = {}
+    for i, key in enumerate(keys):
+        if key is not None:
+            least[top(i)] = min(key, least.get(top(i), key))
+    return [least.get(top(i)) for i in range(len(keys))]
+
+
+def alignment(texts, a, b, bytes_a, bytes_b):
+    """Per text: numbers of tokens, groups and links, best links, the sum of counts, and the groups."""
+    found = []
+    for text in texts:
+        ids = (a.encode(" " + text, add_special_tokens=False).ids, b.encode(text, return_type=int)) if text else ([], [])
+        sides = [[table[i] for i in side] for side, table in zip(ids, (bytes_a, bytes_b), strict=True)]
+        if any(b"".join(s) != (" " + (text or "")).encode() for s in sides):
+            found.append(([], []))
+            continue
+        ends = [[len(b"".join(s[: i + 1])) for i in range(len(s))] for s in sides]
+        cuts, groups, low = sorted({*ends[0]} & {*ends[1]}), [], 0
+        for cut in cuts:
+            groups.append([[t for t, e in zip(i, end, strict=True) if low < e <= cut] for i, end in zip(ids, ends, strict=True)])
+            low = cut
+        found.append((ids, groups))
+    links = [[(x, y) for one, two in groups for x in one for y in two] for _, groups in found]
+    count = Counter(pair for own in links for pair in {*own})
+    best = {}
+    for (x, _), n in count.items():
+        best[x] = max(n, best.get(x, 0))
+    return [
+        (len(ids[0]) if ids else 0, len(ids[1]) if ids else 0, len(groups), len(own), sum(count[p] == best[p[0]] for p in own), sum(count[p] for p in own),
+         ";".join("|".join(",".join(map(str, side)) for side in g) for g in groups))
+        for (ids, groups), own in zip(found, links, strict=True)
+    ]
