@@ -22,7 +22,7 @@ from beatwise.session import job_dir
 
 ASKED = "bucket int, block long, data binary"
 #: Text in a block, and keys in a bucket, about.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 BUCKET_KEYS = 1_000_000
 #: Blocks of a task, and rows of a block, are told apart by so many bits.
 BITS_IN_TASK = BITS_IN_BLOCK = 20

@@ -25,6 +25,8 @@ END, BEGIN = np.uint64(1), np.uint64(2)
 #: Counts up to this one are discounted by Good and Turing's rule.
 MOST_DISCOUNTED = 5
 WORDS, PAIRS = 0, 1
+#: Text in a block: its tokens and pairs need some forty times the memory.
+BLOCK_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -117,7 +119,7 @@ def score(docs: DataFrame, train: str, text: str = "text") -> DataFrame:
     spark = docs.sparkSession
     schema = T.StructType([*docs.select(*[docs[f"`{c}`"] for c in kept]).schema.fields, *(T.StructField(n, T.LongType() if i < 3 else T.DoubleType()) for i, n in enumerate(names))])
 
-    blocks = ex.blocks(source, "scored text", _summary(kept, "scored text", "learn from"), "katz-blocks")
+    blocks = ex.blocks(source, "scored text", _summary(kept, "scored text", "learn from"), "katz-blocks", BLOCK_BYTES)
     bits = ex.bucket_bits(blocks.agg(F.sum("size")).first()[0] or 0)
     answers = ex.stored(ex.answered(blocks.mapInArrow(_ask_counts(bits), ex.ASKED), _count), "katz-counts")
     words, pairs = _totals(answers)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Bytes of text handled at once; arrays of eight bytes for each of them fit easily.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = (1 << 20) - 1
 
 #: Odd multiplier of the rolling hash and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C13
@@ -62,7 +62,7 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 def powers(base: int, size: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for i below ``size``."""
-    return _powers(base, 1 << max(22, (size - 1).bit_length()))[:size]
+    return _powers(base, 1 << max(20, (size - 1).bit_length()))[:size]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
