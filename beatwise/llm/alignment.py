@@ -17,10 +17,13 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
@@ -28,18 +31,27 @@ from tokenizers import Tokenizer
 
 from beatwise.llm import exchange as ex
 from beatwise.llm import text as tx
-from beatwise.llm.tokens import SPACE, byte_letters, character_classes
+from beatwise.llm.tokens import byte_letters
 
 #: Text in a block: tokens need some twenty times the memory.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Distinct words remembered by a worker before it starts afresh.
-MOST_REMEMBERED = 300_000
+MOST_REMEMBERED = 150_000
 #: Distinct words encoded as one text.
 WORDS_AT_ONCE = 1000
+LAST_BLANK = 0x3000
+#: An id takes so many bits of a pair.
+ID = 20
 
 COLUMNS = [*((n, T.LongType()) for n in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")), ("groups", T.StringType())]
 
 
+@lru_cache(maxsize=1)
+def blanks() -> np.ndarray:
+    """Which characters are white space to either vocabulary; none is after ``LAST_BLANK``."""
+    return np.array([bool(regex.match(r"\s", chr(i))) for i in range(LAST_BLANK + 2)])
+
+
 def cuts(begins: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Where each token ends, in bytes.
 
@@ -59,6 +71,13 @@ def spread(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
+def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in order and how often each occurs."""
+    values = np.sort(values)
+    new = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
+    return values[new], np.diff(new, append=len(values))
+
+
 class Aligner:
     """Aligns texts that begin with the blank which ``piece_model`` puts before every text."""
 
@@ -70,6 +89,7 @@ class Aligner:
         self.bytes_a = [entries.get(i, b"") for i in range(max(entries) + 1)]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.names = [str(i) for i in range(max(len(self.bytes_a), len(pieces)))]
         self.apart = not any("▁" in p.lstrip("▁") for p in pieces)  # no piece goes on past a blank
         self.forget()
 
@@ -96,37 +116,39 @@ class Aligner:
         text = "".join(texts)
         if len(text) < 2:
             return False
-        raw, a, b = text.encode(), self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="proto").pieces
-        a_ids, b_ids = np.array(a.ids), np.array([p.id for p in b])
-        pieces_a, pieces_b = [self.bytes_a[i] for i in a.ids], [self.bytes_b[i] for i in b_ids.tolist()]
+        raw, a, b = text.encode(), self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="offset_mapping")
+        ids_a, ids_b = a.ids, b["ids"]
+        pieces_a, pieces_b = [*map(self.bytes_a.__getitem__, ids_a)], [*map(self.bytes_b.__getitem__, ids_b)]
         if b"".join(pieces_a) != raw or b"".join(pieces_b) != raw:
             return False
+        a_ids, b_ids = np.array(ids_a), np.array(ids_b)
         bytes_ = np.append(np.flatnonzero((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80), len(raw))
-        spans_a = bytes_[np.array(a.offsets)]
-        spans_b = np.array([(p.begin, p.end) for p in b]) + 1
+        spans_a, spans_b = (np.fromiter(chain.from_iterable(s), np.int64, 2 * len(s)).reshape(-1, 2) for s in (a.offsets, b["offsets"]))
+        spans_b += 1
         spans_b[0, 0] = 0
+        spans_a, spans_b = bytes_[spans_a], bytes_[spans_b]
         ends_a = cuts(*spans_a.T, np.fromiter(map(len, pieces_a), np.int64))
         ends_b = cuts(*spans_b.T, np.fromiter(map(len, pieces_b), np.int64))
-        common = np.intersect1d(ends_a, ends_b)
+        common = np.intersect1d(ends_a, ends_b, assume_unique=True)
         in_a, in_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
 
         # Each distinct id of a group with each one of the other side.
-        (one, times), (two, more) = (np.unique(g << 32 | i, return_counts=True) for g, i in ((in_a, a_ids), (in_b, b_ids)))
-        begin = np.searchsorted(two >> 32, np.arange(len(common) + 1))
-        count = np.diff(begin)[one >> 32]
-        other = np.repeat(begin[one >> 32], count) + spread(count)
-        group, links = np.repeat(one >> 32, count), np.repeat(times, count) * more[other]
-        pairs = np.repeat(one & 0xFFFFFFFF, count) << 32 | two[other] & 0xFFFFFFFF
+        (one, times), (two, more) = (counted(g << ID | i) for g, i in ((in_a, a_ids), (in_b, b_ids)))
+        begin = np.searchsorted(two >> ID, np.arange(len(common) + 1))
+        count = np.diff(begin)[one >> ID]
+        other = np.repeat(begin[one >> ID], count) + spread(count)
+        group, links = np.repeat(one >> ID, count), np.repeat(times, count) * more[other]
+        pairs = np.repeat(one & (1 << ID) - 1, count) << ID | two[other] & (1 << ID) - 1
 
         sizes = np.fromiter((len(t.encode()) for t in texts), np.int64)
         edges = np.searchsorted(common, np.cumsum(sizes)) + 1  # groups up to the end of each text
         of = np.searchsorted(edges, np.arange(len(common)), "right")  # the text of each group
         side = np.concatenate([2 * in_a, 2 * in_b + 1])
         order = np.argsort(side, kind="stable")
-        side, ids = side[order], np.concatenate([a_ids, b_ids])[order].tolist()
+        side, ids = side[order], np.concatenate([a_ids, b_ids])[order]
         mark = np.where(np.diff(side, prepend=-1) == 0, 0, 2 - side % 2)
         mark[np.searchsorted(side, 2 * np.append(0, edges[:-1]))] = 3
-        shown = [",|;"[m] + str(i) if m < 3 else str(i) for m, i in zip(mark.tolist(), ids)]
+        shown = [*map(add, map((",", "|", ";", "").__getitem__, mark.tolist()), map(self.names.__getitem__, ids.tolist()))]
         last = np.searchsorted(side, 2 * edges).tolist()
         self.shown += ["".join(shown[i:j]) for i, j in zip([0, *last], last)]
         n = len(texts)
@@ -141,7 +163,7 @@ class Aligner:
         """Where the parts of the texts begin that can be encoded by themselves."""
         heads = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
         points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
-        space = character_classes()[points] == SPACE
+        space = blanks()[np.minimum(points, LAST_BLANK + 1)]
         alone = np.zeros(len(points), bool)
         if self.apart:
             alone[1:-1] = (points[1:-1] == 0x20) & ~space[:-2] & ~space[2:]
@@ -183,7 +205,7 @@ class Aligner:
         count = np.diff(begins)[word]
         index = np.repeat(begins[word], count) + spread(count)
         row, pairs, links = np.repeat(row, count), np.array(self.pairs)[index], np.array(self.links)[index] * np.repeat(times, count)
-        order = np.lexsort((pairs, row))
+        order = np.argsort(row << 2 * ID | pairs)
         row, pairs, links = row[order], pairs[order], links[order]
         new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (pairs[1:] != pairs[:-1])])[: len(row)])
         return sizes, shown, row[new], pairs[new], np.add.reduceat(links, new) if len(new) else links
@@ -243,7 +265,7 @@ def _ask(bits: int):
                 _, _, pairs, _, which, _ = ex.load(data)
                 names = tx.mixed(pairs.astype(np.uint64))
                 order = np.argsort(names)
-                yield ex.questions(number, bits, names[order], np.bincount(which, minlength=len(pairs))[order], (pairs >> 32)[order])
+                yield ex.questions(number, bits, names[order], np.bincount(which, minlength=len(pairs))[order], (pairs >> ID)[order])
 
     return run
 
@@ -272,7 +294,7 @@ def _finish(top: np.ndarray, names: list[str]):
         known = np.concatenate([np.empty(0, np.int64), *ex.joined(answers)]).astype(np.int64)
         counts = np.empty_like(known)
         counts[np.argsort(tx.mixed(pairs.astype(np.uint64)))] = known
-        best = counts == top[pairs >> 32]
+        best = counts == top[pairs >> ID]
         total = lambda values: np.bincount(row, values[which] * links.astype(np.int64), len(sizes)).astype(np.int64)
         own = [*sizes.T, total(best), total(counts)]
         return pa.table([*table.columns[:-1], *map(pa.array, own), table.column("groups")], names)
