@@ -152,3 +152,68 @@ def online_update(
             new_c[heavy], new_c[light] = x + p, x - p
             new_w[heavy] = new_w[light] = mean_w
     return new_c, new_w
+
+
+class BucketFold:
+    """Streams time-ordered buckets of signals through an online model.
+
+    Every signal of a bucket is assigned to the centres from before it. Only
+    the model and one bucket's running counts and sums are held, so memory
+    doesn't depend on how many signals or buckets there are.
+    """
+
+    # Versions in one batch of output.
+    VERSIONS = 64
+
+    def __init__(self, ids: np.ndarray, centres: np.ndarray, weights: np.ndarray, decay: float, version: int):
+        self.ids, self.centres, self.weights = ids, centres, weights
+        self.decay, self.version = decay, version
+        self.bucket = None
+        self.done = []
+
+    def _start(self, bucket: int) -> None:
+        self.bucket, self.counts, self.sums = bucket, np.zeros(len(self.ids)), np.zeros_like(self.centres)
+
+    def _close(self) -> None:
+        if self.bucket is not None and self.counts.any():
+            self.centres, self.weights = online_update(self.centres, self.weights, self.counts, self.sums, self.decay)
+            self.version += 1
+            self.done.append((self.version, self.bucket, self.centres, self.weights, int(self.counts.sum())))
+
+    def run(self, batches):
+        """Versions of the model after each bucket, from batches of (bucket, signal) sorted by bucket."""
+        for batch in batches:
+            buckets = batch.column(0).to_numpy()
+            signals, ok = signal_matrix(batch.column(1), self.centres.shape[1])
+            edges = np.concatenate([[0], np.flatnonzero(np.diff(buckets)) + 1, [len(buckets)]])
+            for lo, hi in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                if hi > lo and buckets[lo] != self.bucket:
+                    self._close()
+                    self._start(int(buckets[lo]))
+                own = signals[lo:hi][ok[lo:hi]]
+                if len(own):
+                    best, _ = nearest(own, self.centres)
+                    self.counts += np.bincount(best, minlength=len(self.ids))
+                    np.add.at(self.sums, best, own)
+                if len(self.done) >= self.VERSIONS:
+                    yield self.batch()
+        self._close()
+        if self.done:
+            yield self.batch()
+
+    def batch(self) -> pa.RecordBatch:
+        versions, buckets, centres, weights, counts = zip(*self.done)
+        self.done = []
+        k, dim = self.centres.shape
+        offsets = pa.array(np.arange(k * len(versions) + 1, dtype=np.int32) * dim)
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.repeat(versions, k)),
+                pa.array(np.repeat(buckets, k)),
+                pa.array(np.tile(self.ids.astype(np.int32), len(versions))),
+                pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(centres).ravel())),
+                pa.array(np.concatenate(weights)),
+                pa.array(np.repeat(counts, k)),
+            ],
+            names=["version", "bucket", "cluster_id", "center", "weight", "n_signals"],
+        )

@@ -3,37 +3,42 @@
 Training batches are defined by event time, not by when Spark happened to
 read the data: batch n holds the valid signals whose record time falls in the
 n-th time bucket (of ``bucket_seconds``) that has data. The model after each
-batch is one *version*, stored once, so the result depends only on the data
-and not on how the stream was cut into micro-batches or restarted.
+batch is one *version*, so the result depends only on the data and not on how
+the stream was cut into micro-batches, ordered or restarted.
 
 State folder layout:
 
 - ``init``: the start model;
 - ``staged/batch_id=N``: the decoded signals of Spark micro-batch N, with
   their time bucket (a replayed micro-batch overwrites its own partition);
-- ``staged_ranges/batch_id=N``: the latest bucket of micro-batch N, so a fold
-  reads only the batches that hold buckets not yet folded;
-- ``models/run_start=R``: model versions, one row per (version, centre):
-  version V is the model after the V-th time bucket, with that bucket and
-  its signal count. A fold writes its versions as one run named by its first
-  version, so a replayed fold overwrites the same run;
+- ``staged_ranges/batch_id=N``: the first and last bucket of micro-batch N and
+  its number of signals, so a fold reads only the batches that it needs;
+- ``models/run=R/base=V``: model versions, one row per (version, centre). Run R
+  continues from version V, and so replaces what earlier runs had after V;
 - ``_checkpoint``: the stream's offsets and deduplication state.
 
-After each micro-batch every complete bucket is folded in time order, each
-into the latest version. The newest bucket is held back until the input is
-finished, since later micro-batches may still add to it. Every bucket is
-folded with a distributed update (partial sums per task, k-row model on the
-driver), so neither a bucket's signals nor all versions meet in one task.
+Signals are folded in time order. They are cut into time-sorted parts, and one
+task after the other streams the buckets of its part through the model, which
+it takes from the run before. A bucket that spans several parts is folded with
+a distributed update instead. The newest bucket is held back until the input is
+finished, since later micro-batches may still add to it.
+
+If a micro-batch brings signals for a bucket already folded, the next fold goes
+back to the last version before that bucket and folds all from there again.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from beatwise.functions.kernels import BucketFold
 from beatwise.operators.online import online_kmeans_update
-from beatwise.sources.models import Centres, collect_model
+from beatwise.session import job_dir
+from beatwise.sources.models import MODEL_SCHEMA, Centres, collect_model, model_frame
 from beatwise.sources.records import DIMENSION, RECORD_ID, decode_messages
 from beatwise.streaming.runner import run_batches
 from beatwise.streaming.source import dedupe_stream, stream_source
@@ -49,12 +54,14 @@ VERSION_SCHEMA = T.StructType(
     ]
 )
 
-# Versions are stored in runs: versions written together share the partition
-# named by the first of them.
+# ``through`` is the last micro-batch of which a run has all signals up to its bucket.
+RUN_SCHEMA = T.StructType(VERSION_SCHEMA.fields + [T.StructField("through", T.LongType())])
 STORED_VERSION_SCHEMA = T.StructType(
-    VERSION_SCHEMA.fields + [T.StructField("run_start", T.LongType())]
+    RUN_SCHEMA.fields + [T.StructField("run", T.LongType()), T.StructField("base", T.LongType())]
 )
 
+RANGE_SCHEMA = "min_bucket bigint, max_bucket bigint, n bigint, batch_id bigint"
+
 STAGED_SCHEMA = T.StructType(
     [
         T.StructField("bucket", T.LongType()),
@@ -66,8 +73,18 @@ STAGED_SCHEMA = T.StructType(
     ]
 )
 
-# Largest number of versions held on the driver before they are written.
-RUN_VERSIONS = 100
+# Signals that one task folds, about.
+PART_SIGNALS = 500_000
+
+
+@dataclass(frozen=True)
+class Version:
+    """A model version: the last bucket folded into it, and the last micro-batch it has in full."""
+
+    number: int
+    bucket: int | None
+    through: int
+    model: Centres
 
 
 def training_signals(records: DataFrame, bucket_seconds: int, dim: int = DIMENSION) -> DataFrame:
@@ -93,7 +110,7 @@ class OnlineTrainer:
         self.state = state_dir
         self.decay = float(decay)
         if not self._exists(self.init_path):
-            self._write_model(init, 0, None, 0, self.init_path)
+            model_frame(spark, init).write.mode("overwrite").parquet(self.init_path)
 
     @property
     def init_path(self) -> str:
@@ -120,14 +137,14 @@ class OnlineTrainer:
         hpath, fs = self._fs(path)
         return fs.exists(hpath)
 
-    def _partition_values(self, path: str, column: str) -> list[int]:
-        """Values of a partition column, from one folder listing."""
-        hpath, fs = self._fs(path)
-        if not fs.exists(hpath):
-            return []
-        prefix = f"{column}="
-        names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
-        return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
+    def _runs(self) -> list[tuple[int, int]]:
+        """Every run and the version that it continues from, in order, from folder listings."""
+        found = []
+        hpath, fs = self._fs(f"{self.models_path}/run=*/base=*")
+        for status in fs.globStatus(hpath) or []:
+            folder = status.getPath()
+            found.append((int(folder.getParent().getName()[4:]), int(folder.getName()[5:])))
+        return sorted(found)
 
     @staticmethod
     def _version_rows(model: Centres, version: int, bucket: int | None, n: int) -> list[tuple]:
@@ -136,31 +153,35 @@ class OnlineTrainer:
             for i, c, w in zip(model.ids, model.matrix, model.weights)
         ]
 
-    def _write_model(self, model: Centres, version: int, bucket, n: int, path: str) -> None:
-        rows = self._version_rows(model, version, bucket, n)
-        self.spark.createDataFrame(rows, VERSION_SCHEMA).write.mode("overwrite").parquet(path)
-
-    def _write_run(self, rows: list[tuple]) -> None:
+    def _write_run(self, rows: DataFrame, run: int, base: int, through: int) -> None:
         """Store consecutive versions as one run, in one file, so that a run is never partly there."""
         (
-            self.spark.createDataFrame(rows, VERSION_SCHEMA)
-            .withColumn("run_start", F.lit(rows[0][0]).cast("bigint"))
-            .coalesce(1)
+            rows.withColumn("through", F.lit(through).cast("bigint"))
+            .withColumn("run", F.lit(run).cast("bigint"))
+            .withColumn("base", F.lit(base).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_start")
+            .partitionBy("run", "base")
             .parquet(self.models_path)
         )
 
     def versions(self) -> DataFrame:
-        """Every stored version, one row per (version, centre)."""
-        return self.spark.read.schema(STORED_VERSION_SCHEMA).parquet(self.models_path)
+        """Every valid version, one row per (version, centre), without what a later run replaced."""
+        runs, limits, limit = self._runs(), [], 1 << 62
+        for run, base in reversed(runs):
+            limits.append((run, limit))
+            limit = min(limit, base)
+        if not runs:
+            return self.spark.createDataFrame([], STORED_VERSION_SCHEMA)
+        stored = self.spark.read.schema(STORED_VERSION_SCHEMA).parquet(self.models_path)
+        last = self.spark.createDataFrame(limits, "run bigint, last bigint")
+        return stored.join(last, "run").where(F.col("version") <= F.col("last")).drop("last")
 
     def stage(self, signals: DataFrame, batch_id: int) -> None:
         """Store one micro-batch's signals; a replay overwrites the same batch.
 
         The batch's range of buckets is stored beside it (one row), so a later
-        fold reads only the batches that can hold buckets not yet folded.
+        fold reads only the batches that it needs.
         """
         tagged = signals.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
         (
@@ -173,7 +194,11 @@ class OnlineTrainer:
             f"{self.staged_path}/batch_id={int(batch_id)}"
         )
         (
-            written.agg(F.max("bucket").alias("max_bucket"))
+            written.agg(
+                F.min("bucket").alias("min_bucket"),
+                F.max("bucket").alias("max_bucket"),
+                F.count(F.lit(1)).alias("n"),
+            )
             .withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -181,30 +206,27 @@ class OnlineTrainer:
             .parquet(self.ranges_path)
         )
 
-    def _pending_batches(self, last_bucket: int | None) -> list[int]:
-        """Staged batches holding a bucket after ``last_bucket``."""
-        if not self._exists(self.ranges_path):
-            return []
-        ranges = self.spark.read.schema("max_bucket bigint, batch_id bigint").parquet(
-            self.ranges_path
-        )
-        if last_bucket is not None:
-            ranges = ranges.where(F.col("max_bucket") > F.lit(last_bucket))
-        return sorted(r[0] for r in ranges.select("batch_id").collect())
-
-    def latest(self) -> tuple[int, int | None, Centres]:
-        """The newest complete version: (version, bucket, model)."""
-        runs = self._partition_values(self.models_path, "run_start")
+    def _version(self, rows: DataFrame) -> Version | None:
+        """The last version among some."""
+        top = rows.agg(F.max("version")).first()[0]
+        if top is None:
+            return None
+        rows = rows.where(F.col("version") == top).collect()  # a row for each centre
+        model = collect_model(self.spark.createDataFrame([r[2:5] for r in map(tuple, rows)], MODEL_SCHEMA))
+        return Version(int(top), int(rows[0]["bucket"]), int(rows[0]["through"]), model)
+
+    def latest(self) -> Version:
+        """The newest complete version; 0 is the start model."""
+        runs = self._runs()
         if runs:
-            newest = self.spark.read.schema(STORED_VERSION_SCHEMA).parquet(
-                f"{self.models_path}/run_start={runs[-1]}"
-            )
-            top = newest.agg(F.max("version")).first()[0]
-            if top is not None:
-                rows = newest.where(F.col("version") == top)
-                bucket = rows.agg(F.max("bucket")).first()[0]
-                return int(top), int(bucket), collect_model(rows)
-        return 0, None, collect_model(self.spark.read.parquet(self.init_path))
+            path = f"{self.models_path}/run={runs[-1][0]}/base={runs[-1][1]}"
+            return self._version(self.spark.read.schema(RUN_SCHEMA).parquet(path))
+        return Version(0, None, -1, collect_model(self.spark.read.parquet(self.init_path)))
+
+    def _before(self, bucket: int) -> Version:
+        """The last version that has no signal of a bucket or any later one."""
+        earlier = self._version(self.versions().drop("run", "base").where(F.col("bucket") < bucket))
+        return earlier or Version(0, None, -1, collect_model(self.spark.read.parquet(self.init_path)))
 
     def fold_pending(self, finished: bool) -> int:
         """Fold every complete bucket not yet folded; returns the last version.
@@ -212,39 +234,80 @@ class OnlineTrainer:
         With ``finished`` the newest bucket is folded too, since no more data
         will arrive for it.
         """
-        version, last_bucket, model = self.latest()
-        batches = self._pending_batches(last_bucket)
-        if not batches:
-            return version
+        at = self.latest()
+        if not self._exists(self.ranges_path):
+            return at.number
+        # One row per micro-batch: scheduling metadata, not signals.
+        ranges = self.spark.read.schema(RANGE_SCHEMA).parquet(self.ranges_path).collect()
+        new = [r["min_bucket"] for r in ranges if r["batch_id"] > at.through]
+        if at.bucket is not None:
+            new += [at.bucket + 1 for r in ranges if r["max_bucket"] > at.bucket]
+        end = max(r["max_bucket"] for r in ranges) + int(finished)
+        if not new or min(new) >= end:
+            return at.number
+        first = min(new)
+        if at.bucket is not None and first <= at.bucket:
+            at = self._before(first)
+        read = [r for r in ranges if r["max_bucket"] >= first]
         staged = (
             self.spark.read.schema(STAGED_SCHEMA)
             .option("basePath", self.staged_path)
-            .parquet(*[f"{self.staged_path}/batch_id={b}" for b in batches])
+            .parquet(*[f"{self.staged_path}/batch_id={r['batch_id']}" for r in read])
+            .where((F.col("bucket") >= first) & (F.col("bucket") < end))
             .select("bucket", "signal", "partition", "offset")
         )
-        if last_bucket is not None:
-            staged = staged.where(F.col("bucket") > F.lit(last_bucket))
-        # A bucket's signals lie together, so that its fold skips the others; those
-        # of a large bucket are spread over several partitions.
+        through = max(r["batch_id"] for r in ranges)
+        parts = -(-sum(r["n"] for r in read) // PART_SIGNALS)
+        if parts == 1:
+            return self._fold_part(staged, at, through).number
+        return self._fold_parts(staged, parts, at, through).number
+
+    def _next_run(self) -> int:
+        return max((run for run, _ in self._runs()), default=0) + 1
+
+    def _fold_part(self, signals: DataFrame, at: Version, through: int) -> Version:
+        """Stream the buckets of one part through the model, in one task."""
+        fold = BucketFold(at.model.ids, at.model.matrix, at.model.weights, self.decay, at.number)
+        ordered = signals.coalesce(1).sortWithinPartitions("bucket", "partition", "offset")
+        run = self._next_run()
+        self._write_run(
+            ordered.select("bucket", "signal").mapInArrow(fold.run, VERSION_SCHEMA), run, at.number, through
+        )
+        path = f"{self.models_path}/run={run}/base={at.number}"
+        return self._version(self.spark.read.schema(RUN_SCHEMA).parquet(path)) if self._exists(path) else at
+
+    def _fold_bucket(self, signals: DataFrame, bucket: int, at: Version, through: int) -> Version:
+        """Fold a bucket of any size with a distributed update."""
+        model, n = online_kmeans_update(signals, at.model, self.decay)
+        rows = self.spark.createDataFrame(self._version_rows(model, at.number + 1, bucket, n), VERSION_SCHEMA)
+        self._write_run(rows.coalesce(1), self._next_run(), at.number, through)
+        return Version(at.number + 1, bucket, through, model)
+
+    def _fold_parts(self, signals: DataFrame, parts: int, at: Version, through: int) -> Version:
+        """Sort signals by time into parts and fold one after the other."""
+        path = job_dir(self.spark, "time-sorted")
         order = ("bucket", "partition", "offset")
-        staged = staged.repartitionByRange(*order).sortWithinPartitions(*order).persist()
-        try:
-            # One row per pending bucket: scheduling metadata, not signals.
-            buckets = [int(r[0]) for r in staged.select("bucket").distinct().orderBy("bucket").collect()]
-            if not finished:
-                buckets = buckets[:-1]
-            rows = []
-            for i, bucket in enumerate(buckets, 1):
-                signals = staged.where(F.col("bucket") == F.lit(bucket))
-                model, n = online_kmeans_update(signals, model, self.decay)
-                version += 1
-                rows += self._version_rows(model, version, bucket, n)
-                if i % RUN_VERSIONS == 0 or i == len(buckets):
-                    self._write_run(rows)
-                    rows = []
-        finally:
-            staged.unpersist()
-        return version
+        (
+            signals.repartitionByRange(parts, *order)
+            .withColumn("part", F.spark_partition_id())
+            .write.mode("overwrite")
+            .partitionBy("part")
+            .parquet(path)
+        )
+        stored = self.spark.read.schema(T.StructType(signals.schema.fields + [T.StructField("part", T.IntegerType())])).parquet(path)
+        bounds = stored.groupBy("part").agg(F.min("bucket"), F.max("bucket")).orderBy("part").collect()
+        # Buckets that go on in the next part are folded by themselves, after all before them.
+        spanning = [a[2] for a, b in zip(bounds, bounds[1:]) if a[2] == b[1]]
+        for part, low, high in bounds:
+            if low != high or low not in spanning:
+                inner = stored.where((F.col("part") == part) & ~F.col("bucket").isin(spanning))
+                at = self._fold_part(inner, at, through)
+            if high in spanning and at.bucket != high:
+                holding = [b[0] for b in bounds if b[1] <= high <= b[2]]
+                at = self._fold_bucket(stored.where(F.col("part").isin(holding) & (F.col("bucket") == high)), high, at, through)
+        hpath, fs = self._fs(path)
+        fs.delete(hpath, True)
+        return at
 
 
 def train_stream(
@@ -260,9 +323,13 @@ def train_stream(
     stop_after_batches: int | None = None,
     duration_seconds: float | None = None,
     finished: bool = True,
+    **source_options: str,
 ) -> OnlineTrainer:
     """Train online from a topic; state and model versions go to ``state_dir``.
 
+    ``source`` is a file topic path, or ignored with ``fmt='kafka'`` (pass the
+    Kafka options, e.g. ``kafka.bootstrap.servers``, as keywords).
+
     Runs until the available data is consumed (or until ``stop_after_batches``
     micro-batches or ``duration_seconds`` have passed, stopping between
     batches). With ``finished`` the newest time bucket is folded at the end.
@@ -270,11 +337,11 @@ def train_stream(
     """
     trainer = OnlineTrainer(spark, state_dir, init, decay)
     records = stream_source(
-        spark, topic, source, fmt=fmt, max_files_per_trigger=max_files_per_trigger
+        spark, topic, source, fmt=fmt, max_files_per_trigger=max_files_per_trigger, **source_options
     )
     signals = dedupe_stream(training_signals(records, bucket_seconds))
 
-    # A run over stored data folds at its end, so the order of its files doesn't matter.
+    # A run over stored data folds once, at its end.
     live = stop_after_batches is not None or duration_seconds is not None
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -303,14 +370,10 @@ def final_model(trainer: OnlineTrainer) -> DataFrame:
 
     Fails when no training signal was ever folded.
     """
-    version, _, model = trainer.latest()
-    if version == 0:
+    latest = trainer.latest()
+    if latest.number == 0:
         raise RuntimeError("online training saw no valid signal")
-    rows = [
-        (int(i), [float(v) for v in c], float(w))
-        for i, c, w in zip(model.ids, model.matrix, model.weights)
-    ]
-    return trainer.spark.createDataFrame(rows, "cluster_id int, center array<double>, weight double")
+    return model_frame(trainer.spark, latest.model)
 
 
 def model_history(trainer: OnlineTrainer) -> DataFrame:

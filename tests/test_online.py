@@ -109,20 +109,68 @@ def test_stream_training_equals_sequential_fold(spark, data_dir, scale, bucket_s
         ))
 
 
-def test_many_small_buckets_never_meet_in_one_task(spark):
-    """Versions are stored a hundred at a time, and the model is that of a plain fold."""
-    signals = np.random.default_rng(5).normal(size=(130, 2)).tolist()
-    rows = [(i // 2 if i < 20 else i, x, "t", 0, i) for i, x in enumerate(signals)]
-    trainer = train.OnlineTrainer(spark, state_dir(spark), Centres(np.array([0, 1]), START, np.ones(2)))
-    trainer.stage(spark.createDataFrame(rows, "bucket long, signal array<double>, topic string, partition int, offset long"), 0)
-    assert trainer.fold_pending(finished=True) == 120
-    runs = trainer.versions().groupBy("run_start").agg(F.countDistinct("version")).collect()
-    assert sorted(map(tuple, runs)) == [(1, 100), (101, 20)]
-    buckets = [signals[i : i + 2] for i in range(0, 20, 2)] + [[x] for x in signals[20:]]
-    centres, weights = online_fold(START, np.ones(2), buckets, 1.0)
-    version, bucket, model = trainer.latest()
-    assert (version, bucket) == (120, 129)
-    assert model.matrix == pytest.approx(centres) and model.weights == pytest.approx(weights)
+STAGED = "bucket long, signal array<double>, topic string, partition int, offset long"
+
+
+def staged_rows(signals):
+    """Made-up signals: twenty in pairs, one large bucket, then one in each bucket."""
+    return [(i // 2 if i < 20 else 20 if i < 80 else i, x, "t", 0, i) for i, x in enumerate(signals)]
+
+
+def plain_model(rows):
+    buckets = {}
+    for bucket, signal, *_ in rows:
+        buckets.setdefault(bucket, []).append(signal)
+    return *online_fold(START, np.ones(2), [buckets[b] for b in sorted(buckets)], 0.9), len(buckets)
+
+
+def check(trainer, rows):
+    centres, weights, n = plain_model(rows)
+    at = trainer.latest()
+    assert (at.number, at.bucket) == (n, max(r[0] for r in rows))
+    assert at.model.matrix == pytest.approx(centres) and at.model.weights == pytest.approx(weights)
+    versions = trainer.versions().groupBy("version").agg(F.count("*"), F.min("bucket"), F.min("n_signals")).orderBy("version").collect()
+    buckets = sorted({r[0] for r in rows})
+    assert [tuple(v) for v in versions] == [(i, 2, b, sum(r[0] == b for r in rows)) for i, b in enumerate(buckets, 1)]
+
+
+@pytest.mark.parametrize("part_signals", [500_000, 13])  # in one part, and in parts that buckets span
+def test_parts_hand_the_model_on(spark, monkeypatch, part_signals):
+    monkeypatch.setattr(train, "PART_SIGNALS", part_signals)
+    rows = staged_rows(np.random.default_rng(5).normal(size=(130, 2)).tolist())
+    trainer = train.OnlineTrainer(spark, state_dir(spark), Centres(np.array([0, 1]), START, np.ones(2)), 0.9)
+    trainer.stage(spark.createDataFrame(rows, STAGED), 0)
+    assert trainer.fold_pending(finished=False) == 60  # the newest bucket may still grow
+    assert trainer.fold_pending(finished=True) == 61
+    assert trainer.fold_pending(finished=True) == 61
+    check(trainer, rows)
+
+
+def test_late_signals_are_folded_where_they_belong(spark):
+    """Newest first, with a fold after every micro-batch and a restart in between."""
+    rows = staged_rows(np.random.default_rng(6).normal(size=(130, 2)).tolist())
+    state = state_dir(spark)
+    for batch_id, part in enumerate((rows[90:], rows[30:90], rows[::1][5:30] + rows[:2], rows[2:5])):
+        trainer = train.OnlineTrainer(spark, state, Centres(np.array([0, 1]), START, np.ones(2)), 0.9)
+        trainer.stage(spark.createDataFrame(part, STAGED), batch_id)
+        trainer.fold_pending(finished=batch_id % 2 == 1)
+    check(trainer, rows)
+
+
+def test_slices_delivered_newest_first_give_the_model_of_one_run(spark, tables, tmp_path):
+    """Training is stopped after two of four slices and started again."""
+    records = inputs.records(spark, tables).where(F.col("topic") == "normal-ekg-stream").toPandas().sort_values("timestamp")
+    schema = inputs.records(spark, tables).schema
+    for part in reversed(np.array_split(np.arange(len(records)), 4)):
+        spark.createDataFrame(records.iloc[part], schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "topic"))
+    start = random_centres(20, 188, 1.0, 0)
+    args = {"max_files_per_trigger": 1, "bucket_seconds": 1}
+    state = state_dir(spark)
+    train.train_stream(spark, str(tmp_path / "topic"), state, start, stop_after_batches=2, finished=True, **args)
+    got = train.train_stream(spark, str(tmp_path / "topic"), state, start, stop_after_batches=2, **args).latest()
+    centres, weights, n = expected_training(spark, tables, 1, start, 1.0)
+    assert got.number == n
+    assert got.model.matrix == pytest.approx(centres, abs=1e-9) and got.model.weights == pytest.approx(weights)
 
 
 def test_training_without_signals_fails(spark, tables):
