@@ -154,6 +154,22 @@ def online_update(
     return new_c, new_w
 
 
+# Offsets whose deliveries one bitmap holds.
+BITMAP_OFFSETS = 8192
+
+
+def first_deliveries(key, frames, state):
+    """Rows of a block of offsets seen for the first time; the state is a bitmap of the offsets seen."""
+    seen = np.unpackbits(np.frombuffer(state.get[0], np.uint8)) if state.exists else np.zeros(BITMAP_OFFSETS, np.uint8)
+    for frame in frames:
+        at = frame["offset"].to_numpy() % BITMAP_OFFSETS
+        new = np.zeros(len(at), bool)
+        new[np.unique(at, return_index=True)[1]] = True
+        yield frame[new & (seen[at] == 0)].drop(columns="block")
+        seen[at] = 1
+    state.update((np.packbits(seen).tobytes(),))
+
+
 class BucketFold:
     """Streams time-ordered buckets of signals through an online model.
 

@@ -100,6 +100,71 @@ def nearest_center(
     raise ValueError(f"unknown method {method!r}; use 'arrow' or 'sql'")
 
 
+# Versions whose centres are shipped with tasks at once, by the values they hold.
+VERSION_VALUES = 25_000_000
+
+
+def nearest_version(signals: DataFrame, start: Centres, versions: DataFrame) -> DataFrame:
+    """Score each signal against the newest model version from before its time bucket.
+
+    ``signals`` has a ``bucket`` and a ``signal``; ``versions`` has rows of
+    ``bucket, cluster_id, center, weight`` for the model after each bucket, and
+    ``start`` is the model before all of them. The signal column is replaced by
+    ``version_bucket`` (NULL for the start model), ``cluster_id`` and
+    ``distance``. Signals aren't shuffled: versions go to the tasks, in blocks
+    of bounded size, and each block scores the signals of its own time.
+    """
+    buckets = [r[0] for r in versions.select("bucket").distinct().orderBy("bucket").collect()]
+    step = max(1, VERSION_VALUES // max(start.matrix.size, 1))
+    names = [c for c in signals.columns if c != "signal"]
+    schema = T.StructType(
+        [signals.schema[c] for c in names]
+        + [
+            T.StructField("version_bucket", T.LongType()),
+            T.StructField("cluster_id", T.IntegerType()),
+            T.StructField("distance", T.DoubleType()),
+        ]
+    )
+    scored = None
+    for at in range(0, max(len(buckets), 1), step):
+        own = buckets[at : at + step]
+        rows = versions.where(F.col("bucket").between(own[0], own[-1])).collect() if own else []
+        models = {b: [] for b in own}
+        for r in rows:
+            models[r["bucket"]].append((r["cluster_id"], r["center"]))
+        matrices = [np.array([c for _, c in sorted(models[b])]) for b in own]
+        part = signals
+        if at:
+            part = part.where(F.col("bucket") > own[0])
+        if at + step < len(buckets):
+            part = part.where(F.col("bucket") <= buckets[at + step])
+        kernel = _version_kernel(own, [start.matrix, *matrices], start.ids, names, schema.fieldNames())
+        part = part.select(*names, "signal").mapInArrow(kernel, schema)
+        scored = part if scored is None else scored.unionAll(part)
+    return scored
+
+
+def _version_kernel(buckets: list[int], models: list[np.ndarray], ids: np.ndarray, kept: list[str], names: list[str]):
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signals, ok = signal_matrix(batch.column("signal"), models[0].shape[1])
+            which = np.searchsorted(buckets, batch.column("bucket").to_numpy(), "left") if buckets else np.zeros(len(ok), int)
+            best, d2 = np.zeros(len(ok), int), np.full(len(ok), np.nan)
+            for i in np.unique(which):
+                own = which == i
+                best[own], d2[own] = nearest(signals[own], models[i])
+            good = ok & ~np.isnan(d2)
+            used = np.array([0, *buckets])[which]
+            columns = [
+                pa.array(used, pa.int64(), mask=which == 0),
+                pa.array(ids[best], pa.int32(), mask=~good),
+                pa.array(np.sqrt(d2), pa.float64(), mask=~good),
+            ]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *columns], names)
+
+    return score
+
+
 def anomaly_score(signals: DataFrame, model: DataFrame | Centres, **kw) -> DataFrame:
     """Euclidean distance of each signal to its nearest centre."""
     return nearest_center(signals, model, **kw)

@@ -251,14 +251,6 @@ class Sweep:
         rows = [(k, self.costs[k], self.models[k].k) for k in sorted(self.models)]
         return spark.createDataFrame(rows, "k int, cost double, n_centres int")
 
-    def centres_frame(self, spark: SparkSession) -> DataFrame:
-        rows = [
-            (k, int(i), [float(v) for v in c])
-            for k in sorted(self.models)
-            for i, c in zip(self.models[k].ids, self.models[k].matrix)
-        ]
-        return spark.createDataFrame(rows, "k int, cluster_id int, center array<double>")
-
 
 def k_sweep(
     signals: DataFrame, k_min: int = 5, k_max: int = 20, **fit
@@ -276,6 +268,29 @@ def k_sweep(
     return Sweep(models, {k: s.cost for k, s in zip(ks, stats)})
 
 
+SWEEP_SCHEMA = "k int, cost double, centres array<struct<cluster_id: int, center: array<double>>>"
+
+
+def store_sweep(spark: SparkSession, sweep: Sweep, path: str) -> str:
+    """Store each k's cost and centres as one row of one file, so that all appear together or none; returns the path."""
+    rows = [
+        (k, sweep.costs[k], [(int(i), [float(v) for v in c]) for i, c in zip(m.ids, m.matrix)])
+        for k, m in sorted(sweep.models.items())
+    ]
+    spark.createDataFrame(rows, SWEEP_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+    return path
+
+
+def read_sweep(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SWEEP_SCHEMA).parquet(path)
+
+
+def sweep_model(stored: DataFrame, k: int) -> Centres:
+    """The model of one k of a stored sweep."""
+    rows = stored.where(F.col("k") == k).select(F.inline("centres"))
+    return collect_model(rows.withColumn("weight", F.lit(1.0)))
+
+
 def elbow_curve(sweep: DataFrame) -> DataFrame:
     """``cost_ratio = cost(k) / cost(k-1)`` along a sweep ordered by k.
 

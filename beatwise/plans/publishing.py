@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from beatwise.operators import scoring as sc
 from beatwise.plans import inputs
@@ -62,13 +63,13 @@ def verdict_sink(spark: SparkSession, tables: str) -> DataFrame:
     path = f"{job_dir(spark, 'verdict-sink')}/verdicts"
     model = inputs.model(spark, tables)
     scored = sc.center_lookup(inputs.scored_topic(spark, tables, keep_signal=True), model)
-    write_verdicts(
-        scored.select(
-            "topic", "partition", "offset", "cluster_id", "distance", "is_anomaly", "signal", "center"
-        ),
-        path,
+    kept = scored.select(
+        "topic", "partition", "offset", "cluster_id", "distance", "is_anomaly", "signal", "center"
     )
-    return spark.read.parquet(path).select(
+    write_verdicts(kept, path)
+    # With the schema given, a topic without valid records gives no rows.
+    schema = T.StructType([*kept.schema.fields, T.StructField("verdict", T.StringType())])
+    return spark.read.schema(schema).parquet(path).select(
         "topic",
         "partition",
         "offset",

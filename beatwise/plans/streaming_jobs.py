@@ -54,7 +54,7 @@ def stream_source_rows(spark: SparkSession, tables: str) -> DataFrame:
         )
 
     run_batches(rows, keep, f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/records").select(*ID, "key", "value", "timestamp")
+    return spark.read.schema(rows.schema).parquet(f"{out}/records").select(*ID, "key", "value", "timestamp")
 
 
 def _detect(spark: SparkSession, tables: str, model_name: str) -> detect.DetectionOutput:
@@ -87,7 +87,7 @@ def stream_detect(spark: SparkSession, tables: str) -> DataFrame:
 def stream_preview(spark: SparkSession, tables: str) -> DataFrame:
     """The first decoded rows of each micro-batch, shown while all rows are scored."""
     out = _detect(spark, tables, inputs.FROZEN_MODEL)
-    return spark.read.parquet(out.preview).select(
+    return spark.read.schema(detect.PREVIEW_SCHEMA).parquet(out.preview).select(
         F.col("batch_id").cast("bigint").alias("batch_id"), *detect.PREVIEW_COLUMNS
     )
 
@@ -97,7 +97,8 @@ def structured_stream_console(spark: SparkSession, tables: str) -> DataFrame:
     table = aggregates.console_stream(
         spark, _topic_path(tables), job_dir(spark, "console"), inputs.SCORING_TOPIC
     )
-    return spark.read.parquet(table).select(*ID, "timestamp", "signal_values", "n_values")
+    columns = "topic string, partition int, offset bigint, timestamp string, signal_values array<double>, n_values int"
+    return spark.read.schema(columns).parquet(table)
 
 
 def stream_verdict_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -261,7 +262,9 @@ def train_and_detect(spark: SparkSession, tables: str, run_id: int = 501) -> Dat
             spark, tables, batch_seconds=settings["batch_duration"], state_dir=f"{out}/training"
         )
     centres = collect_model(model)
-    log.info("Number of clusters in a model: %d", centres.k)
+    log.info("Scoring topic %s against %d centres", inputs.SCORING_TOPIC, centres.k)
+    for i, c in zip(centres.ids, centres.matrix):
+        log.info("Centre %d: %s", i, c.tolist())
     result = detect.detect_stream(
         spark,
         _topic_path(tables),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatwise.operators import training as tr
 from beatwise.plans import inputs
@@ -54,10 +55,11 @@ def _sweep(spark: SparkSession, tables: str, k_min: int, k_max: int):
 
 
 def k_sweep(spark: SparkSession, tables: str) -> DataFrame:
-    """Cost and centre count of one fitted model per k from 5 to 19."""
+    """Cost and centre count of one fitted model per k from 5 to 19; the centres are stored with them."""
     signals, sweep = _sweep(spark, tables, 5, 20)
     signals.unpersist()
-    return sweep.frame(spark)
+    path = tr.store_sweep(spark, sweep, job_dir(spark, "k-sweep"))
+    return tr.read_sweep(spark, path).select("k", "cost", F.size("centres").alias("n_centres"))
 
 
 def elbow_curve(spark: SparkSession, tables: str) -> DataFrame:
@@ -133,9 +135,9 @@ def batch_train_model(
     finally:
         signals.unpersist()
     tr.centres_frame(spark, model).write.mode("overwrite").parquet(f"{out_dir}/model")
-    log.info("Number of clusters in a model: %d", model.k)
+    log.info("Trained %d centres", model.k)
     for i, c in zip(model.ids, model.matrix):
-        log.info("Cluster center %d : %s", i, c.tolist())
+        log.info("Centre %d: %s", i, c.tolist())
     rows = [
         (int(i), [float(v) for v in c], int(n), k, k is None)
         for i, c, n in zip(model.ids, model.matrix, stats.counts)

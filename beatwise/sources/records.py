@@ -24,12 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatwise.functions.numbers import (
-    all_finite,
-    is_decimal,
-    is_finite,
-    is_non_finite_spelling,
-)
+from beatwise.functions.numbers import all_finite, is_decimal, is_finite
 
 DIMENSION = 188
 RECORD_ID = ["topic", "partition", "offset"]
@@ -41,6 +36,8 @@ MESSAGE_TIME_FORMAT = "MM/dd/yyyy HH:mm:ss"
 _FAST_SCHEMA = "timestamp string, signal_values array<double>, _corrupt string"
 _SLOW_SCHEMA = "timestamp string, signal_values string, _corrupt string"
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "true"}
+# How the JSON reader gives a NaN or Infinity token as text; quoted ones come without quotes.
+_NON_FINITE_TOKEN = r'^"[+-]?(?:NaN|Infinity|INF)"\z'
 
 
 def parse_message_time(text: Column) -> Column:
@@ -58,6 +55,26 @@ def key_text(key: Column) -> Column:
     return key.cast("string")
 
 
+def _is_number(element: Column) -> Column:
+    """Whether an array element is a number, in quotes or not, or a NaN or Infinity token."""
+    return is_decimal(element) | element.rlike(_NON_FINITE_TOKEN)
+
+
+def _as_double(element: Column) -> Column:
+    return F.btrim(element, F.lit('"')).try_cast("double")
+
+
+def _is_one_object(text: Column) -> Column:
+    """Whether nothing but white space is around the object that the JSON reader finds.
+
+    The reader stops at the object's end. As an element before a mark, the text
+    has to be the whole element.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>", _JSON_OPTIONS)
+    whole = (F.size(listed) == 2) & (F.get(listed, F.lit(1)) == "end")
+    return F.coalesce(text.rlike(r"^\s*\{") & whole, F.lit(False))
+
+
 def decode_messages(records: DataFrame, dim: int = DIMENSION) -> DataFrame:
     """Add the decoded message to every record, valid or not.
 
@@ -80,28 +97,35 @@ def decode_messages(records: DataFrame, dim: int = DIMENSION) -> DataFrame:
         & fast_values.isNotNull()
         & (F.size(fast_values) == dim)
         & all_finite(fast_values)
+        # The only closing brace is the last character, so nothing follows the object.
+        & (F.instr(text, "}") == F.length(F.rtrim(text)))
     )
     slow = F.col("_slow")
     elements = F.col("elements")
-    bad_element = F.exists(
-        "elements", lambda e: e.isNull() | ~(is_decimal(e) | is_non_finite_spelling(e))
-    )
-    values = F.transform("elements", lambda e: e.try_cast("double"))
+    bad_element = F.exists("elements", lambda e: e.isNull() | ~_is_number(e))
+    values = F.transform("elements", _as_double)
     reason = (
         F.when(F.col("_ok"), F.lit(None).cast("string"))
         .when(F.col("value").isNull(), "null_value")
-        .when(slow.isNull() | slow["_corrupt"].isNotNull(), "bad_json")
+        .when(slow.isNull() | slow["_corrupt"].isNotNull() | ~F.col("_whole"), "bad_json")
         .when(elements.isNull(), "no_signal")
         .when(bad_element, "not_a_number")
         .when(F.exists(values, lambda v: ~is_finite(v)), "not_finite")
         .when(F.size(elements) != dim, "wrong_length")
     )
-    timestamp_text = F.when(F.col("_ok"), fast["timestamp"]).otherwise(slow["timestamp"])
+    timestamp_text = F.when(F.col("_ok"), fast["timestamp"]).when(F.col("_whole"), slow["timestamp"])
     return (
         records.withColumn("_fast", F.from_json(text, _FAST_SCHEMA, _JSON_OPTIONS))
         .withColumn("_ok", F.coalesce(fast_ok, F.lit(False)))
         .withColumn("_slow", F.when(~F.col("_ok"), F.from_json(text, _SLOW_SCHEMA, _JSON_OPTIONS)))
-        .withColumn("elements", F.from_json(slow["signal_values"], "array<string>"))
+        .withColumn("_whole", F.when(~F.col("_ok"), _is_one_object(text)))
+        .withColumn(
+            "elements",
+            F.when(
+                F.col("_whole") & slow["_corrupt"].isNull(),
+                F.from_json(text, "signal_values array<string>", _JSON_OPTIONS)["signal_values"],
+            ),
+        )
         .withColumn("msg_timestamp", timestamp_text)
         .withColumn("msg_time", parse_message_time(F.col("msg_timestamp")))
         .withColumn(
@@ -115,7 +139,7 @@ def decode_messages(records: DataFrame, dim: int = DIMENSION) -> DataFrame:
             "signal",
             F.when(F.col("_ok"), fast_values).when(F.col("reason").isNull(), values),
         )
-        .drop("_fast", "_slow", "_ok")
+        .drop("_fast", "_slow", "_ok", "_whole")
     )
 
 
@@ -242,12 +266,10 @@ def console_rows(records: DataFrame) -> DataFrame:
     ``n_values`` is the array length whenever there is an array.
     """
     decoded = decode_messages(records)
-    other_text = F.exists(
-        "elements", lambda e: e.isNotNull() & ~(is_decimal(e) | is_non_finite_spelling(e))
-    )
+    other_text = F.exists("elements", lambda e: e.isNotNull() & ~_is_number(e))
     lenient = F.when(
         F.col("elements").isNotNull() & ~other_text,
-        F.transform("elements", lambda e: e.try_cast("double")),
+        F.transform("elements", _as_double),
     )
     return decoded.select(
         *RECORD_ID,

@@ -92,7 +92,8 @@ def run_aggregate(
     centres = model if isinstance(model, Centres) else collect_model(model)
     records = stream_source(spark, topic, source, max_files_per_trigger=max_files_per_trigger)
     scored = score_records(records, centres, threshold)
-    counted = aggregate(dedupe_stream(scored) if dedupe else scored)
+    # A running aggregate can follow only Spark's own deduplication, which keeps every id.
+    counted = aggregate(scored.dropDuplicates(RECORD_ID) if dedupe else scored)
     log = f"{out_dir}/changes"
     schema = T.StructType(counted.schema.fields + [T.StructField("batch_id", T.LongType())])
 
@@ -129,13 +130,13 @@ def console_stream(
     source: str,
     out_dir: str,
     topic: str = "ekg-stream",
-    num_rows: int = 20,
+    num_rows: int | None = None,
 ) -> str:
     """Parse every record leniently and print each micro-batch untruncated.
 
-    The schema is printed once and up to ``num_rows`` rows of each batch are
-    shown, as the console sink does; every row is also kept, one per record,
-    in a table below ``out_dir`` whose path is returned.
+    The schema is printed once and then all rows of each batch, fetched a
+    partition at a time; with ``num_rows`` only so many. Every row is also kept,
+    one per record, in a table below ``out_dir`` whose path is returned.
     """
     records = dedupe_stream(stream_source(spark, topic, source))
     rows = console_rows(records)
@@ -144,7 +145,9 @@ def console_stream(
 
     def show(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
-        df.show(num_rows, truncate=False)
+        print(f"-------- batch {batch_id} --------")
+        for row in (df if num_rows is None else df.limit(num_rows)).toLocalIterator():
+            print(row.asDict())
         (
             df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
             .write.mode("overwrite")

@@ -31,6 +31,18 @@ from beatwise.streaming.source import dedupe_stream, stream_source
 
 PREVIEW_COLUMNS = [*RECORD_ID, "msg_time", "n_values"]
 
+# What is read back, also where no record was valid.
+VERDICT_SCHEMA = (
+    "topic string, partition int, offset bigint, key string, msg_time timestamp, record_time timestamp, "
+    "cluster_id int, distance double, is_anomaly boolean, verdict string, batch_id bigint"
+)
+PREVIEW_SCHEMA = (
+    "topic string, partition int, offset bigint, msg_time timestamp, n_values int, batch_id bigint"
+)
+QUARANTINE_SCHEMA = (
+    "topic string, partition int, offset bigint, reason string, n_values int, value binary, batch_id bigint"
+)
+
 
 def score_records(
     records: DataFrame,
@@ -196,7 +208,38 @@ def detect_stream(
 
 def read_verdicts(spark: SparkSession, out: DetectionOutput) -> DataFrame:
     """Verdict rows written by a detection run, as read back from storage."""
-    return spark.read.parquet(out.verdicts)
+    return spark.read.schema(VERDICT_SCHEMA).parquet(out.verdicts)
+
+
+def read_quarantine(spark: SparkSession, out: DetectionOutput) -> DataFrame:
+    """Rejected records written by a detection run."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(out.quarantine)
+
+
+def audit(records: DataFrame, verdicts: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Reconcile what detection stored with the records of its topic, per partition.
+
+    ``n_missing_offsets`` counts the offsets between a partition's first and
+    last that no record has. ``n_lost`` records were stored nowhere,
+    ``n_doubled`` ones more than once. All rows of a record meet in one
+    aggregate, and only its counts go on to that of the partition.
+    """
+    given = [
+        rows.select("partition", "offset", *[F.lit(int(i == j)).alias(c) for j, c in enumerate(("copies", "scored", "rejected"))])
+        for i, rows in enumerate((records, verdicts, quarantine))
+    ]
+    one = given[0].unionAll(given[1]).unionAll(given[2]).groupBy("partition", "offset").agg(
+        *[F.sum(c).alias(c) for c in ("copies", "scored", "rejected")]
+    ).where("copies > 0")
+    return one.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.sum(F.col("copies") - 1).alias("n_redelivered"),
+        (F.max("offset") - F.min("offset") + 1 - F.count(F.lit(1))).alias("n_missing_offsets"),
+        F.count_if(F.col("scored") > 0).alias("n_verdicts"),
+        F.count_if(F.col("rejected") > 0).alias("n_rejected"),
+        F.count_if(F.col("scored") + F.col("rejected") == 0).alias("n_lost"),
+        F.count_if(F.col("scored") + F.col("rejected") > 1).alias("n_doubled"),
+    )
 
 
 def verdict_sink(flagged: DataFrame, path: str) -> None:

@@ -21,6 +21,10 @@ from beatwise.streaming.runner import run_batches
 from beatwise.streaming.source import stream_source
 
 VERDICT_COLUMNS = ["cluster_id", "distance", "is_anomaly"]
+LOG_SCHEMA = (
+    "topic string, partition int, offset bigint, "
+    "cluster_id int, distance double, is_anomaly boolean, batch_id bigint"
+)
 
 
 def merge_batch(batch: DataFrame, batch_id: int, log_path: str) -> None:
@@ -72,7 +76,7 @@ def merge_stream(
 
 def read_merged(spark: SparkSession, log_path: str) -> DataFrame:
     """The verdict table: the change log resolved to one row per record."""
-    return resolve(spark.read.parquet(log_path))
+    return resolve(spark.read.schema(LOG_SCHEMA).parquet(log_path))
 
 
 def compact(spark: SparkSession, log_path: str, target: str) -> None:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from beatwise.functions.kernels import BITMAP_OFFSETS, first_deliveries
 from beatwise.sources.records import RECORD_ID
 from beatwise.sources.tables import stream_glob
 
@@ -69,8 +70,21 @@ def kafka_records(rows: DataFrame) -> DataFrame:
 def dedupe_stream(records: DataFrame) -> DataFrame:
     """Each ``(topic, partition, offset)`` once across micro-batches.
 
-    No first delivery is ever too late, so the ids of all records stay in the
-    stream's state. On a cluster keep that state on disk, with the RocksDB
-    state store.
+    No first delivery is ever too late. What was seen is kept in the stream's
+    state as bitmaps, one for a block of successive offsets of a partition, so
+    the state grows by about a bit for each record. The other columns pass
+    through the operator as JSON text, which keeps them exactly.
     """
-    return records.dropDuplicates(RECORD_ID)
+    fields = [f for f in records.schema.fields if f.name not in RECORD_ID]
+    times = {f.name for f in fields if isinstance(f.dataType, T.TimestampType)}
+    packed = F.to_json(F.struct(*[F.unix_micros(f.name).alias(f.name) if f.name in times else F.col(f.name) for f in fields]))
+    schema = T.StructType([T.StructField(f.name, T.LongType() if f.name in times else f.dataType) for f in fields])
+    passing = "topic string, partition int, offset long, row string"
+    first = (
+        records.select(*RECORD_ID, packed.alias("row"), F.floor(F.col("offset") / BITMAP_OFFSETS).alias("block"))
+        .groupBy("topic", "partition", "block")
+        .applyInPandasWithState(first_deliveries, passing, "seen binary", "append", "NoTimeout")
+    )
+    row = F.from_json("row", schema)
+    columns = {f.name: F.timestamp_micros(row[f.name]) if f.name in times else row[f.name] for f in fields}
+    return first.select(*[columns.get(c, F.col(c)).alias(c) for c in records.columns])

@@ -31,7 +31,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,12 +87,16 @@ class Version:
     model: Centres
 
 
+def time_bucket(seconds: int, time: str = "timestamp") -> Column:
+    """The number of the time bucket, counted from 1970, that a record falls in (UTC)."""
+    return F.floor(F.unix_micros(time) / F.lit(seconds * 1_000_000)).cast("bigint")
+
+
 def training_signals(records: DataFrame, bucket_seconds: int, dim: int = DIMENSION) -> DataFrame:
     """Valid signals with their event-time bucket (stream or batch)."""
     decoded = decode_messages(records, dim).where(F.col("reason").isNull())
-    bucket = F.floor(F.unix_micros("timestamp") / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
     return decoded.select(
-        *RECORD_ID, F.col("timestamp").alias("record_time"), bucket.alias("bucket"), "signal"
+        *RECORD_ID, F.col("timestamp").alias("record_time"), time_bucket(bucket_seconds).alias("bucket"), "signal"
     )
 
 
@@ -215,18 +219,22 @@ class OnlineTrainer:
         model = collect_model(self.spark.createDataFrame([r[2:5] for r in map(tuple, rows)], MODEL_SCHEMA))
         return Version(int(top), int(rows[0]["bucket"]), int(rows[0]["through"]), model)
 
+    def start(self) -> Centres:
+        """The model that training began with."""
+        return collect_model(self.spark.read.parquet(self.init_path))
+
     def latest(self) -> Version:
         """The newest complete version; 0 is the start model."""
         runs = self._runs()
         if runs:
             path = f"{self.models_path}/run={runs[-1][0]}/base={runs[-1][1]}"
             return self._version(self.spark.read.schema(RUN_SCHEMA).parquet(path))
-        return Version(0, None, -1, collect_model(self.spark.read.parquet(self.init_path)))
+        return Version(0, None, -1, self.start())
 
     def _before(self, bucket: int) -> Version:
         """The last version that has no signal of a bucket or any later one."""
         earlier = self._version(self.versions().drop("run", "base").where(F.col("bucket") < bucket))
-        return earlier or Version(0, None, -1, collect_model(self.spark.read.parquet(self.init_path)))
+        return earlier or Version(0, None, -1, self.start())
 
     def fold_pending(self, finished: bool) -> int:
         """Fold every complete bucket not yet folded; returns the last version.

@@ -2,6 +2,7 @@ import datetime as dt
 import json
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from beatwise.sources import records as rec
@@ -153,3 +154,30 @@ def test_message_signals_error_modes(spark):
     assert kept == {0: None, 1: "bad_json", 2: None}
     with pytest.raises(ValueError):
         rec.message_signals(frame, dim=2, on_error="fail")
+
+
+@pytest.mark.parametrize(
+    ("text", "reason", "shown"),
+    [  # made-up messages of two values, most of them broken on purpose
+        ('{"signal_values":[1.0,2.0]}', None, [1.0, 2.0]),
+        ('{"signal_values":[1.0,"2.5"]} \n', None, [1.0, 2.5]),
+        (' {"x":{"y":"}"},"signal_values":[1,2]}', None, [1.0, 2.0]),
+        ('{"signal_values":"[1.0,2.0]"}', "no_signal", None),
+        ('{"signal_values":{"a":1}}', "no_signal", None),
+        ('{"signal_values":[1.0,2.0]} x', "bad_json", None),
+        ('{"signal_values":[1.0,2.0]} {"a":1}', "bad_json", None),
+        ('{"signal_values":[1.0,2.0]},{"a":1}', "bad_json", None),
+        ('{"signal_values":[1.0,2.0]}] x', "bad_json", None),
+        ('[{"signal_values":[1.0,2.0]}]', "bad_json", None),
+        ('{"signal_values":[1.0,"NaN"]}', "not_a_number", None),
+        ('{"signal_values":[NaN,"-Infinity"]}', "not_a_number", None),
+        ('{"signal_values":[1.0,-Infinity]}', "not_finite", [1.0, float("-inf")]),
+        ('{"signal_values":[1.0,null]}', "not_a_number", [1.0, None]),
+        ('{"signal_values":[1.0]}', "wrong_length", [1.0]),
+    ],
+)
+def test_messages_are_one_object_with_an_array_of_numbers(spark, text, reason, shown):
+    records = records_frame(spark, [text])
+    found = rec.decode_messages(records, 2).first()
+    assert found["reason"] == reason and found["signal"] == (shown if reason is None else None)
+    assert rec.console_rows(records).first()["signal_values"] == shown
