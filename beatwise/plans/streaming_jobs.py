@@ -98,7 +98,7 @@ def structured_stream_console(spark: SparkSession, tables: str) -> DataFrame:
         spark, _topic_path(tables), job_dir(spark, "console"), inputs.SCORING_TOPIC
     )
     columns = "topic string, partition int, offset bigint, timestamp string, signal_values array<double>, n_values int"
-    return spark.read.schema(columns).parquet(table)
+    return spark.read.schema(columns).parquet(table).drop("batch_id")
 
 
 def stream_verdict_counts(spark: SparkSession, tables: str) -> DataFrame:
