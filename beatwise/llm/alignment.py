@@ -35,8 +35,8 @@ from beatwise.llm.tokens import byte_letters
 
 #: Text in a block: tokens need some twenty times the memory.
 BLOCK_BYTES = 2 << 20
-#: Distinct words remembered by a worker before it starts afresh.
-MOST_REMEMBERED = 150_000
+#: Distinct words remembered by a worker before it forgets those that came up in one chunk of text only.
+MOST_REMEMBERED = 300_000
 #: Distinct words encoded as one text.
 WORDS_AT_ONCE = 1000
 LAST_BLANK = 0x3000
@@ -91,13 +91,26 @@ class Aligner:
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.names = [str(i) for i in range(max(len(self.bytes_a), len(pieces)))]
         self.apart = not any("▁" in p.lstrip("▁") for p in pieces)  # no piece goes on past a blank
-        self.forget()
-
-    def forget(self) -> None:
         self.places: dict[int, int] = {}
         self.shown: list[str] = []
         self.sizes = array("q")  # tokens of either side, groups and links of each text; no tokens: not aligned
         self.begins, self.pairs, self.links = array("q", [0]), array("q"), array("q")
+        self.chunks = np.zeros(0, np.int64)  # how many chunks of text each was in
+
+    def forget(self) -> None:
+        """Keep the words that came up again, or none if those are too many."""
+        used = self.chunks > 1
+        if 2 * used.sum() > MOST_REMEMBERED:
+            used[:] = False
+        place = np.cumsum(used) - 1
+        self.places = {name: int(place[i]) for name, i in self.places.items() if used[i]}
+        kept, count = np.flatnonzero(used), np.diff(self.begins)
+        index = np.repeat(np.array(self.begins)[kept], count[kept]) + spread(count[kept])
+        self.shown = [self.shown[i] for i in kept.tolist()]
+        self.sizes = array("q", np.array(self.sizes).reshape(-1, 4)[kept].tobytes())
+        self.begins = array("q", np.append(0, np.cumsum(count[kept])).tobytes())
+        self.pairs, self.links = (array("q", np.array(x, np.int64)[index].tobytes()) for x in (self.pairs, self.links))
+        self.chunks = np.ones(len(kept), np.int64)
 
     def learn(self, texts: list[str]) -> None:
         """Align texts and append what is found. Words are encoded many at a time."""
@@ -175,19 +188,23 @@ class Aligner:
         data, offsets = tx.flatten(pc.binary_join_element_wise(empty, column.cast(pa.large_string()).fill_null(""), blank))
         raw, starts = data.tobytes(), self.words(data, offsets)
         ends = np.append(starts[1:], len(data))
-        if len(self.places) > MOST_REMEMBERED:
+        if len(self.shown) > MOST_REMEMBERED:
+            self.chunks = np.append(self.chunks, np.zeros(len(self.shown) - len(self.chunks), np.int64))
             self.forget()
         names, first, which = np.unique(tx.Rolling(data).of(starts, ends), return_index=True, return_inverse=True)
         new = [i for i, name in enumerate(names.tolist()) if name not in self.places]
         self.places.update(zip(names[new].tolist(), range(len(self.shown), len(self.shown) + len(new))))
         self.learn([raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
-        word = np.fromiter(map(self.places.__getitem__, names.tolist()), np.int64, len(names))[which]
+        word = np.fromiter(map(self.places.__getitem__, names.tolist()), np.int64, len(names))
+        self.chunks = np.append(self.chunks, np.zeros(len(self.shown) - len(self.chunks), np.int64))
+        self.chunks[word] += 1
+        word = word[which]
         rows = np.searchsorted(starts, offsets)
         row = np.repeat(np.arange(len(column)), np.diff(rows))
         # Where a word doesn't come back byte by byte, its whole text has to, or has no tokens.
         odd = np.unique(row[np.array(self.sizes)[::4][word] == 0])
         if len(odd):
-            begin = len(self.shown)
+            begin = len(self.shown)  # these have no name, so they go when words are forgotten
             self.learn([raw[a:b].decode() for a, b in zip(offsets[odd].tolist(), offsets[odd + 1].tolist())])
             whole = ~np.isin(row, odd)
             word, row = np.append(word[whole], np.arange(begin, len(self.shown))), np.append(row[whole], odd)
