@@ -25,7 +25,7 @@ SPACE, LETTER, NUMBER, OTHER = 0, 1, 2, 3
 #: English endings that are pre-tokens of their own after an apostrophe.
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Distinct pre-tokens remembered by a worker before it starts afresh.
-MOST_REMEMBERED = 1_000_000
+MOST_REMEMBERED = 250_000
 
 
 @lru_cache(maxsize=1)
