@@ -73,9 +73,9 @@ def samples(docs: DataFrame, text: str = "text", order: str = "doc_id", most_row
 
 def pairs(value: Column) -> Column:
     """Numbers of the pairs of successive characters; other characters share number 0."""
-    size = len(ALPHABET) + 1
-    code = lambda i: F.instr(F.lit(ALPHABET), F.substring(value, i, F.lit(1)))
-    return F.when(F.length(value) > 1, F.transform(F.sequence(F.lit(1), F.length(value) - 1), lambda i: code(i) * size + code(i + 1))).otherwise(F.array().cast("array<int>"))
+    codes = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c))
+    both = F.zip_with(F.slice(codes, 1, F.length(value) - 1), F.slice(codes, 2, F.length(value) - 1), lambda a, b: a * (len(ALPHABET) + 1) + b)
+    return F.when(F.length(value) > 1, both).otherwise(F.array().cast("array<int>"))
 
 
 def train(labelled: DataFrame) -> list[float]:
