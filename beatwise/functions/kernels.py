@@ -89,9 +89,11 @@ class PartialStats:
         self.sums = [np.zeros_like(m) for _, m in models]
         self.costs = [np.zeros(len(ids)) for ids, _ in models]
 
-    def add(self, col: pa.Array) -> None:
+    def add(self, col: pa.Array, used: list[np.ndarray] | None = None) -> None:
+        """Add a batch; ``used`` marks, per model, the rows that count for it (default: all)."""
         for idx, (ids, matrix) in enumerate(self.models):
-            signals, ok = signal_matrix(col, matrix.shape[1])
+            own = col if used is None else col.filter(pa.array(used[idx]))
+            signals, ok = signal_matrix(own, matrix.shape[1])
             best, d2 = nearest(signals, matrix)
             good = ok & ~np.isnan(d2)
             if not good.any():

@@ -100,6 +100,30 @@ def nearest_center(
     raise ValueError(f"unknown method {method!r}; use 'arrow' or 'sql'")
 
 
+def model_distances(signals: DataFrame, models: list[Centres], signal_col: str = "signal") -> DataFrame:
+    """Put ``distances``, from each signal to the nearest centre of each model, in the signal's place.
+
+    All models are served by one pass. A signal that doesn't fit a model (see
+    ``nearest_center``) has NULL there.
+    """
+    names = [c for c in signals.columns if c != signal_col]
+    schema = T.StructType([signals.schema[c] for c in names] + [T.StructField("distances", T.ArrayType(T.DoubleType()))])
+    matrices = [m.matrix for m in models]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.full((batch.num_rows, len(matrices)), np.nan)
+            for i, matrix in enumerate(matrices):
+                rows, ok = signal_matrix(batch.column(signal_col), matrix.shape[1])
+                found[ok, i] = np.sqrt(nearest(rows[ok], matrix)[1])
+            values = pa.array(found.ravel(), mask=np.isnan(found.ravel()))
+            offsets = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * len(matrices))
+            columns = [*(batch.column(c) for c in names), pa.ListArray.from_arrays(offsets, values)]
+            yield pa.RecordBatch.from_arrays(columns, schema.fieldNames())
+
+    return signals.select(*names, signal_col).mapInArrow(score, schema)
+
+
 # Versions whose centres are shipped with tasks at once, by the values they hold.
 VERSION_VALUES = 25_000_000
 

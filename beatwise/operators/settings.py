@@ -25,14 +25,15 @@ DEFAULTS = {
 }
 
 
-def run_config_check(configs: DataFrame) -> DataFrame:
+def run_config_check(configs: DataFrame, *keep: str) -> DataFrame:
     """Typed settings per run with ``is_valid`` and the first ``error``.
 
     Errors, in order: ``unknown_mode`` (only ``basic`` and ``streaming``
     exactly as written), ``bad_number`` (counts and durations must be whole
     numbers; boundary and threshold finite decimals), ``bad_duration`` (a
     duration below 1) and ``no_training_path`` (basic mode without a folder of
-    normal data). An empty k range is not an error.
+    normal data). An empty k range is not an error. Columns named in ``keep``
+    follow unchanged.
     """
     def typed(name, parse, default):
         raw = F.col(name)
@@ -77,4 +78,5 @@ def run_config_check(configs: DataFrame) -> DataFrame:
         training.cast("int").alias("training_duration"),
         error.isNull().alias("is_valid"),
         error.alias("error"),
+        *keep,
     )

@@ -59,23 +59,29 @@ class ClusterStats:
 
 
 def cluster_stats(
-    signals: DataFrame, models: list[Centres], signal_col: str = "signal"
+    signals: DataFrame,
+    models: list[Centres],
+    signal_col: str = "signal",
+    left_out: list[int] | None = None,
 ) -> list[ClusterStats]:
     """Assign every signal to each model's nearest centre and total per centre.
 
     One pass over the signals serves every model. Each task emits one row per
     (model, centre) it saw; the final combine of member sums runs as a vector
-    aggregate with its own partial step.
+    aggregate with its own partial step. With ``left_out``, each model skips
+    the signals whose ``fold`` is the one named for it.
     """
     packed = [(m.ids, m.matrix) for m in models]
+    columns = [signal_col] if left_out is None else [signal_col, "fold"]
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stats = PartialStats(packed)
         for batch in batches:
-            stats.add(batch.column(0))
+            folds = None if left_out is None else batch.column(1).to_numpy()
+            stats.add(batch.column(0), None if left_out is None else [folds != f for f in left_out])
         yield stats.batch()
 
-    partial = signals.select(signal_col).mapInArrow(fold, _STATS_SCHEMA)
+    partial = signals.select(*columns).mapInArrow(fold, _STATS_SCHEMA)
     totals = (
         partial.groupBy("model_idx", "cluster_id")
         .agg(
@@ -141,7 +147,7 @@ def first_signals(signals: DataFrame, k: int) -> Centres:
     return Centres(np.arange(len(rows), dtype=np.int32), matrix, np.ones(len(rows)))
 
 
-def _ml_fit(features: DataFrame, k: int, max_iter: int, tol: float, seed: int) -> np.ndarray:
+def ml_fit(features: DataFrame, k: int, max_iter: int, tol: float, seed: int) -> np.ndarray:
     if k == 1:
         mean = features.agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("m"))
         return np.array([mean.first()["m"]], dtype=np.float64)
@@ -176,7 +182,7 @@ def kmeans_fits(
     try:
         features.count()
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
-            fits = dict(zip(ks, pool.map(lambda k: _ml_fit(features, k, max_iter, tol, seed), ks)))
+            fits = dict(zip(ks, pool.map(lambda k: ml_fit(features, k, max_iter, tol, seed), ks)))
     finally:
         features.unpersist()
     return {

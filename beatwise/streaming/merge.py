@@ -60,25 +60,60 @@ def merge_stream(
     threshold: float = DEFAULT_THRESHOLD,
     max_files_per_trigger: int | None = None,
     stop_after_batches: int | None = None,
+    snapshot_every: int = 100,
 ) -> str:
-    """Merge every micro-batch of a topic's verdicts; returns the log path."""
+    """Merge every micro-batch of a topic's verdicts; returns the log path.
+
+    After every ``snapshot_every`` batches the table is written as a snapshot.
+    """
     centres = model if isinstance(model, Centres) else collect_model(model)
     records = stream_source(spark, topic, source, max_files_per_trigger=max_files_per_trigger)
     log_path = f"{out_dir}/verdict_log"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch, batch_id, log_path)
+        if (batch_id + 1) % snapshot_every == 0:
+            write_snapshot(spark, log_path, batch_id)
+
     run_batches(
         score_records(records, centres, threshold),
-        lambda df, batch_id: merge_batch(df, batch_id, log_path),
+        merge,
         f"{out_dir}/_checkpoint",
         stop_after_batches=stop_after_batches,
     )
     return log_path
 
 
-def read_merged(spark: SparkSession, log_path: str) -> DataFrame:
-    """The verdict table: the change log resolved to one row per record."""
-    return resolve(spark.read.schema(LOG_SCHEMA).parquet(log_path))
+def snapshots(spark: SparkSession, log_path: str) -> list[int]:
+    """The last batch of every complete snapshot, in order.
+
+    A snapshot is complete once Spark has put its success mark there, which is
+    what switches readers over to it.
+    """
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{log_path}_snapshots/*/_SUCCESS")
+    fs = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(int(status.getPath().getParent().getName()) for status in fs.globStatus(marks) or [])
+
+
+def _changes(spark: SparkSession, log_path: str, through: int | None = None) -> DataFrame:
+    """The newest snapshot up to a batch and the log's batches after it."""
+    usable = [n for n in snapshots(spark, log_path) if through is None or n <= through]
+    log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
+    if through is not None:
+        log = log.where(F.col("batch_id") <= through)
+    if not usable:
+        return log
+    table = spark.read.schema(LOG_SCHEMA).parquet(f"{log_path}_snapshots/{usable[-1]}")
+    return table.unionByName(log.where(F.col("batch_id") > usable[-1]))
 
 
-def compact(spark: SparkSession, log_path: str, target: str) -> None:
-    """Write the resolved verdict table, e.g. for readers without the log."""
-    read_merged(spark, log_path).write.mode("overwrite").parquet(target)
+def write_snapshot(spark: SparkSession, log_path: str, through: int) -> None:
+    """Write the verdict table as of a batch; a replayed batch leaves a complete snapshot alone."""
+    if through not in snapshots(spark, log_path):
+        table = resolve(_changes(spark, log_path, through)).withColumn("batch_id", F.lit(int(through)).cast("bigint"))
+        table.write.mode("overwrite").parquet(f"{log_path}_snapshots/{through}")
+
+
+def read_merged(spark: SparkSession, log_path: str) -> DataFrame:
+    """The verdict table: the newest snapshot and later changes, resolved to one row per record."""
+    return resolve(_changes(spark, log_path))

@@ -88,6 +88,41 @@ def test_merge_leaves_one_row_per_record(spark, tables, batch_verdicts):
     assert verdict_set(merged) == batch_verdicts
 
 
+def test_merge_with_snapshots_leaves_one_row_per_record(spark, tables, batch_verdicts):
+    run = {
+        "source": sliced_topic(spark, tables), "model": inputs.model(spark, tables), "out_dir": scratch(spark, "snapshots"),
+        "max_files_per_trigger": 1, "snapshot_every": 2,
+    }
+    merge.merge_stream(spark, **run, stop_after_batches=2)
+    log = merge.merge_stream(spark, **run)
+    last = merge.snapshots(spark, log)[-1]
+    assert last >= 1
+    assert verdict_set(merge.read_merged(spark, log)) == batch_verdicts
+    assert merge.read_merged(spark, log).count() == len(batch_verdicts)
+    # A snapshot that was never completed is not read.
+    os.makedirs(f"{log}_snapshots/{last + 1000}")
+    assert merge.snapshots(spark, log)[-1] == last
+
+
+def test_later_batches_overwrite_a_snapshot(spark):
+    log = scratch(spark, "overwrite") + "/log"
+    columns = "topic string, partition int, offset long, cluster_id int, distance double, is_anomaly boolean, reason string"
+
+    def put(batch_id, *offsets):
+        rows = [("t", 0, o, batch_id, float(batch_id), False, None) for o in offsets]
+        merge.merge_batch(spark.createDataFrame(rows, columns), batch_id, log)
+
+    put(0, 1, 2)
+    put(1, 2, 3)
+    merge.write_snapshot(spark, log, 1)
+    put(2, 3, 4)
+    merge.write_snapshot(spark, log, 2)
+    put(3, 1)
+    put(3, 1)
+    found = {r["offset"]: r["cluster_id"] for r in merge.read_merged(spark, log).collect()}
+    assert found == {1: 3, 2: 1, 3: 2, 4: 2} and merge.snapshots(spark, log) == [1, 2]
+
+
 def test_streaming_counts_equal_batch_counts(spark, tables):
     model = inputs.model(spark, tables)
     source = f"{tables}/ekg_records.parquet"
