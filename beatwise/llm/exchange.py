@@ -78,6 +78,8 @@ def blocks(docs: DataFrame, text: str, summarise: Callable[[list[pa.RecordBatch]
                 size += bytes_
         if held:
             yield close()
+        held = []
+        tx.release()
 
     return stored(docs.mapInArrow(run, "block long, size long, data binary"), name)
 
@@ -128,6 +130,7 @@ def answered(asked: DataFrame, resolve: Callable[[int, list[list[np.ndarray]]],
     """
 
     def run(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        tx.release()
         rows = rows.sort_by("block")  # the same answers if the task is run again
         bucket, block = key[0].as_py(), rows.column("block").to_pylist()
         answers, whole = resolve(bucket % 2, [load(x) for x in rows.column("data")])

@@ -238,6 +238,7 @@ def _alike(compared: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
 
 def _meeting(rows: pa.Table) -> pa.Table:
     """The documents of each of a bucket's names that more than one has, with what is known of them."""
+    tx.release()
     columns = [np.concatenate(c) for c in zip(*(ex.load(x) for x in rows.column("data")), strict=True)]
     order = np.argsort(columns[0], kind="stable")
     names, *columns = (c[order] for c in columns)
@@ -271,6 +272,8 @@ def _ask(size: int, percent: int, bits: int, key: str):
                 yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([number]), pa.array([own], pa.binary())], ask.schema.names)
                 for i in range(0, ask.num_rows, 16):
                     yield ask.slice(i, 16)
+                del table, flat, names, rows, sizes, order, ask, own
+                tx.release()
 
     return run
 
@@ -286,6 +289,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shared(rows: pa.Table) -> pa.Table:
     """The lists of documents that share one of a bucket's names, each list once."""
+    tx.release()
     names, nodes = [], []
     for number, data in zip(rows.column("block").to_pylist(), rows.column("data"), strict=True):
         name, row = ex.load(data)
@@ -307,6 +311,7 @@ def _shared(rows: pa.Table) -> pa.Table:
 
 
 def _texts(rows: pa.Table, needed: pa.Table) -> pa.Table:
+    tx.release()
     nodes = np.sort(needed.column("node").to_numpy())
     _, flat = ex.texts_of(rows.column("data")[0])
     bodies = [data[a:b].tobytes() for data, offsets in flat for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)] if len(nodes) else []
@@ -329,6 +334,7 @@ def _compare(size: int, percent: int, bits: int, go_on: bool):
                     order = np.argsort(name)
                     row = row[order]
                     yield ex.questions(-1, bits, name[order], b[row], left[order], c.differ[row], c.two.sizes[row])
+        tx.release()
 
     return run
 
@@ -341,6 +347,7 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _append(text: str, schema: T.StructType):
     def run(rows: pa.Table, found: pa.Table) -> pa.Table:
+        tx.release()
         table, flat = ex.texts_of(rows.column("data")[0])
         found = found.sort_by("node")
         columns = []

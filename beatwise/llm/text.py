@@ -7,6 +7,7 @@ consist of ASCII characters (or of all non-ASCII ones).
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -53,16 +54,32 @@ def chunks(batch: pa.RecordBatch, column: str, most: int = CHUNK_BYTES) -> Itera
         at = to
 
 
+def release() -> None:
+    """Give memory that finished work has freed back to the system.
+
+    A worker goes on to other tasks, and would keep the most that any of them needed.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 @lru_cache(maxsize=4)
-def _powers(base: int, size: int) -> np.ndarray:
-    steps = np.full(size, base, np.uint64)
-    steps[0] = 1
-    return np.multiply.accumulate(steps)
+def _powers(base: int) -> tuple[np.ndarray, np.ndarray]:
+    """``base ** i`` for i below 2**16, and ``base ** (i * 2**16)`` for i below 2**15, modulo 2**64."""
+    found = []
+    for step, size in ((base, 1 << 16), (pow(base, 1 << 16, 1 << 64), 1 << 15)):
+        steps = np.full(size, step, np.uint64)
+        steps[0] = 1
+        found.append(np.multiply.accumulate(steps))
+    return found[0], found[1]
 
 
 def powers(base: int, size: int) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for i below ``size``."""
-    return _powers(base, 1 << max(20, (size - 1).bit_length()))[:size]
+    """``base ** i`` modulo 2**64 for i below ``size`` (at most 2**31, as texts are shorter)."""
+    low, high = _powers(base)
+    return np.multiply.outer(high[: (size >> 16) + 1], low[: max(size, 1)] if size < 1 << 16 else low).ravel()[:size]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -80,8 +97,9 @@ class Rolling:
         np.cumsum(letters[data] * powers(BASE, len(data)), out=self.sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        back = powers(INVERSE, len(self.sums))
-        return mixed((self.sums[ends] - self.sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+        low, high = _powers(INVERSE)
+        back = low[starts & 0xFFFF] * high[starts >> 16]
+        return mixed((self.sums[ends] - self.sums[starts]) * back + (ends - starts).astype(np.uint64))
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,9 +138,11 @@ def with_columns(
     names, kept = schema.names, [f.name for f in keep]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         compute = prepare()
         for batch in batches:
             for part in chunks(batch, text):
                 yield pa.RecordBatch.from_arrays([*(part.column(n) for n in kept), *compute(part)], names)
+        release()
 
     return df.mapInArrow(run, schema)
