@@ -206,9 +206,8 @@ def distance_histogram(spark: SparkSession, tables: str) -> DataFrame:
 
 def detection_confusion(spark: SparkSession, tables: str) -> DataFrame:
     """Anomaly flags of labelled CSV beats against their class field."""
-    signals = inputs.csv_signals(spark, tables).join(
-        inputs.labelled_signals(spark, tables).select("signal_id", "label"), "signal_id"
-    )
+    label = csv_lines.whole_label(F.element_at("signal", -1))
+    signals = inputs.csv_signals(spark, tables).select("signal", label.alias("label"))
     flagged = sc.anomaly_flag(sc.nearest_center(signals, inputs.model(spark, tables)), inputs.THRESHOLD)
     return flagged.groupBy("label", "is_anomaly").agg(F.count(F.lit(1)).alias("n"))
 
