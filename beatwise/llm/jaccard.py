@@ -16,6 +16,7 @@ next lists, which are far shorter.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from beatwise.llm.components import components
 
 #: Parts for each of the k + 1 signatures of a set.
 SPARE = 1.3
+#: Shares of the buckets that are shuffled one after the other.
+SHARES = 4
 
 
 class Shingles:
@@ -170,9 +173,9 @@ def classes(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int
     rows = asked.where("bucket < 0").mapInArrow(_rows, T.StructType([T.StructField("node", T.LongType()), T.StructField("same", T.LongType()), T.StructField("n", T.LongType()), T.StructField("id", docs.schema[key].dataType)]))
     rows = ex.stored(rows, "jaccard-rows")
     shared = _lists(asked)
+    ex.forget(spark, asked)
     needed = shared.select("node").distinct().select(F.shiftright("node", ex.BITS_IN_BLOCK).alias("block"), "node")
     texts = ex.stored(blocks.select("block", "data").groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(_texts, "node long, body binary"), "jaccard-texts")
-    ex.forget(spark, asked)
 
     links = rows.where("same != node").select(F.col("same").alias("a"), F.col("node").alias("b"))
     compare = lambda pairs, go_on: ex.stored(
@@ -183,6 +186,8 @@ def classes(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int
     links = ex.stored(links.unionAll(similar(compared)), "jaccard-links")
     roots = components(links)
     more = ex.stored(similar(compare(_alike(compared, roots, percent), False)), "jaccard-links")
+    ex.forget(spark, texts)
+    ex.forget(spark, compared)
     if more.limit(1).count():
         roots = components(links.unionAll(more))
 
@@ -198,8 +203,20 @@ def classes(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int
 
 
 def _lists(asked: DataFrame) -> DataFrame:
-    """Lists of documents that share a signature: (list, node), equal lists once."""
-    return ex.stored(asked.where("bucket >= 0").groupBy("bucket").applyInArrow(_shared, "list long, node long").distinct(), "jaccard-lists")
+    """Lists of documents that share a signature: (list, node), equal lists once.
+
+    Signatures take more room than the texts. They are shuffled a share of the
+    buckets at a time, so that they don't lie on disk twice.
+    """
+    share = F.shiftright("bucket", 1) % SHARES
+    found = [
+        ex.stored(asked.where((F.col("bucket") >= 0) & (share == i)).groupBy("bucket").applyInArrow(_shared, "list long, node long"), "jaccard-lists")
+        for i in range(SHARES)
+    ]
+    lists = ex.stored(reduce(DataFrame.unionAll, found).distinct(), "jaccard-lists")
+    for part in found:
+        ex.forget(asked.sparkSession, part)
+    return lists
 
 
 def _with_pivots(shared: DataFrame) -> DataFrame:
