@@ -7,7 +7,6 @@ consist of ASCII characters (or of all non-ASCII ones).
 
 from __future__ import annotations
 
-import ctypes
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -16,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from beatwise.functions.kernels import release
+
 #: Bytes of text handled at once; arrays of eight bytes for each of them fit easily.
 CHUNK_BYTES = (1 << 20) - 1
 
@@ -54,17 +55,6 @@ def chunks(batch: pa.RecordBatch, column: str, most: int = CHUNK_BYTES) -> Itera
         at = to
 
 
-def release() -> None:
-    """Give memory that finished work has freed back to the system.
-
-    A worker goes on to other tasks, and would keep the most that any of them needed.
-    """
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
-    if trim:
-        trim(0)
-
-
 @lru_cache(maxsize=4)
 def _powers(base: int) -> tuple[np.ndarray, np.ndarray]:
     """``base ** i`` for i below 2**16, and ``base ** (i * 2**16)`` for i below 2**15, modulo 2**64."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatwise.operators.scoring import model_distances
-from beatwise.operators.training import Sweep, cluster_stats, elbow_curve, elbow_select, lloyd_step, ml_fit
+from beatwise.operators.training import Sweep, cluster_stats, elbow_curve, elbow_select, finish_fits, ml_fit
 from beatwise.sources.models import Centres
 
 RESULT = (
@@ -51,30 +51,30 @@ def held_out_fits(
     """Model and cost for each pair of a left-out fold and a k.
 
     ``signals`` has ``fold`` and ``signal``. Every model gets its k-means||
-    start from a fit of one step. Then all take their steps in shared passes,
-    until no centre of theirs moves by more than ``tol``.
+    start from a fit of one step; those without the same fold share the cached
+    vectors of the others. Then all take their steps in shared passes, until no
+    centre of theirs moves by more than ``tol``.
     """
+    models = {}
     features = signals.select("fold", array_to_vector("signal").alias("features")).persist()
     try:
         features.count()
 
-        def start(pair: tuple[int, int]) -> Centres:
-            matrix = ml_fit(features.where(F.col("fold") != pair[0]), pair[1], 1, tol, seed)
-            return Centres(np.arange(len(matrix), dtype=np.int32), matrix, np.ones(len(matrix)))
-
-        with ThreadPoolExecutor(parallelism) as pool:
-            models = dict(zip(pairs, pool.map(start, pairs)))
+        for fold in sorted({f for f, _ in pairs}):
+            others = features.where(F.col("fold") != fold).persist()
+            ks = [k for f, k in pairs if f == fold]
+            try:
+                others.count()
+                with ThreadPoolExecutor(parallelism) as pool:
+                    starts = pool.map(lambda k: ml_fit(others, k, 1, tol, seed), ks)
+                    models |= {(fold, k): Centres(np.arange(len(m), dtype=np.int32), m, np.ones(len(m))) for k, m in zip(ks, starts)}
+            finally:
+                others.unpersist()
     finally:
         features.unpersist()
-    moving = list(pairs)
-    for _ in range(max_iter - 1):
-        if not moving:
-            break
-        stats = cluster_stats(signals, [models[p] for p in moving], left_out=[f for f, _ in moving])
-        stepped = {p: lloyd_step(models[p], s) for p, s in zip(moving, stats)}
-        moving = [p for p in moving if np.linalg.norm(stepped[p].matrix - models[p].matrix, axis=1).max() > tol]
-        models |= stepped
-    costs = cluster_stats(signals, [models[p] for p in pairs], left_out=[f for f, _ in pairs])
+    left_out = [f for f, _ in pairs]
+    models = dict(zip(pairs, finish_fits(signals, [models[p] for p in pairs], max_iter - 1, tol, left_out)))
+    costs = cluster_stats(signals, [models[p] for p in pairs], left_out=left_out)
     return {p: (models[p], s.cost) for p, s in zip(pairs, costs)}
 
 

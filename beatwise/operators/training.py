@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from beatwise.functions.kernels import PartialStats
+from beatwise.functions.kernels import PartialStats, release
 from beatwise.sources.models import MODEL_SCHEMA, Centres, collect_model
 
 log = logging.getLogger(__name__)
@@ -63,23 +63,25 @@ def cluster_stats(
     models: list[Centres],
     signal_col: str = "signal",
     left_out: list[int] | None = None,
+    costs: bool = True,
 ) -> list[ClusterStats]:
     """Assign every signal to each model's nearest centre and total per centre.
 
     One pass over the signals serves every model. Each task emits one row per
     (model, centre) it saw; the final combine of member sums runs as a vector
     aggregate with its own partial step. With ``left_out``, each model skips
-    the signals whose ``fold`` is the one named for it.
+    the signals whose ``fold`` is the one named for it. Without ``costs`` they
+    stay 0, which saves time.
     """
     packed = [(m.ids, m.matrix) for m in models]
     columns = [signal_col] if left_out is None else [signal_col, "fold"]
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stats = PartialStats(packed)
+        stats = PartialStats(packed, costs)
         for batch in batches:
-            folds = None if left_out is None else batch.column(1).to_numpy()
-            stats.add(batch.column(0), None if left_out is None else [folds != f for f in left_out])
+            stats.add(batch, left_out)
         yield stats.batch()
+        release()
 
     partial = signals.select(*columns).mapInArrow(fold, _STATS_SCHEMA)
     totals = (
@@ -164,6 +166,23 @@ def ml_fit(features: DataFrame, k: int, max_iter: int, tol: float, seed: int) ->
     return np.array(km.fit(features).clusterCenters(), dtype=np.float64)
 
 
+def finish_fits(
+    signals: DataFrame, models: list[Centres], max_iter: int, tol: float, left_out: list[int] | None = None
+) -> list[Centres]:
+    """Take Lloyd steps with all models in shared passes, until none of a model's centres moves by more than ``tol``."""
+    models, moving = list(models), list(range(len(models)))
+    for _ in range(max_iter):
+        if not moving:
+            break
+        own = None if left_out is None else [left_out[i] for i in moving]
+        stats = cluster_stats(signals, [models[i] for i in moving], left_out=own, costs=False)
+        stepped = {i: lloyd_step(models[i], s) for i, s in zip(moving, stats)}
+        moving = [i for i in moving if np.linalg.norm(stepped[i].matrix - models[i].matrix, axis=1).max() > tol]
+        for i, model in stepped.items():
+            models[i] = model
+    return models
+
+
 def kmeans_fits(
     signals: DataFrame,
     ks: list[int],
@@ -172,22 +191,22 @@ def kmeans_fits(
     seed: int = 0,
     parallelism: int = 8,
 ) -> dict[int, Centres]:
-    """Fit one k-means model per k with ``pyspark.ml`` (k-means|| start).
+    """Fit one k-means model per k.
 
-    The training vectors are cached once for all fits. Independent fits run
-    as concurrent Spark jobs from a few driver threads, so small fits share
-    the cluster instead of queueing.
+    Each starts with one step of ``pyspark.ml`` (k-means|| start). These run as
+    concurrent Spark jobs from a few driver threads, on vectors that are cached
+    once. All further steps are shared: one pass over the signals advances all
+    models, so a sweep takes as many passes as its slowest fit alone.
     """
     features = signals.select(array_to_vector("signal").alias("features")).persist()
     try:
         features.count()
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
-            fits = dict(zip(ks, pool.map(lambda k: ml_fit(features, k, max_iter, tol, seed), ks)))
+            starts = list(pool.map(lambda k: ml_fit(features, k, min(max_iter, 1), tol, seed), ks))
     finally:
         features.unpersist()
-    return {
-        k: Centres(np.arange(len(c), dtype=np.int32), c, np.ones(len(c))) for k, c in fits.items()
-    }
+    models = [Centres(np.arange(len(c), dtype=np.int32), c, np.ones(len(c))) for c in starts]
+    return dict(zip(ks, finish_fits(signals, models, max_iter - 1, tol)))
 
 
 def centres_frame(

@@ -1,7 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from beatwise.functions.kernels import PartialStats, nearest
 from beatwise.operators import training as tr
 from beatwise.plans import inputs
 from beatwise.sources.models import Centres
@@ -119,3 +122,31 @@ def test_cost_of_a_model_with_other_length_is_null(spark, tables):
     assert rows["frozen_a"][2] == signals.count()
     assert rows["frozen_a"][3] == 6
     assert signals.where(F.size("signal") != 188).count() == 0
+
+
+def test_fits_share_their_passes(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    rows = [(i, (rng.normal(size=4) + 9 * (i % 5)).tolist()) for i in range(300)]
+    signals = spark.createDataFrame(rows, "signal_id long, signal array<double>").coalesce(2).persist()
+    passes = []
+    monkeypatch.setattr(tr, "cluster_stats", lambda s, models, f=tr.cluster_stats, **kw: passes.append(len(models)) or f(s, models, **kw))
+    fits = tr.kmeans_fits(signals, [2, 3, 5])
+    assert passes[0] == 3 and len(passes) < 100
+    features = signals.select(array_to_vector("signal").alias("features")).persist()
+    for k, model in fits.items():
+        assert model.matrix == pytest.approx(tr.ml_fit(features, k, 100, 1e-4, 0), abs=1e-3)
+
+
+def test_partial_stats_equal_a_direct_comparison():
+    rng = np.random.default_rng(3)
+    signals = rng.normal(size=(3000, 4)).round(1)  # many are as near to one centre as to another
+    models = [(np.arange(k, dtype=np.int32), rng.normal(size=(k, 4)).round(1)) for k in (1, 3, 8)]
+    folds = np.arange(3000) % 3
+    stats = PartialStats(models)
+    stats.add(pa.RecordBatch.from_arrays([pa.array([*signals.tolist(), [float("nan")] * 4, None]), pa.array([*folds, 5, 5])], ["signal", "fold"]), [0, 1, 2])
+    for i, (_, centres) in enumerate(models):
+        own = signals[folds != i]
+        best, d2 = nearest(own, centres)
+        assert stats.counts[i].tolist() == np.bincount(best, minlength=len(centres)).tolist()
+        assert stats.costs[i] == pytest.approx(np.bincount(best, d2, len(centres)))
+        assert stats.sums[i] == pytest.approx(np.array([own[best == j].sum(0) for j in range(len(centres))]))
