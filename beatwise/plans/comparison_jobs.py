@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise.operators import holdout, training as tr
-from beatwise.operators.scoring import model_distances, nearest_center
+from beatwise.operators.scoring import model_distances, nearest_centers
 from beatwise.operators.settings import run_config_check
 from beatwise.plans import inputs
 from beatwise.plans.streaming_jobs import online_train_model
@@ -129,12 +129,10 @@ def compare_runs(spark: SparkSession, tables: str, live: bool = False) -> DataFr
 def model_swap_impact(spark: SparkSession, tables: str, old: str = "frozen_a", new: str = "frozen_b") -> DataFrame:
     """Beats of the scoring topic whose verdict changes when the new model replaces the old one."""
     rows = inputs.topic_rows(spark, tables).select(*RECORD_ID, "key", "reason", "signal")
-    for name, model in (("old", old), ("new", new)):
-        rows = nearest_center(rows, inputs.model(spark, tables, model))
-        rows = rows.withColumnsRenamed({"cluster_id": f"{name}_cluster_id", "distance": f"{name}_distance"})
+    rows = nearest_centers(rows, {"old": inputs.model(spark, tables, old), "new": inputs.model(spark, tables, new)})
     before, after = (F.col(f"{name}_distance") > inputs.THRESHOLD for name in ("old", "new"))
     changed = rows.where(F.col("reason").isNull() & (before != after))
-    return dedupe_records(changed.drop("signal")).select(
+    return dedupe_records(changed).select(
         *RECORD_ID,
         "key",
         F.when(after, "raised").otherwise("cleared").alias("change"),

@@ -1,9 +1,13 @@
+import time
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from beatwise.functions.vectors import correlation_distance
 from beatwise.operators import scoring as sc
 from beatwise.plans import inputs
-from beatwise.sources.models import MODEL_SCHEMA
+from beatwise.sources.models import MODEL_SCHEMA, Centres
 from oracles import decode_value, nearest
 
 SIGNALS = [[0.0, 0.0], [2.0, 0.0], [3.0, 4.0], [5.0, 5.0], [10.0, 9.0]]
@@ -147,3 +151,23 @@ def test_kafka_columns_become_a_topics(spark):
 
     columns = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
     assert kafka_records(spark.createDataFrame([], columns)).columns == RECORD_SCHEMA.fieldNames()
+
+
+def test_correlation_takes_time_in_proportion_to_the_length(spark):
+    """With the means computed anew at each position, a signal this long would take minutes."""
+    n = 20_000
+    rows = spark.range(1).select(F.transform(F.sequence(F.lit(1), F.lit(n)), lambda i: i % 7 + 0.5).alias("signal"))
+    rows = rows.withColumn("center", F.transform("signal", lambda v: 3 - 2 * v))
+    began = time.monotonic()
+    assert rows.select(correlation_distance(F.col("signal"), F.col("center")).alias("d")).first()["d"] == pytest.approx(2.0)
+    assert time.monotonic() - began < 20
+
+
+def test_several_models_score_in_one_pass(spark):
+    one, two = (Centres(np.arange(len(m), dtype=np.int32), np.array(m), np.ones(len(m))) for m in ([[0.0, 0.0], [3.0, 4.0]], [[9.0, 0.0]]))
+    signals = spark.createDataFrame([(1, [3.0, 0.0]), (2, [5.0]), (3, None)], "id int, signal array<double>")
+    scored = sc.nearest_centers(signals, {"old": one, "new": two})
+    assert [tuple(r) for r in scored.orderBy("id").collect()] == [(1, 0, 3.0, 0, 6.0), (2, None, None, None, None), (3, None, None, None, None)]
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    alone = sc.nearest_center(signals, one, keep_signal=False)
+    assert alone.columns == ["id", "cluster_id", "distance"]
