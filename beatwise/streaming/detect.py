@@ -67,7 +67,7 @@ def score_records(
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
         "signal",
     )
-    scored = nearest_center(decoded, model).drop("signal")
+    scored = nearest_center(decoded, model, keep_signal=False)
     is_anomaly = F.when(F.col("reason").isNull(), F.col("distance") > F.lit(float(threshold)))
     return scored.withColumn("is_anomaly", is_anomaly).withColumn(
         "outcome",
