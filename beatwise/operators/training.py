@@ -150,8 +150,11 @@ def first_signals(signals: DataFrame, k: int) -> Centres:
 
 
 def ml_fit(features: DataFrame, k: int, max_iter: int, tol: float, seed: int) -> np.ndarray:
+    """The centres of ``pyspark.ml``; where there is a ``weight``, a row counts as so many."""
+    weighted = "weight" in features.columns
     if k == 1:
-        mean = features.agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("m"))
+        weight = F.col("weight") if weighted else F.lit(1.0)
+        mean = features.agg(vector_to_array(Summarizer.mean(F.col("features"), weight)).alias("m"))
         return np.array([mean.first()["m"]], dtype=np.float64)
     km = KMeans(
         k=k,
@@ -163,6 +166,8 @@ def ml_fit(features: DataFrame, k: int, max_iter: int, tol: float, seed: int) ->
         solver="row",
         featuresCol="features",
     )
+    if weighted:
+        km = km.setWeightCol("weight")
     return np.array(km.fit(features).clusterCenters(), dtype=np.float64)
 
 
@@ -183,6 +188,30 @@ def finish_fits(
     return models
 
 
+# Groups that many signals are summed up in, to find where fits start.
+GROUPS = 1000
+# Steps that a fit takes on their means at most.
+START_STEPS = 30
+
+
+def group_means(signals: DataFrame, groups: int = GROUPS) -> DataFrame | None:
+    """All signals summed up as the ``features`` (mean) and ``weight`` (size) of groups of similar ones.
+
+    Each signal belongs to the nearest of ``groups`` different signals, which
+    are drawn by their hash. None if there are too few different signals for
+    groups to be worth it.
+    """
+    hashed = signals.select("signal", F.xxhash64("signal").alias("hash"))
+    drawn = [r[0] for r in hashed.select("hash").distinct().orderBy("hash").limit(10 * groups).collect()]
+    if len(drawn) < 10 * groups:
+        return None
+    rows = hashed.where(F.col("hash") <= drawn[groups - 1]).dropDuplicates(["hash"]).orderBy("hash").collect()
+    model = Centres(np.arange(len(rows), dtype=np.int32), np.array([r["signal"] for r in rows]), np.ones(len(rows)))
+    (stats,) = cluster_stats(signals, [model], costs=False)
+    means = centres_frame(signals.sparkSession, lloyd_step(model, stats), stats).where("weight > 0")
+    return means.select(array_to_vector("center").alias("features"), "weight")
+
+
 def kmeans_fits(
     signals: DataFrame,
     ks: list[int],
@@ -193,16 +222,20 @@ def kmeans_fits(
 ) -> dict[int, Centres]:
     """Fit one k-means model per k.
 
-    Each starts with one step of ``pyspark.ml`` (k-means|| start). These run as
-    concurrent Spark jobs from a few driver threads, on vectors that are cached
-    once. All further steps are shared: one pass over the signals advances all
-    models, so a sweep takes as many passes as its slowest fit alone.
+    Each starts with ``pyspark.ml`` (k-means|| start): with one step on the
+    signals or, where there are many, with a fit to the means of groups of them.
+    These run as concurrent Spark jobs from a few driver threads, on vectors
+    that are cached once. All further steps are taken on all signals and are
+    shared: one pass advances all models, so a sweep takes as many passes as
+    its slowest fit alone.
     """
-    features = signals.select(array_to_vector("signal").alias("features")).persist()
+    means = group_means(signals)
+    steps = min(max_iter, 1 if means is None else START_STEPS)
+    features = (signals.select(array_to_vector("signal").alias("features")) if means is None else means.coalesce(1)).persist()
     try:
         features.count()
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
-            starts = list(pool.map(lambda k: ml_fit(features, k, min(max_iter, 1), tol, seed), ks))
+            starts = list(pool.map(lambda k: ml_fit(features, k, steps, tol, seed), ks))
     finally:
         features.unpersist()
     models = [Centres(np.arange(len(c), dtype=np.int32), c, np.ones(len(c))) for c in starts]
@@ -230,8 +263,12 @@ def kmeans_fit(
     and ``cost`` is the total squared distance to the returned centres.
     """
     spark = signals.sparkSession
-    model = kmeans_fits(signals, [k], max_iter, tol, seed)[k]
-    (stats,) = cluster_stats(signals, [model])
+    signals = signals.select("signal").persist()
+    try:
+        model = kmeans_fits(signals, [k], max_iter, tol, seed)[k]
+        (stats,) = cluster_stats(signals, [model])
+    finally:
+        signals.unpersist()
     return fit_rows(spark, model, stats)
 
 

@@ -137,6 +137,27 @@ def test_fits_share_their_passes(spark, monkeypatch):
         assert model.matrix == pytest.approx(tr.ml_fit(features, k, 100, 1e-4, 0), abs=1e-3)
 
 
+def test_fits_to_many_signals_start_from_means_of_all(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    x = np.round(rng.normal(size=(600, 4)) + 9 * rng.integers(0, 3, size=(600, 1)), 3)
+    signals = signals_of(spark, x.tolist()).persist()
+    means = tr.group_means(signals, 20).toPandas()
+    weights = means["weight"].to_numpy()
+    assert len(means) <= 20 and weights.sum() == 600
+    assert weights @ np.array([v.toArray() for v in means["features"]]) == pytest.approx(x.sum(0))
+    assert tr.group_means(signals, 100) is None
+    read = []
+    monkeypatch.setattr(tr, "group_means", lambda s, f=tr.group_means: f(s, 20))
+    monkeypatch.setattr(tr, "ml_fit", lambda rows, *a, f=tr.ml_fit: read.append(rows.count()) or f(rows, *a))
+    fits = tr.kmeans_fits(signals, [1, 3])
+    assert max(read) <= 20
+    for k, model in fits.items():
+        best = nearest(x, model.matrix)[0]
+        assert model.k == k
+        for j in range(k):
+            assert model.matrix[j] == pytest.approx(x[best == j].mean(0), abs=1e-3)
+
+
 def test_partial_stats_equal_a_direct_comparison():
     rng = np.random.default_rng(3)
     signals = rng.normal(size=(3000, 4)).round(1)  # many are as near to one centre as to another
