@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from beatwise.functions.kernels import PartialStats, release
+from beatwise.functions.kernels import PartialStats, packed, release
 from beatwise.sources.models import MODEL_SCHEMA, Centres, collect_model
 
 log = logging.getLogger(__name__)
@@ -171,20 +171,36 @@ def ml_fit(features: DataFrame, k: int, max_iter: int, tol: float, seed: int) ->
     return np.array(km.fit(features).clusterCenters(), dtype=np.float64)
 
 
+def packed_signals(signals: DataFrame, *others: str) -> DataFrame:
+    """Signals for ``cluster_stats`` as bytes, which many passes read much faster than arrays, and other columns."""
+    schema = T.StructType([T.StructField("signal", T.BinaryType()), *(signals.schema[c] for c in others)])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([packed(batch.column(0)), *batch.columns[1:]], batch.schema.names)
+        release()
+
+    return signals.select("signal", *others).mapInArrow(pack, schema)
+
+
 def finish_fits(
     signals: DataFrame, models: list[Centres], max_iter: int, tol: float, left_out: list[int] | None = None
 ) -> list[Centres]:
     """Take Lloyd steps with all models in shared passes, until none of a model's centres moves by more than ``tol``."""
     models, moving = list(models), list(range(len(models)))
-    for _ in range(max_iter):
-        if not moving:
-            break
-        own = None if left_out is None else [left_out[i] for i in moving]
-        stats = cluster_stats(signals, [models[i] for i in moving], left_out=own, costs=False)
-        stepped = {i: lloyd_step(models[i], s) for i, s in zip(moving, stats)}
-        moving = [i for i in moving if np.linalg.norm(stepped[i].matrix - models[i].matrix, axis=1).max() > tol]
-        for i, model in stepped.items():
-            models[i] = model
+    signals = packed_signals(signals, *([] if left_out is None else ["fold"])).persist()
+    try:
+        for _ in range(max_iter):
+            if not moving:
+                break
+            own = None if left_out is None else [left_out[i] for i in moving]
+            stats = cluster_stats(signals, [models[i] for i in moving], left_out=own, costs=False)
+            stepped = {i: lloyd_step(models[i], s) for i, s in zip(moving, stats)}
+            moving = [i for i in moving if np.linalg.norm(stepped[i].matrix - models[i].matrix, axis=1).max() > tol]
+            for i, model in stepped.items():
+                models[i] = model
+    finally:
+        signals.unpersist()
     return models
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from beatwise.functions.kernels import PartialStats, nearest
+from beatwise.functions.kernels import PartialStats, nearest, packed, signal_matrix
 from beatwise.operators import training as tr
 from beatwise.plans import inputs
 from beatwise.sources.models import Centres
@@ -171,3 +171,22 @@ def test_partial_stats_equal_a_direct_comparison():
         assert stats.counts[i].tolist() == np.bincount(best, minlength=len(centres)).tolist()
         assert stats.costs[i] == pytest.approx(np.bincount(best, d2, len(centres)))
         assert stats.sums[i] == pytest.approx(np.array([own[best == j].sum(0) for j in range(len(centres))]))
+
+
+def test_packed_signals_are_read_back():
+    column = pa.array([[0.0], [1.0, 2.0], None, [3.0], [None, 4.0], [], [5.0, 6.0]], pa.list_(pa.float64()))
+    for whole in (column, column.slice(1)):
+        for part in (packed(whole), packed(whole).slice(1, 4)):
+            expected = whole if len(part) == len(whole) else whole.slice(1, 4)
+            (rows, fit), (given, ok) = signal_matrix(part, 2), signal_matrix(expected, 2)
+            assert fit.tolist() == ok.tolist()
+            assert np.array_equal(rows, given, equal_nan=True)
+
+
+def test_fits_read_their_signals_as_bytes(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    signals = signals_of(spark, rng.normal(size=(50, 3)).tolist())
+    read = []
+    monkeypatch.setattr(tr, "cluster_stats", lambda s, *a, f=tr.cluster_stats, **kw: read.append(dict(s.dtypes)["signal"]) or f(s, *a, **kw))
+    tr.finish_fits(signals, [tr.first_signals(signals, 2)], 5, 1e-4)
+    assert set(read) == {"binary"}
