@@ -20,9 +20,10 @@ def run_batches(
     """Run ``process`` on every micro-batch, with offsets kept in ``checkpoint``.
 
     By default the query processes all data available at start and stops.
-    With ``stop_after_batches`` or ``duration_seconds`` it triggers every
-    ``interval_seconds`` and is stopped as soon as that many batches have
-    completed in this run, or the time is up. A batch already under way then
+    With ``stop_after_batches`` it is stopped as soon as that many batches have
+    completed in this run, if the data lasts so long. With ``duration_seconds``
+    it also waits for new data, triggers every ``interval_seconds`` and is
+    stopped when the time is up. A batch already under way then
     is cut short without being committed; a restart with the same checkpoint
     runs it again, so every sink must rewrite a replayed batch in place.
     ``output_mode`` is the stream's output mode (``update`` for running
@@ -47,7 +48,8 @@ def run_batches(
             raise query.exception()
         return done["n"]
 
-    query = writer.trigger(processingTime=f"{interval_seconds} seconds").start()
+    trigger = {"availableNow": True} if duration_seconds is None else {"processingTime": f"{interval_seconds} seconds"}
+    query = writer.trigger(**trigger).start()
     started = time.monotonic()
     while query.isActive:
         elapsed = time.monotonic() - started

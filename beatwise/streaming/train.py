@@ -14,7 +14,8 @@ State folder layout:
 - ``staged_ranges/batch_id=N``: the first and last bucket of micro-batch N and
   its number of signals, so a fold reads only the batches that it needs;
 - ``models/run=R/base=V``: model versions, one row per (version, centre). Run R
-  continues from version V, and so replaces what earlier runs had after V;
+  continues from version V, and so replaces what earlier runs had after V. The
+  first version of a ``block`` has all centres, the others those they changed;
 - ``_checkpoint``: the stream's offsets and deduplication state.
 
 Signals are folded in time order. They are cut into time-sorted parts, and one
@@ -31,14 +32,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from beatwise.functions.kernels import BucketFold
 from beatwise.operators.online import online_kmeans_update
 from beatwise.session import job_dir
-from beatwise.sources.models import MODEL_SCHEMA, Centres, collect_model, model_frame
+from beatwise.sources.models import Centres, collect_model, model_frame
 from beatwise.sources.records import DIMENSION, RECORD_ID, decode_messages
 from beatwise.streaming.runner import run_batches
 from beatwise.streaming.source import dedupe_stream, stream_source
@@ -51,6 +53,7 @@ VERSION_SCHEMA = T.StructType(
         T.StructField("center", T.ArrayType(T.DoubleType())),
         T.StructField("weight", T.DoubleType()),
         T.StructField("n_signals", T.LongType()),
+        T.StructField("block", T.LongType()),
     ]
 )
 
@@ -153,7 +156,7 @@ class OnlineTrainer:
     @staticmethod
     def _version_rows(model: Centres, version: int, bucket: int | None, n: int) -> list[tuple]:
         return [
-            (int(version), bucket, int(i), [float(v) for v in c], float(w), int(n))
+            (int(version), bucket, int(i), [float(v) for v in c], float(w), int(n), int(version))
             for i, c, w in zip(model.ids, model.matrix, model.weights)
         ]
 
@@ -171,6 +174,11 @@ class OnlineTrainer:
 
     def versions(self) -> DataFrame:
         """Every valid version, one row per (version, centre), without what a later run replaced."""
+        before = Window.partitionBy("block", "cluster_id").orderBy("version")
+        return self._stored().withColumn("center", F.last("center", ignorenulls=True).over(before)).drop("block")
+
+    def _stored(self) -> DataFrame:
+        """The valid versions as stored, with NULL for centres that a version left as they were."""
         runs, limits, limit = self._runs(), [], 1 << 62
         for run, base in reversed(runs):
             limits.append((run, limit))
@@ -211,13 +219,17 @@ class OnlineTrainer:
         )
 
     def _version(self, rows: DataFrame) -> Version | None:
-        """The last version among some."""
-        top = rows.agg(F.max("version")).first()[0]
+        """The last version among some stored ones."""
+        top = rows.agg(F.max(F.struct("version", "block"))).first()[0]
         if top is None:
             return None
-        rows = rows.where(F.col("version") == top).collect()  # a row for each centre
-        model = collect_model(self.spark.createDataFrame([r[2:5] for r in map(tuple, rows)], MODEL_SCHEMA))
-        return Version(int(top), int(rows[0]["bucket"]), int(rows[0]["through"]), model)
+        given = F.when(F.col("center").isNotNull(), F.col("version"))
+        centres = rows.where(F.col("block") == top["block"]).groupBy("cluster_id").agg(
+            F.max_by("center", given), F.max_by("weight", "version"), F.max("bucket"), F.max("through")
+        ).orderBy("cluster_id").collect()
+        ids, matrix, weights, buckets, through = zip(*centres)
+        model = Centres(np.array(ids, np.int32), np.array(matrix), np.array(weights))
+        return Version(int(top["version"]), int(buckets[0]), int(through[0]), model)
 
     def start(self) -> Centres:
         """The model that training began with."""
@@ -233,7 +245,7 @@ class OnlineTrainer:
 
     def _before(self, bucket: int) -> Version:
         """The last version that has no signal of a bucket or any later one."""
-        earlier = self._version(self.versions().drop("run", "base").where(F.col("bucket") < bucket))
+        earlier = self._version(self._stored().where(F.col("bucket") < bucket))
         return earlier or Version(0, None, -1, self.start())
 
     def fold_pending(self, finished: bool) -> int:

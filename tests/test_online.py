@@ -173,6 +173,25 @@ def test_slices_delivered_newest_first_give_the_model_of_one_run(spark, tables,
     assert got.model.matrix == pytest.approx(centres, abs=1e-9) and got.model.weights == pytest.approx(weights)
 
 
+def test_versions_store_only_the_centres_that_they_change(spark):
+    """Made-up signals in 100 buckets, each near one of two centres."""
+    rows = [(i, [float(9 * (i % 2)), 0.5], "t", 0, i) for i in range(100)]
+    trainer = train.OnlineTrainer(spark, state_dir(spark), Centres(np.array([0, 1]), np.array([[0.0, 0.0], [9.0, 0.0]]), np.ones(2)))
+    trainer.stage(spark.createDataFrame(rows, STAGED), 0)
+    trainer.fold_pending(finished=True)
+    stored = spark.read.parquet(trainer.models_path)
+    assert (stored.count(), stored.where("center is not null").count()) == (200, 102)
+    for r in trainer.versions().collect():
+        n = (r["version"] + 1 - r["cluster_id"]) // 2
+        assert r["center"] == pytest.approx([9.0 * r["cluster_id"], 0.5 * n / (n + 1)]) and r["weight"] == n + 1
+
+
+def test_training_ends_when_there_are_fewer_batches_than_it_may_take(spark, tables):
+    init, source = random_centres(3, 188), f"{tables}/ekg_records.parquet"
+    trainer = train.train_stream(spark, source, state_dir(spark), init, bucket_seconds=3600, stop_after_batches=5)
+    assert trainer.latest().number > 0
+
+
 def test_training_without_signals_fails(spark, tables):
     trainer = train.train_stream(
         spark,
