@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ from pyspark.sql import types as T
 from beatwise.llm import text as tx
 from beatwise.llm.tokens import encoder
 
+#: Bytes of text encoded at once; a worker needs some hundred bytes for each.
+CHUNK_BYTES = 1 << 18
+
 PIECES = T.StructType(
     [
         T.StructField("start", T.LongType()),
@@ -98,14 +102,23 @@ def pack(
     source = docs.select(*[docs[f"`{n}`"] for n in kept], docs[f"`{text}`"].alias("text to pack"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tx.release()
         packer = Packer(capacity, windows, TaskContext.get().partitionId() << 40, schema.names)
         encode = encoder(tokenizer).encode
         for batch in batches:
             for part in tx.chunks(batch, "text to pack"):
-                ids, offsets = encode(part.column("text to pack"))
+                found = []
+                for few in tx.chunks(part, "text to pack", CHUNK_BYTES):
+                    found.append(encode(few.column("text to pack")))
+                    tx.release()
+                ids = np.concatenate([i for i, _ in found])
+                offsets = np.cumsum([0, *chain.from_iterable(np.diff(o).tolist() for _, o in found)])
                 ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
                 yield from packer.add(part.select(kept), ids, offsets + np.arange(len(offsets)))
         yield from packer.close()
+        # Workers take turns, and one that waits need not hold what it remembers.
+        encoder(tokenizer).forget()
+        tx.release()
 
     return source.mapInArrow(run, schema)
 

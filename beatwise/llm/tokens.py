@@ -99,12 +99,16 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.places: dict[int, int] = {}
+        # Hashes of remembered pre-tokens in order, and which of them each is: arrays, as a dict takes many times their memory.
+        self.names, self.places = np.empty(0, np.uint64), np.empty(0, np.int32)
         self.starts, self.ids = array("q", [0]), array("i")
 
-    def learn(self, names: list[int], pieces: list[str]) -> None:
+    def learn(self, names: np.ndarray, pieces: list[str]) -> None:
+        """Remember new pre-tokens; ``names`` are their hashes in order."""
         found = [self.merge(p) for p in pieces]
-        self.places.update(zip(names, range(len(self.starts) - 1, len(self.starts) - 1 + len(names)), strict=True))
+        at, first = np.searchsorted(self.names, names), len(self.starts) - 1
+        self.names = np.insert(self.names, at, names)
+        self.places = np.insert(self.places, at, np.arange(first, first + len(names)))
         self.starts.extend(accumulate(map(len, found), initial=self.starts.pop()))
         self.ids.extend(chain.from_iterable(found))
 
@@ -123,14 +127,13 @@ class Encoder:
         starts = heads[pretoken_starts(points, begins)]
         ends = np.append(starts[1:], len(data))
         names, where, which = np.unique(tx.Rolling(data).of(starts, ends), return_index=True, return_inverse=True)
-        if len(self.places) > MOST_REMEMBERED:
+        if len(self.names) > MOST_REMEMBERED:
             self.forget()
-        keys = names.tolist()
-        new = [i for i, name in enumerate(keys) if name not in self.places]
-        if new:
+        new = np.flatnonzero(~np.isin(names, self.names, assume_unique=True))
+        if len(new):
             spans = zip(starts[where[new]].tolist(), ends[where[new]].tolist(), strict=True)
-            self.learn([keys[i] for i in new], [raw[a:b].decode() for a, b in spans])
-        places = np.fromiter(map(self.places.__getitem__, keys), np.int64, len(keys))
+            self.learn(names[new], [raw[a:b].decode() for a, b in spans])
+        places = self.places[np.searchsorted(self.names, names)]
         known = np.array(self.starts, copy=True)
         first, sizes = known[places][which], np.diff(known)[places][which]
         total = np.concatenate([[0], np.cumsum(sizes)])
