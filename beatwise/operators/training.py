@@ -68,10 +68,9 @@ def cluster_stats(
     """Assign every signal to each model's nearest centre and total per centre.
 
     One pass over the signals serves every model. Each task emits one row per
-    (model, centre) it saw; the final combine of member sums runs as a vector
-    aggregate with its own partial step. With ``left_out``, each model skips
-    the signals whose ``fold`` is the one named for it. Without ``costs`` they
-    stay 0, which saves time.
+    (model, centre) it saw, and those rows are added up value by value. With
+    ``left_out``, each model skips the signals whose ``fold`` is the one named
+    for it. Without ``costs`` they stay 0, which saves time.
     """
     packed = [(m.ids, m.matrix) for m in models]
     columns = [signal_col] if left_out is None else [signal_col, "fold"]
@@ -84,13 +83,12 @@ def cluster_stats(
         release()
 
     partial = signals.select(*columns).mapInArrow(fold, _STATS_SCHEMA)
+    zeros = F.transform(F.col("sums")[0], lambda _: F.lit(0.0))
+    total = F.aggregate("sums", zeros, lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
     totals = (
         partial.groupBy("model_idx", "cluster_id")
-        .agg(
-            F.sum("n").alias("n"),
-            vector_to_array(Summarizer.sum(array_to_vector("sum"))).alias("sum"),
-            F.sum("cost").alias("cost"),
-        )
+        .agg(F.sum("n").alias("n"), F.collect_list("sum").alias("sums"), F.sum("cost").alias("cost"))
+        .select("model_idx", "cluster_id", "n", total.alias("sum"), "cost")
         .collect()
     )
     out = []
